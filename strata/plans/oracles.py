@@ -1,6 +1,11 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, used as their tests.
+"""Reference SQL (DuckDB dialect) for the jobs that have it, by job name.
 
-Filled in by the job modules' own SQL constants.
+Each statement reads the landing tables as views named after them and returns
+what the job of the same name returns; tests compare the two.
 """
 
+from strata.plans import staging_sql, vault_sql
+
 ORACLE_SQL: dict[str, str] = {}
+for _module in (staging_sql, vault_sql):
+    ORACLE_SQL.update(_module.SQL)
