@@ -102,7 +102,7 @@ def session_attribution_orders(spark: SparkSession, base: str) -> DataFrame:
     orders = hist_ops.history_current(loads.order_history(spark, base, ws)).select("order_id", "total_price")
     # Orders whose header names no session have no session key.
     links = order_session_rows(spark, base).groupBy("order_id").agg(
-        F.min(F.when(F.col("sid").isNotNull(), F.col("hub_session"))).alias("hub_session")
+        F.min(F.when(F.col("has_session"), F.col("hub_session"))).alias("hub_session")
     )
     requests = keyed_rows(spark, base, "web_requests").where(F.trim(F.col("search_engine")) != "")
     engines = requests.groupBy("hub_session").agg(

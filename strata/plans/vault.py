@@ -96,13 +96,17 @@ def link_order_customer_load(spark: SparkSession, base: str) -> DataFrame:
     return _link(keyed(landing(spark, base, "order_headers"), s), "link_order_customer", ["order_id", "customer_no"])
 
 
+ORDER_SESSION = StageSpec(hash_keys={
+    "hub_order": ("order_id",),
+    "hub_session": ("shop_code", "sid"),
+    "link_order_session": ("order_id", "shop_code", "sid"),
+})
+
+
 def order_session_rows(spark: SparkSession, base: str) -> DataFrame:
-    s = StageSpec(hash_keys={
-        "hub_order": ("order_id",),
-        "hub_session": ("shop_code", "sid"),
-        "link_order_session": ("order_id", "shop_code", "sid"),
-    })
-    return keyed(landing(spark, base, "order_headers"), s)
+    """Order header rows keyed by order, session and their link; `has_session` tells a null sid."""
+    headers = landing(spark, base, "order_headers").withColumn("has_session", F.col("sid").isNotNull())
+    return keyed(headers, ORDER_SESSION)
 
 
 def link_order_session_load(spark: SparkSession, base: str) -> DataFrame:
