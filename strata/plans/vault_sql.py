@@ -258,10 +258,11 @@ WITH ev AS (
   SELECT {clean_int('user_id')} AS user_id, ts AS load_ts, event_type, min(event_id) AS event_id
   FROM events WHERE ts IS NOT NULL GROUP BY 1, 2, 3),
 flagged AS (
-  SELECT *, lag(event_type) OVER (PARTITION BY user_id ORDER BY load_ts, event_id, event_type) AS prev_type FROM ev),
+  SELECT *, row_number() OVER w AS pos, lag(coalesce(event_type, '')) OVER w AS prev_type FROM ev
+  WINDOW w AS (PARTITION BY user_id ORDER BY load_ts, event_id, event_type NULLS FIRST)),
 kept AS (
-  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY load_ts, event_id, event_type) AS version
-  FROM flagged WHERE prev_type IS NULL OR prev_type <> event_type)
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY load_ts, event_id, event_type NULLS FIRST) AS version
+  FROM flagged WHERE pos = 1 OR prev_type <> coalesce(event_type, ''))
 SELECT {key_hash(['user_id'])} AS hub_user, user_id, CAST(version AS INTEGER) AS version, event_type,
        {ts_text(f"CASE WHEN version = 1 THEN {MIN_TS} ELSE load_ts END")} AS valid_from,
        {ts_text(f"coalesce(lead(load_ts) OVER (PARTITION BY user_id ORDER BY version) - {TICK}, {MAX_TS})")} AS valid_to
