@@ -99,6 +99,7 @@ def load_history(
     keys = list(keys)
     cols = [*keys, spec.LOAD_TS, hash_col, *payload]
     run = ts_lit(run_ts)
+    split = has_hot_groups(stage, keys)
     incoming = history_rows(stage, keys)
     if hist is not None:
         incoming = incoming.where(F.col(spec.LOAD_TS) >= ts_lit(target_mark(hist)))
@@ -132,7 +133,6 @@ def load_history(
         rows = seeds.unionByName(news)
     rows = rows.withColumn("_rank", F.when(F.col("_seed"), 0).otherwise(1))
     order = [spec.LOAD_TS, "_rank"]
-    split = has_hot_groups(rows, keys)
     flagged = neighbors(rows, keys, order, prev=[hash_col], number="_i", prev_prefix="_p_", split=split)
     kept = flagged.where(F.col("_seed") | (F.col("_i") == 1) | ~F.col(hash_col).eqNullSafe(F.col(f"_p_{hash_col}")))
     kept = kept.drop("_i", f"_p_{hash_col}")

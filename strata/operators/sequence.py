@@ -58,13 +58,23 @@ def _as_number(df: DataFrame, name: str) -> Column | None:
     return None
 
 
-def has_hot_groups(df: DataFrame, by: Sequence[str], threshold: int | None = None) -> bool:
-    """Whether any group of `by` holds more rows than the threshold."""
+def has_hot_groups(df: DataFrame, by: Sequence[str] | Sequence[Sequence[str]], threshold: int | None = None) -> bool:
+    """Whether any group of `by` holds more rows than the threshold.
+
+    `by` may also be several groupings (a list of column lists), checked in
+    one job. Check the cheapest frame that holds the rows to be windowed, such
+    as the stage a loader reads: its groups are at least as large.
+    """
     threshold = hot_group_rows(df) if threshold is None else threshold
     if threshold <= 0:
         return False
-    hot = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_grp_rows")).where(F.col("_grp_rows") > threshold)
-    return bool(hot.limit(1).count())
+    groupings = [list(by)] if not by or isinstance(by[0], str) else [list(g) for g in by]
+    checks = None
+    for g in groupings:
+        hot = df.groupBy(*g).agg(F.count(F.lit(1)).alias("_grp_rows")).where(F.col("_grp_rows") > threshold)
+        hot = hot.select(F.lit(1).alias("_hot"))
+        checks = hot if checks is None else checks.unionByName(hot)
+    return bool(checks.limit(1).count())
 
 
 def neighbors(

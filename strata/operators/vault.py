@@ -190,6 +190,7 @@ def condense_bitemporal(
     event_key: str | None = None,
     event_value: str | None = None,
     flag: str = "_keep",
+    split: bool | None = None,
 ) -> DataFrame:
     """Flag rows that are a change on the load axis or on the event axis.
 
@@ -201,8 +202,11 @@ def condense_bitemporal(
     """
     event_key = event_key or key
     event_value = event_value or hash_col
-    a = neighbors(df, [key], [spec.LOAD_TS], prev=[hash_col], prev_prefix="_pl_")
-    b = neighbors(a, [event_key], [spec.EVENT_TS, spec.LOAD_TS], prev=[event_value, spec.EVENT_TS], prev_prefix="_pe_")
+    if split is None:
+        split = has_hot_groups(df, [[key], [event_key]])
+    a = neighbors(df, [key], [spec.LOAD_TS], prev=[hash_col], prev_prefix="_pl_", split=split)
+    b = neighbors(a, [event_key], [spec.EVENT_TS, spec.LOAD_TS], prev=[event_value, spec.EVENT_TS], prev_prefix="_pe_",
+                  split=split)
     first_event = F.col(f"_pe_{spec.EVENT_TS}").isNull()
     event_change = first_event | (
         (F.col(spec.EVENT_TS) != F.col(f"_pe_{spec.EVENT_TS}"))
@@ -232,23 +236,30 @@ def load_satellite(
     payload: Sequence[str],
     *,
     compare_with_target: bool = True,
+    dedupe: bool = True,
 ) -> DataFrame:
     """Rows to append to an insert-only satellite.
 
     Rows whose (key, load time) is stored are skipped; late rows are admitted.
     Incoming rows are condensed in load-time order together with the key's
     stored neighbours, so an unchanged re-delivery is not stored again. With
-    an ``event_ts`` column the event axis is tested too.
+    an ``event_ts`` column the event axis is tested too. Pass
+    ``dedupe=False`` for a stage that already holds one row per (key, load
+    time), such as one written by :func:`satellite_rows`.
     """
     bitemporal = spec.EVENT_TS in stage.columns
     order = [spec.LOAD_TS]
-    rows = satellite_rows(stage, key, order)
+    split = has_hot_groups(stage, [key])
+    rows = satellite_rows(stage, key, order) if dedupe else stage
     rows = unseen_satellite_rows(rows, sat, key)
     cols = [key, spec.LOAD_TS, spec.RECORD_SOURCE, spec.CHANGE_HASH, *payload]
     if bitemporal:
         cols.insert(2, spec.EVENT_TS)
     both = _with_context(rows, sat, key, cols, compare_with_target, whole_keys=bitemporal)
-    flagged = condense_bitemporal(both, key) if bitemporal else condense_by_load(both, key)
+    if bitemporal:
+        flagged = condense_bitemporal(both, key, split=split)
+    else:
+        flagged = condense_by_load(both, key, split=split)
     return flagged.where(F.col("_keep") & ~F.col("_stored")).drop("_keep", "_stored")
 
 
@@ -257,6 +268,8 @@ def load_versioned_satellite(
     sat: DataFrame | None,
     key: str,
     payload: Sequence[str],
+    *,
+    dedupe: bool = True,
 ) -> DataFrame:
     """Rows to append to a versioned satellite.
 
@@ -264,7 +277,8 @@ def load_versioned_satellite(
     are condensed against the stored newest row and numbered on from the
     stored highest version. ``valid_from`` is the load time.
     """
-    rows = satellite_rows(stage, key, [spec.LOAD_TS])
+    split = has_hot_groups(stage, [key])
+    rows = satellite_rows(stage, key, [spec.LOAD_TS]) if dedupe else stage
     cols = [key, spec.LOAD_TS, spec.RECORD_SOURCE, spec.CHANGE_HASH, *payload]
     rows = rows.select(*cols)
     if sat is not None:
@@ -280,7 +294,6 @@ def load_versioned_satellite(
         rows = rows.withColumns(
             {"_stored_max": F.lit(None), "_base": F.lit(None).cast("int"), "_last_hash": F.lit(None).cast("string")}
         )
-    split = has_hot_groups(rows, [key])
     n = neighbors(rows, [key], [spec.LOAD_TS], prev=[spec.CHANGE_HASH], number="_i", prev_prefix="_p_", split=split)
     prev = F.when(F.col("_i") == 1, F.col("_last_hash")).otherwise(F.col(f"_p_{spec.CHANGE_HASH}"))
     kept = n.withColumn("_prev", prev).where(_changed(spec.CHANGE_HASH, "_prev"))
@@ -322,6 +335,7 @@ def load_effectivity_satellite(
     So a driving key moving X, Y, X keeps the return to X.
     """
     cols = [link_key, driving_key, spec.EVENT_TS, spec.LOAD_TS, spec.RECORD_SOURCE, *payload]
+    split = has_hot_groups(stage, [[link_key], [driving_key]])
     rows = satellite_rows(stage.withColumn(spec.CHANGE_HASH, F.lit(spec.ZERO_HASH)), link_key, [spec.LOAD_TS])
     rows = unseen_satellite_rows(rows, sat, link_key).select(*cols, spec.CHANGE_HASH)
     both = rows.withColumn("_stored", F.lit(False))
@@ -329,5 +343,32 @@ def load_effectivity_satellite(
         touched = rows.select(driving_key).distinct()
         ctx = sat.select(*cols).join(touched, driving_key, "left_semi").withColumn(spec.CHANGE_HASH, F.lit(spec.ZERO_HASH))
         both = both.unionByName(ctx.withColumn("_stored", F.lit(True)))
-    flagged = condense_bitemporal(both, link_key, spec.CHANGE_HASH, event_key=driving_key, event_value=link_key)
+    flagged = condense_bitemporal(both, link_key, spec.CHANGE_HASH, event_key=driving_key, event_value=link_key,
+                                  split=split)
     return flagged.where(F.col("_keep") & ~F.col("_stored")).drop("_keep", "_stored", spec.CHANGE_HASH)
+
+
+def condense_by_driving_key(df: DataFrame, key: str, driving_key: str, flag: str = "_keep") -> DataFrame:
+    """Flag effectivity changes: the event axis runs per driving key and tests the link.
+
+    A relationship going X, Y, X for one driving key keeps the return to X.
+    """
+    return condense_bitemporal(df.withColumn("_const", F.lit(spec.ZERO_HASH)), key, "_const", event_key=driving_key,
+                               event_value=key, flag=flag).drop("_const")
+
+
+def latest_versions(df: DataFrame, target: DataFrame | None, keys: Sequence[str],
+                    with_start: bool = False) -> DataFrame:
+    """Attach each key's stored highest version (and its start for satellites).
+
+    Adds ``stored_version`` (null for a key the target does not hold) and, with
+    `with_start`, ``stored_valid_from``.
+    """
+    keys = list(keys)
+    if target is None:
+        out = df.withColumn("stored_version", F.lit(None).cast("int"))
+        return out.withColumn("stored_valid_from", F.lit(None).cast("timestamp_ntz")) if with_start else out
+    aggs = [F.max(spec.VERSION).alias("stored_version")]
+    if with_start:
+        aggs.append(F.max(spec.VALID_FROM).alias("stored_valid_from"))
+    return df.join(target.groupBy(*keys).agg(*aggs), keys, "left")

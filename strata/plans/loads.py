@@ -35,21 +35,20 @@ def product_hub(spark: SparkSession, base: str, ws: Workspace) -> DataFrame:
 # --- satellites --------------------------------------------------------------------------
 
 
-def request_satellite(spark: SparkSession, base: str, ws: Workspace, reruns: int = 0) -> DataFrame:
-    """Insert-only request satellite: rows before the split, then all rows (and reruns)."""
-    rows = keyed_rows(spark, base, "web_requests")
-    payload = list(shop.REQUEST_PAYLOAD)
-    sat = ws.write(vault_ops.load_satellite(before(rows, SPLIT), None, "hub_request", payload), "sat_request")
+def two_run_satellite(spark: SparkSession, base: str, ws: Workspace, table: str, key: str, payload,
+                      name: str, reruns: int = 0) -> DataFrame:
+    """Insert-only satellite: rows before the split, then all rows (and reruns of that load)."""
+    rows = keyed_rows(spark, base, table)
+    sat = ws.write(vault_ops.load_satellite(before(rows, SPLIT), None, key, list(payload)), name)
     for _ in range(1 + reruns):
-        sat = ws.append(vault_ops.load_satellite(rows, sat, "hub_request", payload), "sat_request")
+        sat = ws.append(vault_ops.load_satellite(rows, sat, key, list(payload)), name)
     return sat
 
 
-def two_run_satellite(spark: SparkSession, base: str, ws: Workspace, table: str, key: str, payload,
-                      name: str) -> DataFrame:
-    rows = keyed_rows(spark, base, table)
-    sat = ws.write(vault_ops.load_satellite(before(rows, SPLIT), None, key, list(payload)), name)
-    return ws.append(vault_ops.load_satellite(rows, sat, key, list(payload)), name)
+def request_satellite(spark: SparkSession, base: str, ws: Workspace, reruns: int = 0) -> DataFrame:
+    """Insert-only request satellite: rows before the split, then all rows (and reruns)."""
+    return two_run_satellite(spark, base, ws, "web_requests", "hub_request", shop.REQUEST_PAYLOAD, "sat_request",
+                             reruns)
 
 
 def product_satellite(spark: SparkSession, base: str, ws: Workspace) -> DataFrame:

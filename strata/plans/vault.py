@@ -17,7 +17,7 @@ from strata.operators.sequence import has_hot_groups
 from strata.operators.stage import StageSpec
 from strata.plans import loads, shop
 from strata.plans.shop import RUN_1, RUN_2, SPLIT, before, from_, keyed, keyed_rows, landing, stored
-from strata.sources.io import publish_view
+from strata.sources.io import virtual_layer
 from strata.sources.workspace import Workspace
 
 # --- hubs ------------------------------------------------------------------------------------
@@ -176,8 +176,13 @@ def sat_product_warehouse_effectivity_load(spark: SparkSession, base: str) -> Da
 def virtual_product_satellite(spark: SparkSession, base: str) -> DataFrame:
     """The product satellite as a view over the catalog: a load into an empty target."""
     rows = keyed_rows(spark, base, "product_feed")
-    sat = vault_ops.load_versioned_satellite(rows, None, "hub_product", list(shop.PRODUCT_PAYLOAD))
-    return publish_view(sat.select(*PRODUCT_SAT_COLUMNS), "virtual_product_satellite")
+
+    def satellite(stage):
+        return vault_ops.load_versioned_satellite(stage, None, "hub_product", list(shop.PRODUCT_PAYLOAD)).select(
+            *PRODUCT_SAT_COLUMNS
+        )
+
+    return virtual_layer(satellite, "virtual_product_satellite", rows)
 
 
 def vault_sliced_load_equivalence(spark: SparkSession, base: str) -> DataFrame:
@@ -293,11 +298,11 @@ def user_state_timeline(spark: SparkSession, base: str) -> DataFrame:
     """
     ev = landing(spark, base, "events").where(F.col("ts").isNotNull())
     ev = clean_keys(ev, ["user_id"])
+    split = has_hot_groups(ev, ["user_id"])
     ev = ev.groupBy("user_id", "ts", "event_type").agg(F.min("event_id").alias("event_id"))
     ev = ev.withColumns({"hub_user": hash_of(ev, ["user_id"]), spec.LOAD_TS: F.col("ts")})
     ev = add_change_hash(ev, ["event_type"])
     order = [spec.LOAD_TS, "event_id", "event_type"]
-    split = has_hot_groups(ev, ["hub_user"])
     kept = vault_ops.condense_by_load(ev, "hub_user", order=order, split=split).where("_keep").drop("_keep")
     tl = reading.satellite_timeline(kept, "hub_user", order=order, split=split)
     versions = vault_ops.number_versions(tl, "hub_user", order=order, split=split)

@@ -7,6 +7,7 @@ from strata.sources.io import (
     read_table,
     replace_rows,
     scan,
+    virtual_layer,
 )
 from strata.sources.landing import LANDING_SCHEMAS, read_landing
 from strata.sources.workspace import Workspace
@@ -18,6 +19,7 @@ __all__ = [
     "read_table",
     "replace_rows",
     "scan",
+    "virtual_layer",
     "LANDING_SCHEMAS",
     "read_landing",
     "Workspace",

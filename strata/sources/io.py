@@ -82,3 +82,15 @@ def publish_view(
         df = df.distinct()
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
+
+
+def virtual_layer(loader, name: str, *args, **kwargs) -> DataFrame:
+    """Publish a layer (stage, hub, link, satellite, dimension or fact) as a view.
+
+    The loader runs against an empty target, so the view shows what a load
+    into an empty table would store; a trailing ``action`` column is dropped.
+    """
+    df = loader(*args, **kwargs)
+    if "action" in df.columns:
+        df = df.drop("action")
+    return publish_view(df, name)
