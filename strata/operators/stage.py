@@ -131,6 +131,10 @@ def target_mark(target: DataFrame | None, col: str = spec.LOAD_TS) -> _dt.dateti
     return spec.MIN_TS if value is None else value
 
 
+# Largest shift a sequence number can add to a delivery's load time (an int of microseconds).
+MAX_SEQUENCE_SHIFT = _dt.timedelta(microseconds=2**31)
+
+
 def delta_since(df: DataFrame, mark: _dt.datetime | DataFrame | None, col: str = spec.LOAD_TS) -> DataFrame:
     """Rows loaded strictly after the mark (a timestamp or a stored target).
 
@@ -141,6 +145,20 @@ def delta_since(df: DataFrame, mark: _dt.datetime | DataFrame | None, col: str =
     return df.where(F.col(col) > ts_lit(mark))
 
 
+def raw_delta_bound(df: DataFrame, mark: _dt.datetime, s: "StageSpec") -> DataFrame:
+    """A filter on the delivered load time that the Parquet scan can apply.
+
+    The sequenced load time is the delivered one plus at most
+    :data:`MAX_SEQUENCE_SHIFT`, so rows delivered before ``mark - shift``
+    cannot pass the delta and are skipped at the scan; the exact test on the
+    sequenced time follows.
+    """
+    if s.load_col not in df.columns or mark <= spec.MIN_TS + MAX_SEQUENCE_SHIFT:
+        return df
+    bound = mark - MAX_SEQUENCE_SHIFT if s.sequence else mark
+    return df.where(F.col(s.load_col) > ts_lit(bound))
+
+
 # --- keys and de-duplication ------------------------------------------------------------
 
 
@@ -238,6 +256,10 @@ def load_stage(
     mark: _dt.datetime | DataFrame | None = None,
 ) -> DataFrame:
     """One stage run: the rows of `source` newer than `mark`, prepared for loading."""
+    if not s.group_by:
+        if isinstance(mark, DataFrame) or mark is None:
+            mark = target_mark(mark)
+        source = raw_delta_bound(source, mark, s)
     df = extract(source, s)
     if not s.group_by:
         df = delta_since(df, mark)

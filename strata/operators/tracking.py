@@ -49,6 +49,10 @@ def track_deleted_keys(known: DataFrame, delivery: DataFrame, key: str, run_ts:
     )
 
 
+# Largest delivery list sent whole to every task.
+MAX_BROADCAST_DELIVERIES = 1_000_000
+
+
 def record_tracking(rows: DataFrame, key: str, delivery_col: str, full_col: str) -> DataFrame:
     """Tracking satellite over many deliveries, in one pass.
 
@@ -67,7 +71,9 @@ def record_tracking(rows: DataFrame, key: str, delivery_col: str, full_col: str)
     deliveries = deliveries.withColumn("_next_full", nxt_full).select("_d", "_next_full")
     split = has_hot_groups(rows, [key])
     appear = neighbors(seen, [key], ["_d"], next=["_d"], next_prefix="_n", split=split)
-    appear = appear.join(F.broadcast(deliveries), "_d")
+    if deliveries.count() <= MAX_BROADCAST_DELIVERIES:
+        deliveries = F.broadcast(deliveries)
+    appear = appear.join(deliveries, "_d")
     gone = appear.where(
         F.col("_next_full").isNotNull() & (F.col("_n_d").isNull() | (F.col("_next_full") < F.col("_n_d")))
     ).select(key, F.col("_next_full").alias(spec.LOAD_TS), F.lit(False).alias(spec.IS_ACTIVE), F.lit(True).alias(spec.IS_FULL))

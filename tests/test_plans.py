@@ -25,7 +25,7 @@ def test_no_python_in_plan(spark, small, job):
 def test_delta_filter_reaches_the_scan(spark, small):
     df = staging_jobs.web_request_stage(spark, small)
     text = plan_text(df)
-    assert "PushedFilters: [IsNotNull(dss_load_datetime)" in text or "PushedFilters" in text
+    assert "GreaterThan(dss_load_datetime,2026-03-31T23:24:12.516352)" in text
 
 
 def test_stage_reads_only_needed_columns(spark, small):
