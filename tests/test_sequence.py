@@ -40,3 +40,13 @@ def test_number_rows_is_a_total_ranking(spark):
     df = spark.range(0, 5000).withColumn("k", (F.col("id") * 7919) % 5000)
     got = number_rows(df, ["k"], "pos").select("k", "pos").collect()
     assert sorted((r.k, r.pos) for r in got) == [(k, k + 1) for k in range(5000)]
+
+
+def test_number_rows_small_and_large_paths_agree(spark, monkeypatch):
+    from strata.operators import ranking
+
+    df = spark.range(0, 3000).withColumn("k", (F.col("id") * 7) % 3000)
+    small = sorted((r.k, r.pos) for r in number_rows(df, ["k"], "pos").collect())
+    monkeypatch.setattr(ranking, "SINGLE_TASK_ROWS", 10)
+    large = sorted((r.k, r.pos) for r in ranking.number_rows(df, ["k"], "pos").collect())
+    assert small == large == [(k, k + 1) for k in range(3000)]
