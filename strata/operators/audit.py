@@ -101,3 +101,37 @@ def duplicate_rows(df: DataFrame, delivery_col: str = spec.SRC_LOAD) -> DataFram
         F.count(F.lit(1)).alias("distinct_rows"),
         F.count_distinct(F.when(F.col("_copies") > 1, F.col(delivery_col))).alias("deliveries_affected"),
     ).withColumn("repeated_rows", F.col("rows") - F.col("distinct_rows"))
+
+
+def audit_history(hist: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Invariants of a type 2 history, as violation counts (all zero when sound).
+
+    One row: ``keys``, ``rows``, ``current_violations`` (keys without exactly
+    one current version), ``version_gaps`` (versions that do not follow their
+    predecessor by one, or a first version other than 1) and
+    ``interval_breaks`` (a version that does not start one tick after its
+    predecessor ends, or ends before it starts).
+    """
+    from strata.functions.times import plus_micros
+    from strata.operators.sequence import neighbors
+
+    keys = list(keys)
+    n = neighbors(hist, keys, [spec.VERSION], prev=[spec.VERSION, spec.VALID_TO], prev_prefix="_p_")
+    first = F.col(f"_p_{spec.VERSION}").isNull()
+    gap = F.when(first, F.col(spec.VERSION) != 1).otherwise(F.col(spec.VERSION) != F.col(f"_p_{spec.VERSION}") + 1)
+    broken = (F.col(spec.VALID_TO) < F.col(spec.VALID_FROM)) | (
+        ~first & (F.col(spec.VALID_FROM) != plus_micros(f"_p_{spec.VALID_TO}", 1))
+    )
+    per_key = n.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(F.col(spec.IS_CURRENT)).alias("_current"),
+        F.count_if(gap).alias("_gaps"),
+        F.count_if(broken).alias("_breaks"),
+    )
+    return per_key.agg(
+        F.count(F.lit(1)).alias("keys"),
+        F.sum("_rows").cast("long").alias("rows"),
+        F.count_if(F.col("_current") != 1).alias("current_violations"),
+        F.sum("_gaps").cast("long").alias("version_gaps"),
+        F.sum("_breaks").cast("long").alias("interval_breaks"),
+    )

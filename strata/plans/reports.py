@@ -261,3 +261,14 @@ def audit_change_hash(spark: SparkSession, base: str) -> DataFrame:
     """Recompute the stored product satellite's change hashes and count mismatches."""
     sat = loads.product_satellite(spark, base, Workspace(spark, "audit_change_hash"))
     return audit.audit_change_hash(sat, list(shop.PRODUCT_PAYLOAD))
+
+
+def history_integrity_check(spark: SparkSession, base: str) -> DataFrame:
+    """Invariants of the order and customer histories: one current version per key,
+    versions 1, 2, 3 without gaps, and intervals that adjoin."""
+    ws = Workspace(spark, "history_integrity_check")
+    orders = audit.audit_history(loads.order_history(spark, base, ws), ["order_id"])
+    customers = audit.audit_history(loads.customer_history(spark, base, ws), ["customer_no"])
+    return orders.select(F.lit("order_history").alias("target"), "*").unionByName(
+        customers.select(F.lit("customer_history").alias("target"), "*")
+    )

@@ -172,7 +172,29 @@ SELECT count(*) AS rows_checked,
 FROM ({SAT_PRODUCT_VERSIONED_LOAD_SQL}) s
 """
 
+def _integrity(hist: str, key: str, target: str) -> str:
+    return f"""
+SELECT '{target}' AS target, count(*) AS keys, CAST(sum(n) AS BIGINT) AS rows,
+       count(*) FILTER (WHERE cur <> 1) AS current_violations, CAST(sum(gaps) AS BIGINT) AS version_gaps,
+       CAST(sum(breaks) AS BIGINT) AS interval_breaks
+FROM (
+  SELECT {key}, count(*) AS n, count(*) FILTER (WHERE is_current) AS cur,
+         count(*) FILTER (WHERE version <> coalesce(pv + 1, 1)) AS gaps,
+         count(*) FILTER (WHERE valid_to < valid_from OR (pt IS NOT NULL AND valid_from <> pt + {TICK})) AS breaks
+  FROM (SELECT *, lag(version) OVER w AS pv, lag(valid_to) OVER w AS pt FROM ({hist}) h
+        WINDOW w AS (PARTITION BY {key} ORDER BY version)) x
+  GROUP BY 1) k
+"""
+
+
+HISTORY_INTEGRITY_CHECK_SQL = (
+    _integrity(ORDER_HISTORY_SQL, "order_id", "order_history")
+    + " UNION ALL "
+    + _integrity(CUSTOMER_HISTORY_SQL, "customer_no", "customer_history")
+)
+
 SQL = {
+    "history_integrity_check": HISTORY_INTEGRITY_CHECK_SQL,
     "revenue_by_category_month": REVENUE_BY_CATEGORY_MONTH_SQL,
     "revenue_by_customer_city_as_ordered": REVENUE_BY_CUSTOMER_CITY_AS_ORDERED_SQL,
     "stock_at_order_time": STOCK_AT_ORDER_TIME_SQL,
