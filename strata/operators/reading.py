@@ -110,21 +110,42 @@ def key_snapshot_grid(keys: DataFrame, snapshots: DataFrame) -> DataFrame:
     return keys.crossJoin(snapshots)
 
 
+def snapshot_positions(snapshots: DataFrame, snapshot_col: str) -> tuple[DataFrame, int]:
+    """The sorted snapshot instants as one array (a one-row frame) and their number.
+
+    The list is bounded by :data:`MAX_BROADCAST_SNAPSHOTS`; it travels with the
+    tasks so that every row can find its snapshot position locally.
+    """
+    n = snapshots.count()
+    if n > MAX_BROADCAST_SNAPSHOTS:
+        raise ValueError(f"{n} snapshots exceed the limit of {MAX_BROADCAST_SNAPSHOTS}")
+    return snapshots.agg(F.sort_array(F.collect_set(snapshot_col)).alias("_snaps")), n
+
+
 def point_in_time(hub: DataFrame, key: str, snapshots: DataFrame, snapshot_col: str,
                   satellites: dict[str, DataFrame], time_col: str = spec.LOAD_TS) -> DataFrame:
     """Point-in-time table: per hub key and snapshot, each satellite's newest
-    load time at or before the snapshot (null if none)."""
-    grid = key_snapshot_grid(hub.select(key), snapshots.select(snapshot_col))
-    left = grid.withColumn("_side", F.lit(1)).withColumn("_t", F.col(snapshot_col))
-    parts = [left]
+    load time at or before the snapshot (null if none).
+
+    Each satellite row is mapped to the first snapshot at or after its load
+    time and reduced to the newest load time per (key, snapshot) with a
+    partial aggregation, so a key with very many satellite rows does not
+    gather in one task. Only the per-key series of snapshot positions, one
+    row per snapshot, is ordered to carry values forward.
+    """
+    instants, n = snapshot_positions(snapshots, snapshot_col)
+    instants = F.broadcast(instants)
+    positions = instants.select(F.posexplode("_snaps").alias("_pos", snapshot_col))
+    grid = key_snapshot_grid(hub.select(key).distinct(), positions.select("_pos"))
     for name, sat in satellites.items():
-        parts.append(sat.select(key, F.col(time_col).alias("_t"), F.col(time_col).alias(name)).withColumn("_side", F.lit(0)))
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p, allowMissingColumns=True)
-    w = Window.partitionBy(key).orderBy("_t", "_side").rowsBetween(Window.unboundedPreceding, 0)
-    carried = merged.withColumns({name: F.last(name, ignorenulls=True).over(w) for name in satellites})
-    return carried.where(F.col("_side") == 1).select(key, snapshot_col, *satellites)
+        # The one-row instant list is attached to every satellite row.
+        placed = sat.select(key, F.col(time_col).alias("_t")).crossJoin(instants)
+        placed = placed.select(key, "_t", F.size(F.filter("_snaps", lambda s: s < F.col("_t"))).alias("_pos"))
+        newest = placed.where(F.col("_pos") < n).groupBy(key, "_pos").agg(F.max("_t").alias(name))
+        grid = grid.join(newest, [key, "_pos"], "left")
+    w = Window.partitionBy(key).orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
+    carried = grid.withColumns({name: F.max(name).over(w) for name in satellites})
+    return carried.join(F.broadcast(positions), "_pos").select(key, snapshot_col, *satellites)
 
 
 def count_in_force(versions: DataFrame, group_cols: Sequence[str], snapshots: DataFrame, snapshot_col: str,
@@ -138,11 +159,8 @@ def count_in_force(versions: DataFrame, group_cols: Sequence[str], snapshots: Da
     array; a running sum per group over the snapshot positions gives the
     counts. Groups with no version at a snapshot are left out.
     """
-    n = snapshots.count()
-    if n > MAX_BROADCAST_SNAPSHOTS:
-        raise ValueError(f"{n} snapshots exceed the limit of {MAX_BROADCAST_SNAPSHOTS}")
+    instants, n = snapshot_positions(snapshots, snapshot_col)
     group_cols = list(group_cols)
-    instants = snapshots.agg(F.sort_array(F.collect_set(snapshot_col)).alias("_snaps"))
     tagged = versions.select(*group_cols, valid_from, valid_to).crossJoin(F.broadcast(instants))
     first = F.size(F.filter("_snaps", lambda s: s < F.col(valid_from)))
     stop = F.size(F.filter("_snaps", lambda s: s <= F.col(valid_to)))
