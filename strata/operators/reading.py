@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from strata import spec
 from strata.functions.times import minus_tick, ts_lit
-from strata.operators.sequence import neighbors
+from strata.operators.sequence import carry_forward, neighbors
 
 # Largest snapshot table broadcast to every task of a point-in-time build.
 MAX_BROADCAST_SNAPSHOTS = 100_000
@@ -79,22 +79,31 @@ def effectivity_timeline(sat: DataFrame, driving_key: str, first_from: _dt.datet
 
 
 def as_of(left: DataFrame, right: DataFrame, by: Sequence[str], left_time: str, right_time: str,
-          values: dict[str, str]) -> DataFrame:
+          values: dict[str, str], right_order: Sequence[str] = ()) -> DataFrame:
     """As-of join: each left row gets `values` of the latest right row of the same
     key at or before its time (null if none).
 
+    Right rows with equal times are ordered by `right_order`; the last wins.
     Left and right rows are merged into one time-ordered stream per key and
     the last right value is carried forward, so the cost is one sort, not a
-    join of every pair.
+    join of every pair, and hot keys are split (see
+    :func:`strata.operators.sequence.carry_forward`).
     """
     by = list(by)
+    right_order = list(right_order)
     l = left.withColumns({"_t": F.col(left_time), "_side": F.lit(1)})
-    r = right.select(*by, F.col(right_time).alias("_t"), *[F.col(src).alias(dst) for dst, src in values.items()])
-    r = r.withColumn("_side", F.lit(0))
+    r = right.select(*by, F.col(right_time).alias("_t"), *[F.col(c).alias(f"_ro{i}") for i, c in enumerate(right_order)],
+                     *[F.col(src).alias(dst) for dst, src in values.items()])
+    r = r.withColumn("_side", F.lit(0)).withColumn("_present", F.lit(True))
     merged = l.unionByName(r, allowMissingColumns=True)
-    w = Window.partitionBy(*by).orderBy("_t", "_side").rowsBetween(Window.unboundedPreceding, 0)
-    carried = merged.withColumns({dst: F.last(dst, ignorenulls=True).over(w) for dst in values})
-    return carried.where(F.col("_side") == 1).drop("_t", "_side")
+    order = ["_t", "_side", *[f"_ro{i}" for i in range(len(right_order))]]
+    # A marker struct carries a right row's values together, nulls included.
+    merged = merged.withColumn("_row", F.when(F.col("_side") == 0, F.struct(*[F.col(d) for d in values])))
+    carried = carry_forward(merged, by, order, ["_row"])
+    carried = carried.where(F.col("_side") == 1)
+    return carried.withColumns({d: F.col("_row")[d] for d in values}).drop(
+        "_t", "_side", "_present", "_row", *[f"_ro{i}" for i in range(len(right_order))]
+    )
 
 
 def key_snapshot_grid(keys: DataFrame, snapshots: DataFrame) -> DataFrame:

@@ -118,7 +118,8 @@ def _plain(df, by, order, prev, next, number, pp, np_):
     return df.withColumns(cols)
 
 
-def _split(df, by, order, prev, next, number, pp, np_, threshold, t):
+def _segment(df: DataFrame, by: list[str], t: Column, threshold: int) -> DataFrame:
+    """Tag rows with ``_seg`` (time segment of a hot group, else 0) and ``_hot``."""
     grid = QUANTILE_GRID
     hot = (
         df.groupBy(*by)
@@ -138,12 +139,16 @@ def _split(df, by, order, prev, next, number, pp, np_, threshold, t):
         )
     )
     position = F.size(F.filter(F.col("_bounds"), lambda b: b <= t))
-    tagged = (
+    return (
         df.join(bounds, by, "left")
         .withColumn("_seg", F.coalesce(F.floor(position * F.col("_segs") / F.lit(grid)), F.lit(0)).cast("int"))
         .withColumn("_hot", F.col("_bounds").isNotNull())
         .drop("_bounds", "_segs")
     )
+
+
+def _split(df, by, order, prev, next, number, pp, np_, threshold, t):
+    tagged = _segment(df, by, t, threshold)
     w = Window.partitionBy(*by, "_seg").orderBy(*order)
     local = {f"_lp_{c}": F.lag(c).over(w) for c in prev}
     local.update({f"_ln_{c}": F.lead(c).over(w) for c in next})
@@ -191,3 +196,40 @@ def latest_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column])
     """
     w = Window.partitionBy(*by).orderBy(*order)
     return df.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
+
+
+def carry_forward(
+    df: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    cols: Sequence[str],
+    *,
+    split: bool | None = None,
+) -> DataFrame:
+    """Replace each of `cols` by its last non-null value at or before the row.
+
+    Rows are grouped by `by` and ordered ascending by `order`. Hot groups are
+    split into time segments like :func:`neighbors`; a segment that starts
+    without a value takes the last value of the segments before it from a
+    small per-segment table.
+    """
+    by, order, cols = list(by), list(order), list(cols)
+    t = _as_number(df, order[0])
+    if split is None:
+        split = t is not None and has_hot_groups(df, by)
+    if not split or t is None:
+        w = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return df.withColumns({c: F.last(c, ignorenulls=True).over(w) for c in cols})
+    fixed = df.checkpoint(eager=True)
+    tagged = _segment(fixed, by, _as_number(fixed, order[0]), hot_group_rows(df))
+    w = Window.partitionBy(*by, "_seg").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = tagged.withColumns({f"_cf_{c}": F.last(c, ignorenulls=True).over(w) for c in cols})
+    ordering = F.struct(*order)
+    stats = tagged.where("_hot").groupBy(*by, "_seg").agg(
+        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), ordering)).alias(f"_sl_{c}") for c in cols]
+    )
+    ws = Window.partitionBy(*by).orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
+    stats = stats.select(*by, "_seg", *[F.last(f"_sl_{c}", ignorenulls=True).over(ws).alias(f"_pv_{c}") for c in cols])
+    out = local.join(stats, by + ["_seg"], "left")
+    out = out.withColumns({c: F.coalesce(F.col(f"_cf_{c}"), F.col(f"_pv_{c}")) for c in cols})
+    return out.drop("_seg", "_hot", *[f"_cf_{c}" for c in cols], *[f"_pv_{c}" for c in cols])

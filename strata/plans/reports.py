@@ -64,15 +64,10 @@ def revenue_by_customer_city_as_ordered(spark: SparkSession, base: str) -> DataF
     orders = orders.withColumn(
         "_customer", F.when(F.col("customer_no").isNotNull(), clean_key("customer_no", orders.schema["customer_no"].dataType))
     )
-    cust = loads.customer_history(spark, base, ws).select(
-        F.col("customer_no").alias("_customer"), spec.VALID_FROM, spec.VALID_TO, "city"
-    )
-    cond = [
-        orders["_customer"] == cust["_customer"],
-        orders["order_datetime"] >= cust[spec.VALID_FROM],
-        orders["order_datetime"] <= cust[spec.VALID_TO],
-    ]
-    joined = orders.join(cust, cond, "left")
+    # Customer versions adjoin, so the version in force is the latest one started by the order time.
+    cust = loads.customer_history(spark, base, ws).withColumnRenamed("customer_no", "_customer")
+    joined = reading.as_of(orders, cust, ["_customer"], "order_datetime", spec.VALID_FROM, {"city": "city"},
+                           right_order=[spec.LOAD_TS])
     return joined.groupBy(F.coalesce(F.col("city"), F.lit("unknown")).alias("city")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("total_price").cast(MONEY).alias("order_value")
     )
@@ -83,15 +78,11 @@ def stock_at_order_time(spark: SparkSession, base: str) -> DataFrame:
     ws = Workspace(spark, "stock_at_order_time")
     fact = loads.order_line_fact(spark, base, ws)
     lines = loads.add_product_hash(fact).join(loads.order_datetimes(spark, base), "order_id", "inner")
-    tl = stock_timeline(loads.stock_satellite(spark, base, ws)).select(
-        "hub_product", spec.VALID_FROM, spec.VALID_TO, F.col("displayable_quantity").alias("stock_then")
-    )
-    cond = [
-        lines["hub_product"] == tl["hub_product"],
-        lines["order_datetime"] >= tl[spec.VALID_FROM],
-        lines["order_datetime"] <= tl[spec.VALID_TO],
-    ]
-    joined = lines.join(tl, cond, "left")
+    # Stock intervals adjoin (a tied reading's is empty), so the reading in force is the
+    # latest one started by the order time, ties going to the later load.
+    tl = stock_timeline(loads.stock_satellite(spark, base, ws))
+    joined = reading.as_of(lines, tl, ["hub_product"], "order_datetime", spec.VALID_FROM,
+                           {"stock_then": "displayable_quantity"}, right_order=[spec.LOAD_TS])
     return joined.select("order_id", "line_no", "stock_then",
                          F.coalesce(F.col("stock_then") == 0, F.lit(False)).alias("out_of_stock"))
 

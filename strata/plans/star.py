@@ -208,17 +208,11 @@ def order_lines_product_version_lookup(spark: SparkSession, base: str) -> DataFr
     ws = Workspace(spark, "order_lines_product_version_lookup")
     fact = loads.order_line_fact(spark, base, ws)
     sat = loads.product_satellite(spark, base, ws)
-    timeline = reading.satellite_timeline(sat, "hub_product").select(
-        "hub_product", spec.VALID_FROM, spec.VALID_TO, F.col(spec.VERSION).alias("product_version"),
-        F.col("price").alias("price_then"),
-    )
+    timeline = reading.satellite_timeline(sat, "hub_product")
     lines = loads.add_product_hash(fact).join(loads.order_datetimes(spark, base), "order_id", "left")
-    cond = [
-        lines["hub_product"] == timeline["hub_product"],
-        lines["order_datetime"] >= timeline[spec.VALID_FROM],
-        lines["order_datetime"] <= timeline[spec.VALID_TO],
-    ]
-    joined = lines.join(timeline, cond, "left")
+    # Versions adjoin, so the version in force is the latest one started by the order time.
+    joined = reading.as_of(lines, timeline, ["hub_product"], "order_datetime", spec.VALID_FROM,
+                           {"product_version": spec.VERSION, "price_then": "price"}, right_order=[spec.LOAD_TS])
     return joined.select(
         "order_id", "line_no",
         F.coalesce(F.col("product_version"), F.lit(-1)).cast("int").alias("product_version"),

@@ -50,3 +50,28 @@ def test_number_rows_small_and_large_paths_agree(spark, monkeypatch):
     monkeypatch.setattr(ranking, "SINGLE_TASK_ROWS", 10)
     large = sorted((r.k, r.pos) for r in ranking.number_rows(df, ["k"], "pos").collect())
     assert small == large == [(k, k + 1) for k in range(3000)]
+
+
+def test_as_of_with_hot_key_split_equals_plain(spark):
+    from strata.operators import reading
+
+    base = dt.datetime(2026, 3, 2)
+    # Right side: readings every 10 s for one hot key, a few for others; left side: lookups in between.
+    right = [("hot", base + dt.timedelta(seconds=10 * i), i) for i in range(600)]
+    right += [("k1", base + dt.timedelta(seconds=100), 7), ("k1", base + dt.timedelta(seconds=100), 8)]
+    left = [("hot", base + dt.timedelta(seconds=7 * i + 3), i) for i in range(900)]
+    left += [("k1", base + dt.timedelta(seconds=50), -1), ("k1", base + dt.timedelta(seconds=100), -2),
+             ("k2", base, -3)]
+    r = spark.createDataFrame(right, "key string, ts timestamp_ntz, qty int").withColumn("tie", F.col("qty"))
+    l = spark.createDataFrame(left, "key string, at timestamp_ntz, id int")
+    plain = reading.as_of(l, r, ["key"], "at", "ts", {"qty_then": "qty"}, right_order=["tie"])
+    expected = sorted(tuple(x) for x in plain.collect())
+    spark.conf.set("spark.strata.hotGroupRows", "200")
+    try:
+        split = sorted(tuple(x) for x in reading.as_of(l, r, ["key"], "at", "ts", {"qty_then": "qty"},
+                                                        right_order=["tie"]).collect())
+    finally:
+        spark.conf.unset("spark.strata.hotGroupRows")
+    assert split == expected
+    got = {x.id: x.qty_then for x in plain.collect()}
+    assert got[-1] is None and got[-2] == 8 and got[-3] is None and got[0] == 0 and got[1] == 1
