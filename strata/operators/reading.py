@@ -158,7 +158,8 @@ def point_in_time(hub: DataFrame, key: str, snapshots: DataFrame, snapshot_col:
 
 
 def count_in_force(versions: DataFrame, group_cols: Sequence[str], snapshots: DataFrame, snapshot_col: str,
-                   valid_from: str = spec.VALID_FROM, valid_to: str = spec.VALID_TO) -> DataFrame:
+                   valid_from: str = spec.VALID_FROM, valid_to: str = spec.VALID_TO,
+                   measures: dict[str, str] | None = None) -> DataFrame:
     """Number of versions per group whose [valid_from, valid_to] holds each snapshot.
 
     Each version adds +1 at the first snapshot it holds and -1 after its last,
@@ -166,23 +167,34 @@ def count_in_force(versions: DataFrame, group_cols: Sequence[str], snapshots: Da
     snapshot. The sorted snapshot list (at most
     :data:`MAX_BROADCAST_SNAPSHOTS` instants) travels with the tasks as one
     array; a running sum per group over the snapshot positions gives the
-    counts. Groups with no version at a snapshot are left out.
+    counts. Groups with no version at a snapshot are left out. `measures`
+    (output name -> column) are summed the same way over the versions in
+    force, nulls counting as zero.
     """
+    measures = measures or {}
     instants, n = snapshot_positions(snapshots, snapshot_col)
     group_cols = list(group_cols)
-    tagged = versions.select(*group_cols, valid_from, valid_to).crossJoin(F.broadcast(instants))
+    values = [F.coalesce(F.col(src), F.lit(0)).alias(f"_m_{dst}") for dst, src in measures.items()]
+    # The one-row instant list is attached to every version.
+    tagged = versions.select(*group_cols, valid_from, valid_to, *values).crossJoin(F.broadcast(instants))
     first = F.size(F.filter("_snaps", lambda s: s < F.col(valid_from)))
     stop = F.size(F.filter("_snaps", lambda s: s <= F.col(valid_to)))
-    spans = tagged.select(*group_cols, first.alias("_first"), stop.alias("_stop")).where(F.col("_stop") > F.col("_first"))
-    steps = spans.select(*group_cols, F.col("_first").alias("_pos"), F.lit(1).alias("_d")).unionByName(
-        spans.select(*group_cols, F.col("_stop").alias("_pos"), F.lit(-1).alias("_d"))
+    m_cols = [f"_m_{dst}" for dst in measures]
+    spans = tagged.select(*group_cols, first.alias("_first"), stop.alias("_stop"), *m_cols).where(
+        F.col("_stop") > F.col("_first")
     )
-    per_pos = steps.groupBy(*group_cols, "_pos").agg(F.sum("_d").alias("_d"))
+    steps = spans.select(*group_cols, F.col("_first").alias("_pos"), F.lit(1).alias("_d"), *m_cols).unionByName(
+        spans.select(*group_cols, F.col("_stop").alias("_pos"), F.lit(-1).alias("_d"), *[(-F.col(m)).alias(m) for m in m_cols])
+    )
+    per_pos = steps.groupBy(*group_cols, "_pos").agg(F.sum("_d").alias("_d"), *[F.sum(m).alias(m) for m in m_cols])
     w = Window.partitionBy(*group_cols).orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
-    running = per_pos.withColumn("_count", F.sum("_d").over(w))
+    running = per_pos.withColumns({"_count": F.sum("_d").over(w), **{m: F.sum(m).over(w) for m in m_cols}})
     # Fill the positions between two steps: each step row holds from its position to the next step.
     nxt = F.lead("_pos").over(Window.partitionBy(*group_cols).orderBy("_pos"))
     ranges = running.withColumn("_next", F.coalesce(nxt, F.lit(n))).where(F.col("_count") > 0)
     held = ranges.withColumn("_idx", F.explode(F.sequence(F.col("_pos"), F.col("_next") - 1)))
     indexed = instants.select(F.posexplode("_snaps").alias("_idx", snapshot_col))
-    return held.join(F.broadcast(indexed), "_idx").select(snapshot_col, *group_cols, F.col("_count").cast("long").alias("count"))
+    return held.join(F.broadcast(indexed), "_idx").select(
+        snapshot_col, *group_cols, F.col("_count").cast("long").alias("count"),
+        *[F.col(f"_m_{dst}").alias(dst) for dst in measures],
+    )

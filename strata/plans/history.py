@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from strata import spec
 from strata.functions.times import interval_text, ts_lit
 from strata.operators import history as hist_ops
+from strata.operators.ranking import number_rows
 from strata.plans import loads, shop
 from strata.plans.shop import RUN_1, RUN_2, SPLIT, before
 from strata.sources.workspace import Workspace
@@ -87,3 +88,17 @@ def customer_history_as_of(spark: SparkSession, base: str) -> DataFrame:
     return hist.where((F.col(spec.VALID_FROM) <= t) & (t <= F.col(spec.VALID_TO))).select(
         "customer_no", spec.VERSION, "city", "segment", "email"
     )
+
+
+def dim_customer_type2_view(spark: SparkSession, base: str) -> DataFrame:
+    """Type 2 customer dimension: one surrogate per customer history version.
+
+    ``customer_version_key`` numbers the versions by (customer_no, version), so
+    facts can join the customer as it stood at the order time.
+    """
+    hist = loads.customer_history(spark, base, Workspace(spark, "dim_customer_type2_view"))
+    keyed = number_rows(hist, ["customer_no", spec.VERSION], "customer_version_key")
+    return keyed.select(
+        "customer_version_key", "customer_no", spec.VERSION, interval_text(spec.VALID_FROM).alias(spec.VALID_FROM),
+        interval_text(spec.VALID_TO).alias(spec.VALID_TO), spec.IS_CURRENT, "city", "segment", "email",
+    )

@@ -100,7 +100,14 @@ SELECT customer_no, version, city, segment, email FROM ({CUSTOMER_HISTORY_SQL})
 WHERE valid_from <= TIMESTAMP '2026-04-15 12:00:00' AND TIMESTAMP '2026-04-15 12:00:00' <= valid_to
 """
 
+DIM_CUSTOMER_TYPE2_VIEW_SQL = f"""
+SELECT row_number() OVER (ORDER BY customer_no, version) AS customer_version_key, customer_no, version,
+       {ts_text('valid_from')} AS valid_from, {ts_text('valid_to')} AS valid_to, is_current, city, segment, email
+FROM ({CUSTOMER_HISTORY_SQL}) h
+"""
+
 SQL = {
+    "dim_customer_type2_view": DIM_CUSTOMER_TYPE2_VIEW_SQL,
     "history_order_headers_load": HISTORY_ORDER_HEADERS_LOAD_SQL,
     "history_incremental_rerun": HISTORY_INCREMENTAL_RERUN_SQL,
     "stream_order_history": HISTORY_INCREMENTAL_RERUN_SQL,

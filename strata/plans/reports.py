@@ -13,9 +13,10 @@ from strata.functions.times import plus_micros, ts_lit
 from strata.operators import audit
 from strata.operators import history as hist_ops
 from strata.operators import reading
+from strata.operators import vault as vault_ops
 from strata.operators.stage import StageSpec, keep_latest, with_system_columns
 from strata.plans import loads, shop
-from strata.plans.shop import keyed, keyed_rows, landing
+from strata.plans.shop import RUN_1, RUN_2, keyed, keyed_rows, landing
 from strata.plans.staging import web_request_stage
 from strata.plans.vault import order_session_rows, stock_timeline
 from strata.sources.landing import LANDING_SCHEMAS
@@ -263,3 +264,43 @@ def history_integrity_check(spark: SparkSession, base: str) -> DataFrame:
     return orders.select(F.lit("order_history").alias("target"), "*").unionByName(
         customers.select(F.lit("customer_history").alias("target"), "*")
     )
+
+
+OPEN_STATUSES = ["new", "paid", "shipped"]
+
+
+def fact_open_orders_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Periodic snapshot fact: open orders and their value per shop at each daily snapshot.
+
+    An order is open at a snapshot when its history version in force then has
+    status new, paid or shipped; the shop is the cleaned shop of the order's
+    newest header row. Value sums total_price of the versions in force (null
+    prices count as zero).
+    """
+    ws = Workspace(spark, "fact_open_orders_daily")
+    hist = loads.order_history(spark, base, ws).where(F.col("order_status").isin(OPEN_STATUSES))
+    headers = with_system_columns(landing(spark, base, "order_headers"), StageSpec())
+    shops = clean_keys(keep_latest(headers, ["order_id"]).select("order_id", "shop_code"), ["shop_code"])
+    versions = hist.join(shops, "order_id", "left")
+    snapshots = landing(spark, base, "snapshot_times").select("snapshot_ts")
+    counts = reading.count_in_force(versions, ["shop_code"], snapshots, "snapshot_ts",
+                                    measures={"open_value": "total_price"})
+    return counts.select("snapshot_ts", "shop_code", F.col("count").alias("open_orders"),
+                         F.col("open_value").cast(MONEY).alias("open_value"))
+
+
+def point_in_time_customer(spark: SparkSession, base: str) -> DataFrame:
+    """Point-in-time table of the customer hub over the daily snapshots.
+
+    Per customer hub key (CRM and order headers) and snapshot: the newest load
+    time of the customer satellite at or before the snapshot, else null.
+    """
+    ws = Workspace(spark, "point_in_time_customer")
+    crm = keyed_rows(spark, base, "customer_accounts")
+    orders = keyed(landing(spark, base, "order_headers"), StageSpec(hash_keys={"hub_customer": ("customer_no",)}))
+    hub = ws.write(vault_ops.load_hub(crm, None, "hub_customer", ["customer_no"], RUN_1).drop(spec.ACTION), "hub_1")
+    hub = ws.write(vault_ops.load_hub(orders, hub, "hub_customer", ["customer_no"], RUN_2).drop(spec.ACTION), "hub_2")
+    sat = loads.customer_satellite(spark, base, ws)
+    snapshots = landing(spark, base, "snapshot_times")
+    pit = reading.point_in_time(hub, "hub_customer", snapshots, "snapshot_ts", {"customer_load_ts": sat})
+    return ws.write(pit, "pit_customer")

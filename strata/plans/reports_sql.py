@@ -193,7 +193,41 @@ HISTORY_INTEGRITY_CHECK_SQL = (
     + _integrity(CUSTOMER_HISTORY_SQL, "customer_no", "customer_history")
 )
 
+FACT_OPEN_ORDERS_DAILY_SQL = f"""
+WITH shop AS (
+  SELECT {clean_int('order_id')} AS order_id, {SHOP} AS shop_code FROM order_headers
+  QUALIFY row_number() OVER (PARTITION BY {clean_int('order_id')} ORDER BY {load_ts()} DESC) = 1)
+SELECT s.snapshot_ts, shop.shop_code, count(*) AS open_orders,
+       CAST(coalesce(sum(h.total_price), 0) AS DECIMAL(28,2)) AS open_value
+FROM snapshot_times s
+JOIN ({ORDER_HISTORY_SQL}) h ON s.snapshot_ts BETWEEN h.valid_from AND h.valid_to
+LEFT JOIN shop USING (order_id)
+WHERE h.order_status IN ('new', 'paid', 'shipped')
+GROUP BY 1, 2
+"""
+
+_CUSTOMER_SAT = f"""
+SELECT hub_customer, load_ts FROM (
+  SELECT *, lag(change_hash) OVER (PARTITION BY hub_customer ORDER BY load_ts) AS prev_hash FROM (
+    SELECT DISTINCT {key_hash([clean_text('customer_no')])} AS hub_customer, {load_ts()} AS load_ts,
+           {change_hash({'city': 'text', 'email': 'text', 'postal_code': 'text', 'segment': 'text'})} AS change_hash
+    FROM customer_accounts) d) t
+WHERE prev_hash IS NULL OR prev_hash <> change_hash
+"""
+
+POINT_IN_TIME_CUSTOMER_SQL = f"""
+WITH hub AS (
+  SELECT DISTINCT {key_hash([clean_text('customer_no')])} AS hub_customer FROM customer_accounts
+  UNION SELECT DISTINCT {key_hash([clean_text('customer_no')])} FROM order_headers)
+SELECT g.hub_customer, g.snapshot_ts,
+  (SELECT max(load_ts) FROM ({_CUSTOMER_SAT}) s WHERE s.hub_customer = g.hub_customer AND s.load_ts <= g.snapshot_ts)
+    AS customer_load_ts
+FROM (SELECT hub_customer, snapshot_ts FROM hub CROSS JOIN snapshot_times) g
+"""
+
 SQL = {
+    "fact_open_orders_daily": FACT_OPEN_ORDERS_DAILY_SQL,
+    "point_in_time_customer": POINT_IN_TIME_CUSTOMER_SQL,
     "history_integrity_check": HISTORY_INTEGRITY_CHECK_SQL,
     "revenue_by_category_month": REVENUE_BY_CATEGORY_MONTH_SQL,
     "revenue_by_customer_city_as_ordered": REVENUE_BY_CUSTOMER_CITY_AS_ORDERED_SQL,
