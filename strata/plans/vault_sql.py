@@ -1,7 +1,7 @@
 """Reference SQL for the Data Vault jobs (see :mod:`strata.plans.vault`).
 
-Loads in several runs are restated as one pass over all rows: the jobs'
-contracts say the runs add up to that.
+Loads in several runs are restated as one pass over all rows, which is what
+the runs of each job add up to.
 """
 
 from strata.plans.duck import MAX_TS, MIN_TS, TICK, change_hash, clean_int, clean_text, key_hash, load_ts, ts_text

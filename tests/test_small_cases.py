@@ -109,9 +109,9 @@ def test_history_in_two_loads_equals_one(spark):
 def test_effectivity_timeline(spark):
     sat = spark.createDataFrame(
         [("X", "D", E[1], T[1], True), ("Y", "D", E[2], T[2], True), ("Y", "D", E[3], T[3], False)],
-        "link string, driver string, event_ts timestamp_ntz, load_ts timestamp_ntz, is_active boolean",
+        "link string, driving string, event_ts timestamp_ntz, load_ts timestamp_ntz, is_active boolean",
     )
-    got = reading.effectivity_timeline(sat, "driver").orderBy("event_ts").collect()
+    got = reading.effectivity_timeline(sat, "driving").orderBy("event_ts").collect()
     tick = dt.timedelta(microseconds=1)
     assert [(r.valid_from, r.valid_to) for r in got] == [(spec.MIN_TS, E[2] - tick), (E[2], E[3] - tick), (E[3], E[3])]
 
