@@ -68,6 +68,10 @@ def has_hot_groups(df: DataFrame, by: Sequence[str] | Sequence[Sequence[str]], t
     threshold = hot_group_rows(df) if threshold is None else threshold
     if threshold <= 0:
         return False
+    # A frame with no more rows than the threshold cannot hold a hot group;
+    # counting it needs no shuffle.
+    if df.count() <= threshold:
+        return False
     groupings = [list(by)] if not by or isinstance(by[0], str) else [list(g) for g in by]
     checks = None
     for g in groupings:
