@@ -88,21 +88,26 @@ def load_history(
     *,
     first_from: _dt.datetime = spec.MIN_TS,
     hash_col: str = spec.CHANGE_HASH,
+    mark: _dt.datetime | None = None,
 ) -> DataFrame:
     """Next state of a type 2 history, with an ``action`` column.
 
     `stage` holds ``load_ts``, the change hash, `keys` and `payload`. `hist`
-    may be the whole history or just its current rows; rows it does not hold
-    are not touched. Actions: ``insert`` (new version), ``expire`` (a current
-    version closed by this load), ``keep``.
+    may be the whole history or just its current rows (of the keys the stage
+    touches, say); rows it does not hold are not touched. Incoming rows older
+    than the history's newest load time are ignored: pass that time as `mark`
+    when `hist` is not the whole history. Actions: ``insert`` (new version),
+    ``expire`` (a current version closed by this load), ``keep``.
     """
     keys = list(keys)
     cols = [*keys, spec.LOAD_TS, hash_col, *payload]
     run = ts_lit(run_ts)
     split = has_hot_groups(stage, keys)
     incoming = history_rows(stage, keys)
-    if hist is not None:
-        incoming = incoming.where(F.col(spec.LOAD_TS) >= ts_lit(target_mark(hist)))
+    if mark is None and hist is not None:
+        mark = target_mark(hist)
+    if mark is not None:
+        incoming = incoming.where(F.col(spec.LOAD_TS) >= ts_lit(mark))
     incoming = incoming.select(*cols)
     stamps = [spec.VERSION, spec.VALID_FROM, spec.CREATED_AT, spec.UPDATED_AT]
     if hist is None:

@@ -41,19 +41,30 @@ def _run_twice(stream: DataFrame, apply_batch, checkpoint: str) -> None:
 
 
 def order_history_stream(spark: SparkSession, base: str, ws: Workspace) -> DataFrame:
+    """Order history kept from a delivery stream; returns the history after all deliveries.
+
+    Per batch, only the keys the batch touches are read (their current rows)
+    and written (their new current rows, and the rows the batch closes); a
+    one-row mark table holds the history's newest load time.
+    """
     current = BatchTable(spark, ws.path("order_history_current"))
     closed = BatchTable(spark, ws.path("order_history_closed"))
+    marks = BatchTable(spark, ws.path("order_history_mark"))
     payload = list(shop.ORDER_PAYLOAD)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         rows = keyed(batch, shop.ORDER_HEADERS)
-        nxt = hist_ops.load_history(rows, current.read_latest_before(batch_id), ["order_id"], payload, RUN_2)
-        nxt = stored(nxt)
+        seeds = current.latest_per_key_before(batch_id, ["order_id"], touched=rows)
+        stored_marks = marks.read_before(batch_id)
+        mark = None if stored_marks is None else stored_marks.agg(F.max(spec.LOAD_TS)).first()[0]
+        nxt = stored(hist_ops.load_history(rows, seeds, ["order_id"], payload, RUN_2, mark=mark))
         closed.write(nxt.where(~F.col(spec.IS_CURRENT)), batch_id)
         current.write(nxt.where(F.col(spec.IS_CURRENT)), batch_id)
+        newest = current.latest_per_key_before(batch_id + 1, ["order_id"], touched=rows)
+        marks.write(newest.agg(F.max(spec.LOAD_TS).alias(spec.LOAD_TS)).where(F.col(spec.LOAD_TS).isNotNull()), batch_id)
 
     _run_twice(delivery_stream(spark, base, "order_headers"), apply_batch, ws.path("_checkpoint"))
-    latest = current.read_latest_before(1 << 62)
+    latest = current.latest_per_key_before(1 << 62, ["order_id"])
     old = closed.read()
     return latest if old is None else old.unionByName(latest)
 

@@ -57,6 +57,21 @@ class BatchTable:
             return None
         return df.where(F.col(BATCH_COL) == last).drop(BATCH_COL)
 
+    def latest_per_key_before(self, batch_id: int, keys: list[str], touched: DataFrame | None = None) -> DataFrame | None:
+        """Each key's rows from the newest batch before `batch_id` that wrote the key.
+
+        For tables where a batch writes only the keys it touched. With
+        `touched`, only those keys are read past the scan.
+        """
+        df = self._all()
+        if df is None:
+            return None
+        df = df.where(F.col(BATCH_COL) < batch_id)
+        if touched is not None:
+            df = df.join(touched.select(*keys).distinct(), keys, "left_semi")
+        newest = df.groupBy(*keys).agg(F.max(BATCH_COL).alias("_newest"))
+        return df.join(newest, keys).where(F.col(BATCH_COL) == F.col("_newest")).drop("_newest", BATCH_COL)
+
     def read(self) -> DataFrame | None:
         df = self._all()
         return None if df is None else df.drop(BATCH_COL)
