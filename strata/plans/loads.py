@@ -104,15 +104,28 @@ def order_header_rows(spark: SparkSession, base: str) -> DataFrame:
     return keyed_rows(spark, base, "order_headers")
 
 
+def history_loads(ws: Workspace, name: str, batches, keys: list[str], payload: list[str], **options) -> DataFrame:
+    """Run type 2 history loads, storing closed and current versions apart.
+
+    Each load reads only the current versions, appends the versions it closes
+    to ``<name>_closed`` and writes the new current set to ``<name>_current_<i>``,
+    so the closed part of the history, which only grows, is never rewritten.
+    Returns the whole history after the last load.
+    """
+    current = None
+    closed = None
+    for i, (batch, run_ts) in enumerate(batches):
+        nxt = stored(hist_ops.load_history(batch, current, keys, payload, run_ts, **options))
+        closed = ws.append(nxt.where(~F.col(spec.IS_CURRENT)), f"{name}_closed")
+        current = ws.write(nxt.where(F.col(spec.IS_CURRENT)), f"{name}_current_{i}")
+    return closed.unionByName(current)
+
+
 def order_history(spark: SparkSession, base: str, ws: Workspace, runs=((SPLIT, RUN_1), (None, RUN_2))) -> DataFrame:
     """Type 2 order history: one load per (upper bound of dss_load_datetime, run time)."""
     rows = order_header_rows(spark, base)
-    hist = None
-    for i, (upper, run_ts) in enumerate(runs):
-        batch = rows if upper is None else before(rows, upper, spec.SRC_LOAD) if spec.SRC_LOAD in rows.columns else before(rows, upper)
-        nxt = hist_ops.load_history(batch, hist, ["order_id"], list(shop.ORDER_PAYLOAD), run_ts)
-        hist = ws.write(stored(nxt), f"order_history_{i}")
-    return hist
+    batches = [(rows if upper is None else before(rows, upper, spec.SRC_LOAD), run_ts) for upper, run_ts in runs]
+    return history_loads(ws, "order_history", batches, ["order_id"], list(shop.ORDER_PAYLOAD))
 
 
 def customer_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -122,12 +135,9 @@ def customer_rows(spark: SparkSession, base: str) -> DataFrame:
 def customer_history(spark: SparkSession, base: str, ws: Workspace) -> DataFrame:
     """Type 2 customer history on cleaned customer numbers, in two loads."""
     rows = customer_rows(spark, base)
-    hist = None
-    for i, (batch, run_ts) in enumerate(((before(rows, SPLIT), RUN_1), (rows, RUN_2))):
-        nxt = hist_ops.load_history(batch, hist, ["customer_no"], list(shop.CUSTOMER_PAYLOAD), run_ts,
-                                    first_from=shop.CUSTOMER_FIRST_FROM)
-        hist = ws.write(stored(nxt), f"customer_history_{i}")
-    return hist
+    batches = [(before(rows, SPLIT), RUN_1), (rows, RUN_2)]
+    return history_loads(ws, "customer_history", batches, ["customer_no"], list(shop.CUSTOMER_PAYLOAD),
+                         first_from=shop.CUSTOMER_FIRST_FROM)
 
 
 # --- star schema -------------------------------------------------------------------------
