@@ -15,9 +15,9 @@ from strata.functions.keys import add_change_hash, add_hash_key, clean_keys
 from strata.operators import history as hist_ops
 from strata.operators import star as star_ops
 from strata.operators import vault as vault_ops
-from strata.operators.stage import StageSpec, keep_latest, load_stage
+from strata.operators.stage import StageSpec, load_stage
 from strata.plans import shop
-from strata.plans.shop import RUN_1, RUN_2, SPLIT, before, from_, keyed, keyed_rows, landing, stored
+from strata.plans.shop import RUN_1, RUN_2, SPLIT, before, keyed, keyed_rows, landing, stored
 from strata.sources.workspace import Workspace
 
 # --- hubs ------------------------------------------------------------------------------
@@ -258,5 +258,3 @@ def order_datetimes(spark: SparkSession, base: str) -> DataFrame:
 def add_product_hash(df: DataFrame) -> DataFrame:
     return add_hash_key(df, "hub_product", ["shop_code", "sku"])
 
-
-__all__ = [name for name in dir() if not name.startswith("_")]

@@ -1,6 +1,6 @@
 """Reference SQL for the stage jobs (see :mod:`strata.plans.staging`)."""
 
-from strata.plans.duck import MIN_TS, change_hash, clean_int, clean_text, key_hash, load_ts, ts_text
+from strata.plans.duck import change_hash, clean_int, clean_text, key_hash, load_ts
 
 REQUEST_CHANGE = {"referrer": "text", "search_engine": "text", "times": "num", "url": "text"}
 
