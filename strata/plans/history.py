@@ -90,14 +90,19 @@ def customer_history_as_of(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def customer_version_dimension(spark: SparkSession, base: str, ws: Workspace) -> DataFrame:
+    """The customer history with ``customer_version_key`` numbered by (customer_no, version)."""
+    hist = loads.customer_history(spark, base, ws)
+    return number_rows(hist, ["customer_no", spec.VERSION], "customer_version_key")
+
+
 def dim_customer_type2_view(spark: SparkSession, base: str) -> DataFrame:
     """Type 2 customer dimension: one surrogate per customer history version.
 
     ``customer_version_key`` numbers the versions by (customer_no, version), so
     facts can join the customer as it stood at the order time.
     """
-    hist = loads.customer_history(spark, base, Workspace(spark, "dim_customer_type2_view"))
-    keyed = number_rows(hist, ["customer_no", spec.VERSION], "customer_version_key")
+    keyed = customer_version_dimension(spark, base, Workspace(spark, "dim_customer_type2_view"))
     return keyed.select(
         "customer_version_key", "customer_no", spec.VERSION, interval_text(spec.VALID_FROM).alias(spec.VALID_FROM),
         interval_text(spec.VALID_TO).alias(spec.VALID_TO), spec.IS_CURRENT, "city", "segment", "email",

@@ -106,7 +106,19 @@ SELECT row_number() OVER (ORDER BY customer_no, version) AS customer_version_key
 FROM ({CUSTOMER_HISTORY_SQL}) h
 """
 
+ORDERS_CUSTOMER_VERSION_SQL = f"""
+WITH o AS (
+  SELECT {clean_int('order_id')} AS order_id,
+         CASE WHEN customer_no IS NOT NULL THEN {clean_text('customer_no')} END AS customer_no, order_datetime
+  FROM order_headers
+  QUALIFY row_number() OVER (PARTITION BY {clean_int('order_id')} ORDER BY {load_ts()} DESC) = 1),
+d AS (SELECT row_number() OVER (ORDER BY customer_no, version) AS customer_version_key, * FROM ({CUSTOMER_HISTORY_SQL}) h)
+SELECT o.order_id, o.customer_no, o.order_datetime, coalesce(d.customer_version_key, -1) AS customer_version_key
+FROM o LEFT JOIN d ON d.customer_no = o.customer_no AND o.order_datetime BETWEEN d.valid_from AND d.valid_to
+"""
+
 SQL = {
+    "orders_customer_version": ORDERS_CUSTOMER_VERSION_SQL,
     "dim_customer_type2_view": DIM_CUSTOMER_TYPE2_VIEW_SQL,
     "history_order_headers_load": HISTORY_ORDER_HEADERS_LOAD_SQL,
     "history_incremental_rerun": HISTORY_INCREMENTAL_RERUN_SQL,

@@ -10,7 +10,15 @@ from strata.functions.keys import clean_key, clean_keys
 from strata.functions.times import interval_text
 from strata.operators import star as star_ops
 from strata.operators.audit import load_summary
-from strata.operators.stage import Lookup, keep_latest, lookup_keys, latest_load_time, with_system_columns, StageSpec
+from strata.operators.stage import (
+    Lookup,
+    StageSpec,
+    keep_latest,
+    latest_load_time,
+    lookup_keys,
+    lookup_keys_between,
+    with_system_columns,
+)
 from strata.operators.stage import cube_projection
 from strata.plans import loads
 from strata.plans.shop import RUN_1, RUN_2, landing, stored
@@ -218,3 +226,50 @@ def order_lines_product_version_lookup(spark: SparkSession, base: str) -> DataFr
         F.coalesce(F.col("product_version"), F.lit(-1)).cast("int").alias("product_version"),
         "price_then",
     )
+
+
+def dim_product_changes_run2(spark: SparkSession, base: str) -> DataFrame:
+    """Products that run 2 overwrites: run 2's stage rows whose key the dimension holds
+    after run 1 with a different change hash, with the old and new hash."""
+    ws = Workspace(spark, "dim_product_changes_run2")
+    dim1 = loads.product_dimension_run1(spark, base, ws)
+    stage = loads.product_dim_stage(spark, base, lower=loads.SPLIT)
+    changed = star_ops.changed_by_hash(stage, dim1, ["shop_code", "sku"])
+    old = dim1.select("shop_code", "sku", "product_key", F.col(spec.CHANGE_HASH).alias("old_hash"))
+    return changed.join(old, ["shop_code", "sku"]).select(
+        "product_key", "shop_code", "sku", "old_hash", F.col(spec.CHANGE_HASH).alias("new_hash"), spec.LOAD_TS
+    )
+
+
+def dim_customer_overwrites_run2(spark: SparkSession, base: str) -> DataFrame:
+    """Customers that run 2 overwrites without a change hash: any differing load time,
+    older ones included."""
+    ws = Workspace(spark, "dim_customer_overwrites_run2")
+    dim = loads.empty_customer_dim(spark)
+    dim1 = ws.write(stored(loads.load_customer_dim(loads.customer_dim_stage(spark, base, upper=loads.SPLIT), dim, RUN_1)),
+                    "dim_customer_1")
+    stage = loads.customer_dim_stage(spark, base, lower=loads.SPLIT)
+    changed = star_ops.changed_by_load_time(stage, dim1, ["customer_no"])
+    old = dim1.select("customer_no", "customer_key", F.col(spec.LOAD_TS).alias("stored_load_ts"))
+    return changed.join(old, "customer_no").select("customer_key", "customer_no", "stored_load_ts",
+                                                   F.col(spec.LOAD_TS).alias("new_load_ts"))
+
+
+def orders_customer_version(spark: SparkSession, base: str) -> DataFrame:
+    """Each order with the key of the customer version in force when it was placed.
+
+    Looks up the type 2 customer dimension by customer number and validity
+    range; guests and customers without a version then get -1.
+    """
+    from strata.plans.history import customer_version_dimension
+
+    ws = Workspace(spark, "orders_customer_version")
+    dim = customer_version_dimension(spark, base, ws)
+    orders = with_system_columns(landing(spark, base, "order_headers"), StageSpec())
+    orders = keep_latest(clean_keys(orders, ["order_id"]), ["order_id"])
+    orders = orders.withColumn(
+        "customer_no", F.when(F.col("customer_no").isNotNull(), clean_key("customer_no", orders.schema["customer_no"].dataType))
+    )
+    looked = lookup_keys_between(orders, dim, {"customer_no": "customer_no"}, "order_datetime",
+                                 "customer_version_key", "customer_version_key")
+    return looked.select("order_id", "customer_no", "order_datetime", "customer_version_key")

@@ -226,7 +226,25 @@ SELECT product_key, shop_code, sku, product_name, price, {ts_text('load_ts')} AS
 FROM ({_product_dim(_PLACEHOLDERS)}) d
 """
 
+DIM_PRODUCT_CHANGES_RUN2_SQL = f"""
+WITH s1 AS ({_product_stage(f'dss_load_datetime < {SPLIT}')}),
+     s2 AS ({_product_stage(f'dss_load_datetime >= {SPLIT}')}),
+     d1 AS (SELECT row_number() OVER (ORDER BY shop_code, sku) AS product_key, * FROM s1)
+SELECT d1.product_key, s2.shop_code, s2.sku, d1.change_hash AS old_hash, s2.change_hash AS new_hash, s2.load_ts
+FROM s2 JOIN d1 USING (shop_code, sku) WHERE s2.change_hash <> d1.change_hash
+"""
+
+DIM_CUSTOMER_OVERWRITES_RUN2_SQL = f"""
+WITH s1 AS ({_customer_stage(f'dss_load_datetime < {SPLIT}')}),
+     s2 AS ({_customer_stage(f'dss_load_datetime >= {SPLIT}')}),
+     d1 AS (SELECT row_number() OVER (ORDER BY customer_no) AS customer_key, * FROM s1)
+SELECT d1.customer_key, s2.customer_no, d1.load_ts AS stored_load_ts, s2.load_ts AS new_load_ts
+FROM s2 JOIN d1 USING (customer_no) WHERE s2.load_ts <> d1.load_ts
+"""
+
 SQL = {
+    "dim_product_changes_run2": DIM_PRODUCT_CHANGES_RUN2_SQL,
+    "dim_customer_overwrites_run2": DIM_CUSTOMER_OVERWRITES_RUN2_SQL,
     "dim_product_load": DIM_PRODUCT_LOAD_SQL,
     "dim_product_reporting": DIM_PRODUCT_REPORTING_SQL,
     "load_run_summary": LOAD_RUN_SUMMARY_SQL,

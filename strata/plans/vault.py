@@ -310,3 +310,25 @@ def user_state_timeline(spark: SparkSession, base: str) -> DataFrame:
         "hub_user", "user_id", spec.VERSION, "event_type",
         interval_text(spec.VALID_FROM).alias(spec.VALID_FROM), interval_text(spec.VALID_TO).alias(spec.VALID_TO),
     )
+
+
+def hub_product_backdated_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Product keys that the ERP load back-dates: stored after the catalog load, but seen
+    strictly earlier by the ERP; with the catalog's and the ERP's first-seen times."""
+    ws = Workspace(spark, "hub_product_backdated_keys")
+    keys = ["shop_code", "sku"]
+    catalog = keyed_rows(spark, base, "product_feed")
+    hub = ws.write(stored(vault_ops.load_hub(catalog, None, "hub_product", keys, RUN_1)), "hub_product_1")
+    erp = keyed_rows(spark, base, "erp_articles")
+    moved = vault_ops.backdate_first_seen(erp, hub, "hub_product", RUN_2)
+    return moved.join(hub.select("hub_product", *keys, F.col(spec.LOAD_TS).alias("catalog_load_ts")), "hub_product").select(
+        "hub_product", *keys, "catalog_load_ts", F.col(spec.LOAD_TS).alias("erp_load_ts"), spec.RECORD_SOURCE
+    )
+
+
+def hub_product_single_load(spark: SparkSession, base: str) -> DataFrame:
+    """The product hub loaded once from the catalog and ERP stages together."""
+    catalog = keyed_rows(spark, base, "product_feed")
+    erp = keyed_rows(spark, base, "erp_articles")
+    hub = vault_ops.load_hub_from_many([catalog, erp], None, "hub_product", ["shop_code", "sku"], RUN_2)
+    return hub.select("hub_product", "shop_code", "sku", spec.LOAD_TS, spec.RECORD_SOURCE)

@@ -269,7 +269,24 @@ SELECT {key_hash(['user_id'])} AS hub_user, user_id, CAST(version AS INTEGER) AS
 FROM kept
 """
 
+HUB_PRODUCT_BACKDATED_KEYS_SQL = f"""
+WITH c AS (
+  SELECT {HUB_PRODUCT} AS hub_product, {SHOP} AS shop_code, {SKU} AS sku, min({load_ts()}) AS catalog_load_ts
+  FROM product_feed GROUP BY 1, 2, 3),
+e AS (
+  SELECT {HUB_PRODUCT} AS hub_product, {load_ts()} AS erp_load_ts, dss_record_source AS record_source FROM erp_articles
+  QUALIFY row_number() OVER (PARTITION BY {HUB_PRODUCT} ORDER BY {load_ts()}, dss_record_source) = 1)
+SELECT c.hub_product, c.shop_code, c.sku, c.catalog_load_ts, e.erp_load_ts, e.record_source
+FROM c JOIN e USING (hub_product) WHERE e.erp_load_ts < c.catalog_load_ts
+"""
+
+HUB_PRODUCT_SINGLE_LOAD_SQL = f"""
+SELECT hub_product, shop_code, sku, load_ts, record_source FROM ({HUB_PRODUCT_LOAD_SQL}) h
+"""
+
 SQL = {
+    "hub_product_backdated_keys": HUB_PRODUCT_BACKDATED_KEYS_SQL,
+    "hub_product_single_load": HUB_PRODUCT_SINGLE_LOAD_SQL,
     "hub_session_load": HUB_SESSION_LOAD_SQL,
     "hub_product_load": HUB_PRODUCT_LOAD_SQL,
     "hub_customer_load": HUB_CUSTOMER_LOAD_SQL,
