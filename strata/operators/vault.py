@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from strata import spec
 from strata.functions.times import ts_lit
-from strata.operators.sequence import has_hot_groups, latest_per_group, neighbors
+from strata.operators.sequence import has_hot_groups, hot_group_rows, latest_per_group, neighbors
 
 # --- hubs and links ---------------------------------------------------------------------
 
@@ -218,6 +218,23 @@ def condense_bitemporal(
     )
 
 
+def _window_is_hot(stage: DataFrame, sat: DataFrame | None, groupings: list[list[str]]) -> bool:
+    """Whether stage rows plus stored rows of a key can exceed the hot-group threshold.
+
+    Each side is checked against half the threshold, so a key below both
+    halves stays below the threshold once its stored rows join the window.
+    """
+    half = max(hot_group_rows(stage) // 2, 1) if hot_group_rows(stage) > 0 else 0
+    if half == 0:
+        return False
+    if has_hot_groups(stage, groupings, half):
+        return True
+    if sat is None:
+        return False
+    stored = [g for g in groupings if all(c in sat.columns for c in g)]
+    return bool(stored) and has_hot_groups(sat, stored, half)
+
+
 def _with_context(incoming: DataFrame, sat: DataFrame | None, key: str, cols: Sequence[str], compare: bool, whole_keys: bool):
     inc = incoming.select(*cols).withColumn("_stored", F.lit(False))
     if sat is None or not compare:
@@ -249,7 +266,7 @@ def load_satellite(
     """
     bitemporal = spec.EVENT_TS in stage.columns
     order = [spec.LOAD_TS]
-    split = has_hot_groups(stage, [key])
+    split = _window_is_hot(stage, sat if compare_with_target else None, [[key]])
     rows = satellite_rows(stage, key, order) if dedupe else stage
     rows = unseen_satellite_rows(rows, sat, key)
     cols = [key, spec.LOAD_TS, spec.RECORD_SOURCE, spec.CHANGE_HASH, *payload]
@@ -335,7 +352,7 @@ def load_effectivity_satellite(
     So a driving key moving X, Y, X keeps the return to X.
     """
     cols = [link_key, driving_key, spec.EVENT_TS, spec.LOAD_TS, spec.RECORD_SOURCE, *payload]
-    split = has_hot_groups(stage, [[link_key], [driving_key]])
+    split = _window_is_hot(stage, sat, [[link_key], [driving_key]])
     rows = satellite_rows(stage.withColumn(spec.CHANGE_HASH, F.lit(spec.ZERO_HASH)), link_key, [spec.LOAD_TS])
     rows = unseen_satellite_rows(rows, sat, link_key).select(*cols, spec.CHANGE_HASH)
     both = rows.withColumn("_stored", F.lit(False))
