@@ -12,8 +12,8 @@ from strata import spec
 from strata.functions.times import minus_tick, ts_lit
 from strata.operators.sequence import carry_forward, neighbors
 
-# Largest snapshot table broadcast to every task of a point-in-time build.
-MAX_BROADCAST_SNAPSHOTS = 100_000
+# Longest snapshot calendar that point-in-time builds carry to every task.
+MAX_SNAPSHOTS = 20_000
 
 
 def satellite_current(sat: DataFrame, key: str, valid_from: str = spec.VALID_FROM,
@@ -106,29 +106,34 @@ def as_of(left: DataFrame, right: DataFrame, by: Sequence[str], left_time: str,
     )
 
 
-def key_snapshot_grid(keys: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Every key paired with every snapshot: the grain of a point-in-time table.
+def snapshot_list(snapshots: DataFrame, snapshot_col: str) -> tuple[F.Column, int]:
+    """The distinct snapshot instants, ascending, as one array literal, and their number.
 
-    The snapshot list is broadcast when it is below
-    :data:`MAX_BROADCAST_SNAPSHOTS` rows; a longer list is joined as a plain
-    cartesian product, partitioned on both sides.
+    A snapshot list is a short calendar (daily snapshots over decades stay
+    below :data:`MAX_SNAPSHOTS`), checked before it is read; every task then
+    finds a row's snapshot position locally, with no join.
     """
-    n = snapshots.count()
-    if n <= MAX_BROADCAST_SNAPSHOTS:
-        return keys.crossJoin(F.broadcast(snapshots))
-    return keys.crossJoin(snapshots)
+    n = snapshots.select(snapshot_col).distinct().count()
+    if n > MAX_SNAPSHOTS:
+        raise ValueError(f"{n} snapshots exceed the limit of {MAX_SNAPSHOTS}")
+    values = [r[0] for r in snapshots.select(snapshot_col).distinct().orderBy(snapshot_col).collect()]
+    texts = [v.isoformat(sep=" ") for v in values]
+    dtype = snapshots.schema[snapshot_col].dataType.simpleString()
+    return F.lit(texts).cast(f"array<{dtype}>"), len(values)
 
 
-def snapshot_positions(snapshots: DataFrame, snapshot_col: str) -> tuple[DataFrame, int]:
-    """The sorted snapshot instants as one array (a one-row frame) and their number.
+def _position(snaps: F.Column, t: F.Column, inclusive: bool) -> F.Column:
+    """Number of snapshots before `t` (or at or before it, when inclusive)."""
+    return F.size(F.filter(snaps, (lambda s: s <= t) if inclusive else (lambda s: s < t)))
 
-    The list is bounded by :data:`MAX_BROADCAST_SNAPSHOTS`; it travels with the
-    tasks so that every row can find its snapshot position locally.
+
+def key_snapshot_grid(keys: DataFrame, n: int) -> DataFrame:
+    """Every key with every snapshot position 0 .. n-1: the grain of a point-in-time table.
+
+    Generated per key row, so its size is the keys times the snapshots that
+    the table must hold anyway; nothing is joined.
     """
-    n = snapshots.count()
-    if n > MAX_BROADCAST_SNAPSHOTS:
-        raise ValueError(f"{n} snapshots exceed the limit of {MAX_BROADCAST_SNAPSHOTS}")
-    return snapshots.agg(F.sort_array(F.collect_set(snapshot_col)).alias("_snaps")), n
+    return keys.withColumn("_pos", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
 
 
 def point_in_time(hub: DataFrame, key: str, snapshots: DataFrame, snapshot_col: str,
@@ -142,19 +147,16 @@ def point_in_time(hub: DataFrame, key: str, snapshots: DataFrame, snapshot_col:
     gather in one task. Only the per-key series of snapshot positions, one
     row per snapshot, is ordered to carry values forward.
     """
-    instants, n = snapshot_positions(snapshots, snapshot_col)
-    instants = F.broadcast(instants)
-    positions = instants.select(F.posexplode("_snaps").alias("_pos", snapshot_col))
-    grid = key_snapshot_grid(hub.select(key).distinct(), positions.select("_pos"))
+    snaps, n = snapshot_list(snapshots, snapshot_col)
+    grid = key_snapshot_grid(hub.select(key).distinct(), n)
     for name, sat in satellites.items():
-        # The one-row instant list is attached to every satellite row.
-        placed = sat.select(key, F.col(time_col).alias("_t")).crossJoin(instants)
-        placed = placed.select(key, "_t", F.size(F.filter("_snaps", lambda s: s < F.col("_t"))).alias("_pos"))
+        placed = sat.select(key, F.col(time_col).alias("_t"))
+        placed = placed.withColumn("_pos", _position(snaps, F.col("_t"), inclusive=False))
         newest = placed.where(F.col("_pos") < n).groupBy(key, "_pos").agg(F.max("_t").alias(name))
         grid = grid.join(newest, [key, "_pos"], "left")
     w = Window.partitionBy(key).orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
     carried = grid.withColumns({name: F.max(name).over(w) for name in satellites})
-    return carried.join(F.broadcast(positions), "_pos").select(key, snapshot_col, *satellites)
+    return carried.select(key, F.element_at(snaps, F.col("_pos") + 1).alias(snapshot_col), *satellites)
 
 
 def count_in_force(versions: DataFrame, group_cols: Sequence[str], snapshots: DataFrame, snapshot_col: str,
@@ -164,37 +166,34 @@ def count_in_force(versions: DataFrame, group_cols: Sequence[str], snapshots: Da
 
     Each version adds +1 at the first snapshot it holds and -1 after its last,
     so the cost is linear in the versions: no version is paired with every
-    snapshot. The sorted snapshot list (at most
-    :data:`MAX_BROADCAST_SNAPSHOTS` instants) travels with the tasks as one
-    array; a running sum per group over the snapshot positions gives the
-    counts. Groups with no version at a snapshot are left out. `measures`
-    (output name -> column) are summed the same way over the versions in
-    force, nulls counting as zero.
+    snapshot. Every row finds its snapshot positions in the snapshot list
+    locally; a running sum per group over the positions gives the counts.
+    Groups with no version at a snapshot are left out. `measures` (output
+    name -> column) are summed the same way over the versions in force, nulls
+    counting as zero.
     """
     measures = measures or {}
-    instants, n = snapshot_positions(snapshots, snapshot_col)
+    snaps, n = snapshot_list(snapshots, snapshot_col)
     group_cols = list(group_cols)
-    values = [F.coalesce(F.col(src), F.lit(0)).alias(f"_m_{dst}") for dst, src in measures.items()]
-    # The one-row instant list is attached to every version.
-    tagged = versions.select(*group_cols, valid_from, valid_to, *values).crossJoin(F.broadcast(instants))
-    first = F.size(F.filter("_snaps", lambda s: s < F.col(valid_from)))
-    stop = F.size(F.filter("_snaps", lambda s: s <= F.col(valid_to)))
     m_cols = [f"_m_{dst}" for dst in measures]
-    spans = tagged.select(*group_cols, first.alias("_first"), stop.alias("_stop"), *m_cols).where(
-        F.col("_stop") > F.col("_first")
-    )
+    values = [F.coalesce(F.col(src), F.lit(0)).alias(f"_m_{dst}") for dst, src in measures.items()]
+    spans = versions.select(
+        *group_cols,
+        _position(snaps, F.col(valid_from), inclusive=False).alias("_first"),
+        _position(snaps, F.col(valid_to), inclusive=True).alias("_stop"),
+        *values,
+    ).where(F.col("_stop") > F.col("_first"))
     steps = spans.select(*group_cols, F.col("_first").alias("_pos"), F.lit(1).alias("_d"), *m_cols).unionByName(
         spans.select(*group_cols, F.col("_stop").alias("_pos"), F.lit(-1).alias("_d"), *[(-F.col(m)).alias(m) for m in m_cols])
     )
     per_pos = steps.groupBy(*group_cols, "_pos").agg(F.sum("_d").alias("_d"), *[F.sum(m).alias(m) for m in m_cols])
     w = Window.partitionBy(*group_cols).orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
     running = per_pos.withColumns({"_count": F.sum("_d").over(w), **{m: F.sum(m).over(w) for m in m_cols}})
-    # Fill the positions between two steps: each step row holds from its position to the next step.
+    # Each step row holds from its position up to the next step of its group.
     nxt = F.lead("_pos").over(Window.partitionBy(*group_cols).orderBy("_pos"))
     ranges = running.withColumn("_next", F.coalesce(nxt, F.lit(n))).where(F.col("_count") > 0)
     held = ranges.withColumn("_idx", F.explode(F.sequence(F.col("_pos"), F.col("_next") - 1)))
-    indexed = instants.select(F.posexplode("_snaps").alias("_idx", snapshot_col))
-    return held.join(F.broadcast(indexed), "_idx").select(
-        snapshot_col, *group_cols, F.col("_count").cast("long").alias("count"),
-        *[F.col(f"_m_{dst}").alias(dst) for dst in measures],
+    return held.select(
+        F.element_at(snaps, F.col("_idx") + 1).alias(snapshot_col), *group_cols,
+        F.col("_count").cast("long").alias("count"), *[F.col(f"_m_{dst}").alias(dst) for dst in measures],
     )
