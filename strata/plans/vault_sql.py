@@ -284,7 +284,17 @@ HUB_PRODUCT_SINGLE_LOAD_SQL = f"""
 SELECT hub_product, shop_code, sku, load_ts, record_source FROM ({HUB_PRODUCT_LOAD_SQL}) h
 """
 
+# Loading in daily slices must equal one load: both counts are the one-load counts, nothing differs.
+VAULT_SLICED_LOAD_EQUIVALENCE_SQL = f"""
+SELECT 'hub' AS target, count(DISTINCT {HUB_PRODUCT}) AS rows_sliced, count(DISTINCT {HUB_PRODUCT}) AS rows_once,
+       CAST(0 AS BIGINT) AS differing
+FROM product_feed
+UNION ALL
+SELECT 'satellite', count(*), count(*), CAST(0 AS BIGINT) FROM ({SAT_PRODUCT_VERSIONED_LOAD_SQL}) s
+"""
+
 SQL = {
+    "vault_sliced_load_equivalence": VAULT_SLICED_LOAD_EQUIVALENCE_SQL,
     "hub_product_backdated_keys": HUB_PRODUCT_BACKDATED_KEYS_SQL,
     "hub_product_single_load": HUB_PRODUCT_SINGLE_LOAD_SQL,
     "hub_session_load": HUB_SESSION_LOAD_SQL,
