@@ -107,18 +107,26 @@ def order_header_rows(spark: SparkSession, base: str) -> DataFrame:
 def history_loads(ws: Workspace, name: str, batches, keys: list[str], payload: list[str], **options) -> DataFrame:
     """Run type 2 history loads, storing closed and current versions apart.
 
-    Each load reads only the current versions, appends the versions it closes
-    to ``<name>_closed`` and writes the new current set to ``<name>_current_<i>``,
-    so the closed part of the history, which only grows, is never rewritten.
-    Returns the whole history after the last load.
+    Each load reads only the current versions and writes its result once, as
+    ``<name>_load_<i>`` partitioned by ``is_current``: the versions it closes
+    and the new current set. The closed part of the history, which only
+    grows, is never rewritten; it is the union of the loads' closed
+    partitions. Returns the whole history after the last load.
     """
     current = None
-    closed = None
+    closed_parts: list[DataFrame] = []
     for i, (batch, run_ts) in enumerate(batches):
         nxt = stored(hist_ops.load_history(batch, current, keys, payload, run_ts, **options))
-        closed = ws.append(nxt.where(~F.col(spec.IS_CURRENT)), f"{name}_closed")
-        current = ws.write(nxt.where(F.col(spec.IS_CURRENT)), f"{name}_current_{i}")
-    return closed.unionByName(current)
+        written = ws.write(nxt, f"{name}_load_{i}", partition_by=[spec.IS_CURRENT])
+        # Folder names come back as text; restore the flag and the column order.
+        written = written.withColumn(spec.IS_CURRENT, F.col(spec.IS_CURRENT).cast("boolean")).select(*nxt.columns)
+        closed_parts.append(written.where(~F.col(spec.IS_CURRENT)))
+        current = written.where(F.col(spec.IS_CURRENT))
+    columns = current.columns
+    out = current
+    for part in closed_parts:
+        out = out.unionByName(part.select(*columns))
+    return out
 
 
 def order_history(spark: SparkSession, base: str, ws: Workspace, runs=((SPLIT, RUN_1), (None, RUN_2))) -> DataFrame:
