@@ -44,29 +44,33 @@ def order_history_stream(spark: SparkSession, base: str, ws: Workspace) -> DataF
     """Order history kept from a delivery stream; returns the history after all deliveries.
 
     Per batch, only the keys the batch touches are read (their current rows)
-    and written (their new current rows, and the rows the batch closes); a
-    one-row mark table holds the history's newest load time.
+    and written, once, partitioned by ``is_current``: their new current rows
+    and the rows the batch closes. A one-row mark table holds the history's
+    newest load time.
     """
-    current = BatchTable(spark, ws.path("order_history_current"))
-    closed = BatchTable(spark, ws.path("order_history_closed"))
+    history = BatchTable(spark, ws.path("order_history"))
     marks = BatchTable(spark, ws.path("order_history_mark"))
     payload = list(shop.ORDER_PAYLOAD)
+    flag = F.col(spec.IS_CURRENT).cast("boolean")
+
+    def current_before(batch_id: int, touched: DataFrame | None = None) -> DataFrame | None:
+        rows = history.latest_per_key_before(batch_id, ["order_id"], touched=touched, where=flag)
+        return None if rows is None else rows.withColumn(spec.IS_CURRENT, flag)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         rows = keyed(batch, shop.ORDER_HEADERS)
-        seeds = current.latest_per_key_before(batch_id, ["order_id"], touched=rows)
+        seeds = current_before(batch_id, rows)
         stored_marks = marks.read_before(batch_id)
         mark = None if stored_marks is None else stored_marks.agg(F.max(spec.LOAD_TS)).first()[0]
         nxt = stored(hist_ops.load_history(rows, seeds, ["order_id"], payload, RUN_2, mark=mark))
-        closed.write(nxt.where(~F.col(spec.IS_CURRENT)), batch_id)
-        current.write(nxt.where(F.col(spec.IS_CURRENT)), batch_id)
-        newest = current.latest_per_key_before(batch_id + 1, ["order_id"], touched=rows)
+        history.write(nxt, batch_id, partition_by=[spec.IS_CURRENT])
+        newest = current_before(batch_id + 1, rows)
         marks.write(newest.agg(F.max(spec.LOAD_TS).alias(spec.LOAD_TS)).where(F.col(spec.LOAD_TS).isNotNull()), batch_id)
 
     _run_twice(delivery_stream(spark, base, "order_headers"), apply_batch, ws.path("_checkpoint"))
-    latest = current.latest_per_key_before(1 << 62, ["order_id"])
-    old = closed.read()
-    return latest if old is None else old.unionByName(latest)
+    latest = current_before(1 << 62)
+    closed = history.read().where(~flag).withColumn(spec.IS_CURRENT, flag)
+    return closed.unionByName(latest.select(*closed.columns))
 
 
 def stream_order_history(spark: SparkSession, base: str) -> DataFrame:

@@ -30,9 +30,12 @@ class BatchTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
+    def write(self, df: DataFrame, batch_id: int, partition_by: list[str] | None = None) -> None:
         """Store a batch's rows, replacing an earlier attempt of the same batch."""
-        df.write.mode("overwrite").parquet(f"{self.root}/{BATCH_COL}={batch_id}")
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.root}/{BATCH_COL}={batch_id}")
 
     def _all(self) -> DataFrame | None:
         try:
@@ -57,16 +60,20 @@ class BatchTable:
             return None
         return df.where(F.col(BATCH_COL) == last).drop(BATCH_COL)
 
-    def latest_per_key_before(self, batch_id: int, keys: list[str], touched: DataFrame | None = None) -> DataFrame | None:
+    def latest_per_key_before(self, batch_id: int, keys: list[str], touched: DataFrame | None = None,
+                              where=None) -> DataFrame | None:
         """Each key's rows from the newest batch before `batch_id` that wrote the key.
 
         For tables where a batch writes only the keys it touched. With
-        `touched`, only those keys are read past the scan.
+        `touched`, only those keys are read past the scan; `where` limits the
+        rows considered.
         """
         df = self._all()
         if df is None:
             return None
         df = df.where(F.col(BATCH_COL) < batch_id)
+        if where is not None:
+            df = df.where(where)
         if touched is not None:
             df = df.join(touched.select(*keys).distinct(), keys, "left_semi")
         newest = df.groupBy(*keys).agg(F.max(BATCH_COL).alias("_newest"))

@@ -32,7 +32,7 @@ def test_order_history_stream_in_deliveries(spark, small, scratch):
     streamed = order_history_stream(spark, landing_dir, ws).drop(spec.CREATED_AT, spec.UPDATED_AT)
     batch = loads.order_history(spark, small, Workspace(spark, "test_batch")).drop(spec.CREATED_AT, spec.UPDATED_AT)
     cols = batch.columns
-    batches = spark.read.parquet(ws.path("order_history_current")).select("_batch").distinct().count()
+    batches = spark.read.parquet(ws.path("order_history")).select("_batch").distinct().count()
     assert batches == 3
     assert sorted(tuple(r) for r in streamed.select(*cols).collect()) == sorted(tuple(r) for r in batch.collect())
 
