@@ -188,7 +188,9 @@ def virtual_product_satellite(spark: SparkSession, base: str) -> DataFrame:
 def vault_sliced_load_equivalence(spark: SparkSession, base: str) -> DataFrame:
     """Load product hub and satellite once per delivery day and once in all; count differences."""
     ws = Workspace(spark, "vault_sliced_load_equivalence")
-    rows = keyed_rows(spark, base, "product_feed").withColumn("_day", F.to_date(spec.SRC_LOAD))
+    # The keyed catalog, stored once by delivery day, so each daily load reads only its day.
+    keyed_catalog = keyed_rows(spark, base, "product_feed").withColumn("_day", F.to_date(spec.SRC_LOAD))
+    rows = ws.write(keyed_catalog, "keyed_catalog", partition_by=["_day"])
     days = [r[0] for r in rows.select("_day").distinct().orderBy("_day").collect()]
     keys = ["shop_code", "sku"]
     payload = list(shop.PRODUCT_PAYLOAD)
