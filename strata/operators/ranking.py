@@ -6,10 +6,6 @@ samples the boundaries, so a hot value range is split), numbers rows inside
 each partition, stores the result once so the numbers are fixed, and adds the
 row counts of all earlier partitions. The offset table has one row per
 partition, so broadcasting it is bounded by the partition count.
-
-Inputs of at most :data:`SINGLE_TASK_ROWS` rows (counted first) are numbered
-by one window in one task instead, which saves the sampling and the stored
-copy; new dimension members per load are usually that few.
 """
 
 from __future__ import annotations
@@ -20,8 +16,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _LOW_BITS = (1 << 33) - 1
-# Inputs up to this many rows are numbered in a single task.
-SINGLE_TASK_ROWS = 200_000
 
 
 def number_rows(df: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
@@ -31,9 +25,6 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str, start: int = 1)
     arbitrary but fixed order.
     """
     order = list(order)
-    if df.count() <= SINGLE_TASK_ROWS:
-        w = Window.orderBy(*order)
-        return df.withColumn(name, (F.row_number().over(w) + F.lit(start - 1)).cast("long"))
     ranged = (
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
