@@ -21,6 +21,9 @@ BLOCK_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: Bytes that are no part of a word if punctuation is taken off: all of ASCII but digits and letters.
+PUNCTUATION = np.zeros(256, bool)
+PUNCTUATION[:128] = [not chr(c).isalnum() for c in range(128)]
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
 
@@ -102,10 +105,10 @@ def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, fold_case:
     return mix((sums[end] - sums[start]) * back[start])
 
 
-def words(block: Block, fold_case: bool = False) -> Words:
-    """All words of a block in order; none spans two texts."""
+def words(block: Block, fold_case: bool = False, apart: np.ndarray = _SPACE) -> Words:
+    """All words of a block in order, set apart by the bytes marked in `apart`; none spans two texts."""
     data, offsets = block.data, block.offsets
-    solid = ~_SPACE[data]
+    solid = ~apart[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     before = np.empty_like(solid)
