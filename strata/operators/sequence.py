@@ -35,8 +35,6 @@ from pyspark.sql import types as T
 
 HOT_GROUP_ROWS_CONF = "spark.strata.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 4_000_000
-# Quantile grid for splitting a hot group; a group gets at most this many segments.
-QUANTILE_GRID = 128
 
 
 def hot_group_rows(df: DataFrame) -> int:
@@ -68,10 +66,6 @@ def has_hot_groups(df: DataFrame, by: Sequence[str] | Sequence[Sequence[str]], t
     threshold = hot_group_rows(df) if threshold is None else threshold
     if threshold <= 0:
         return False
-    # A frame with no more rows than the threshold cannot hold a hot group;
-    # counting it needs no shuffle.
-    if df.count() <= threshold:
-        return False
     groupings = [list(by)] if not by or isinstance(by[0], str) else [list(g) for g in by]
     checks = None
     for g in groupings:
@@ -122,20 +116,31 @@ def _plain(df, by, order, prev, next, number, pp, np_):
     return df.withColumns(cols)
 
 
+def _join_groups(df: DataFrame, other: DataFrame, by: list[str], how: str = "inner") -> DataFrame:
+    """Join on `by`, where null equals null, keeping the columns of `df` once."""
+    other = other.withColumnsRenamed({c: f"_by_{c}" for c in by})
+    same = [F.col(c).eqNullSafe(F.col(f"_by_{c}")) for c in by]
+    return df.join(other, same, how).drop(*[f"_by_{c}" for c in by])
+
+
 def _segment(df: DataFrame, by: list[str], t: Column, threshold: int) -> DataFrame:
-    """Tag rows with ``_seg`` (time segment of a hot group, else 0) and ``_hot``."""
-    grid = QUANTILE_GRID
+    """Tag rows with ``_seg`` (time segment of a hot group, else 0) and ``_hot``, dealt out by group and segment.
+
+    The join may leave all rows of a group in one task. Dealing them out anew
+    gives each segment a task of its own, which the windows then keep.
+    """
     hot = (
         df.groupBy(*by)
         .agg(F.count(F.lit(1)).alias("_grp_rows"))
         .where(F.col("_grp_rows") > threshold)
     )
+    # As many quantiles as the largest group needs; smaller ones use fewer.
+    grid = max(2, -(-(hot.agg(F.max("_grp_rows")).first()[0] or 0) // threshold))
     # Segments per hot group grow with its size, so the per-segment table
     # stays within about twice the table's rows divided by the threshold.
-    segments = F.least(F.lit(grid), F.ceil(F.col("_grp_rows") / F.lit(threshold))).cast("int")
+    segments = F.ceil(F.col("_grp_rows") / F.lit(threshold)).cast("int")
     bounds = (
-        df.withColumn("_t", t)
-        .join(hot, by, "inner")
+        _join_groups(df.withColumn("_t", t), hot, by)
         .groupBy(*by)
         .agg(
             F.percentile_approx("_t", [i / grid for i in range(1, grid)], 10 * grid).alias("_bounds"),
@@ -144,10 +149,11 @@ def _segment(df: DataFrame, by: list[str], t: Column, threshold: int) -> DataFra
     )
     position = F.size(F.filter(F.col("_bounds"), lambda b: b <= t))
     return (
-        df.join(bounds, by, "left")
+        _join_groups(df, bounds, by, "left")
         .withColumn("_seg", F.coalesce(F.floor(position * F.col("_segs") / F.lit(grid)), F.lit(0)).cast("int"))
         .withColumn("_hot", F.col("_bounds").isNotNull())
         .drop("_bounds", "_segs")
+        .repartition(*by, "_seg")
     )
 
 
@@ -174,7 +180,7 @@ def _split(df, by, order, prev, next, number, pp, np_, threshold, t):
         fixes["_next_first"] = F.lead("_first").over(ws)
     stats = stats.withColumns(fixes).drop("_last", "_first")
 
-    out = tagged.join(stats, by + ["_seg"], "left")
+    out = _join_groups(tagged, stats, by + ["_seg"], "left")
     cols = {}
     for c in prev:
         cols[f"{pp}{c}"] = F.when(F.col("_rn") == 1, F.col("_prev_last")[c]).otherwise(F.col(f"_lp_{c}"))
@@ -234,6 +240,6 @@ def carry_forward(
     )
     ws = Window.partitionBy(*by).orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.select(*by, "_seg", *[F.last(f"_sl_{c}", ignorenulls=True).over(ws).alias(f"_pv_{c}") for c in cols])
-    out = local.join(stats, by + ["_seg"], "left")
+    out = _join_groups(local, stats, by + ["_seg"], "left")
     out = out.withColumns({c: F.coalesce(F.col(f"_cf_{c}"), F.col(f"_pv_{c}")) for c in cols})
     return out.drop("_seg", "_hot", *[f"_cf_{c}" for c in cols], *[f"_pv_{c}" for c in cols])

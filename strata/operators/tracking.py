@@ -49,10 +49,6 @@ def track_deleted_keys(known: DataFrame, delivery: DataFrame, key: str, run_ts:
     )
 
 
-# Largest delivery list sent whole to every task.
-MAX_BROADCAST_DELIVERIES = 1_000_000
-
-
 def record_tracking(rows: DataFrame, key: str, delivery_col: str, full_col: str) -> DataFrame:
     """Tracking satellite over many deliveries, in one pass.
 
@@ -65,14 +61,13 @@ def record_tracking(rows: DataFrame, key: str, delivery_col: str, full_col: str)
     seen = rows.select(key, F.col(delivery_col).alias("_d"), F.col(full_col).alias("_full")).distinct()
     # One row per delivery: bounded by the number of deliveries, not by rows.
     deliveries = seen.groupBy("_d").agg(F.max("_full").alias("_dfull"))
+    # Newest first, the next full delivery is the least one met so far: one pass.
     nxt_full = F.min(F.when(F.col("_dfull"), F.col("_d"))).over(
-        Window.orderBy("_d").rowsBetween(1, Window.unboundedFollowing)
+        Window.orderBy(F.col("_d").desc()).rowsBetween(Window.unboundedPreceding, -1)
     )
     deliveries = deliveries.withColumn("_next_full", nxt_full).select("_d", "_next_full")
     split = has_hot_groups(rows, [key])
     appear = neighbors(seen, [key], ["_d"], next=["_d"], next_prefix="_n", split=split)
-    if deliveries.count() <= MAX_BROADCAST_DELIVERIES:
-        deliveries = F.broadcast(deliveries)
     appear = appear.join(deliveries, "_d")
     gone = appear.where(
         F.col("_next_full").isNotNull() & (F.col("_n_d").isNull() | (F.col("_next_full") < F.col("_n_d")))

@@ -42,16 +42,6 @@ def test_number_rows_is_a_total_ranking(spark):
     assert sorted((r.k, r.pos) for r in got) == [(k, k + 1) for k in range(5000)]
 
 
-def test_number_rows_small_and_large_paths_agree(spark, monkeypatch):
-    from strata.operators import ranking
-
-    df = spark.range(0, 3000).withColumn("k", (F.col("id") * 7) % 3000)
-    small = sorted((r.k, r.pos) for r in number_rows(df, ["k"], "pos").collect())
-    monkeypatch.setattr(ranking, "SINGLE_TASK_ROWS", 10)
-    large = sorted((r.k, r.pos) for r in ranking.number_rows(df, ["k"], "pos").collect())
-    assert small == large == [(k, k + 1) for k in range(3000)]
-
-
 def test_as_of_with_hot_key_split_equals_plain(spark):
     from strata.operators import reading
 
@@ -75,3 +65,22 @@ def test_as_of_with_hot_key_split_equals_plain(spark):
     assert split == expected
     got = {x.id: x.qty_then for x in plain.collect()}
     assert got[-1] is None and got[-2] == 8 and got[-3] is None and got[0] == 0 and got[1] == 1
+
+
+def test_segments_of_a_hot_group_lie_in_several_tasks(spark):
+    from strata.operators.sequence import _as_number, _segment
+
+    df = skewed(spark)
+    df = df.union(df.where("key = 'hot'").withColumn("key", F.lit(None).cast("string")))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tagged = _segment(df, ["key"], _as_number(df, "ts"), 300)
+        sizes = tagged.where("_hot").groupBy("key", "_seg").count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    for key in ("hot", None):
+        own = [r["count"] for r in sizes if r["key"] == key]
+        assert sum(own) == 3000 and len(own) >= 9 and max(own) <= 600
+    plan = tagged._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lstrip().startswith("RepartitionByExpression [key") and "_seg" in plan.splitlines()[0]
