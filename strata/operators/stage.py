@@ -255,13 +255,17 @@ def load_stage(
     run_ts: _dt.datetime,
     mark: _dt.datetime | DataFrame | None = None,
 ) -> DataFrame:
-    """One stage run: the rows of `source` newer than `mark`, prepared for loading."""
+    """One stage run: the rows of `source` newer than `mark`, prepared for loading.
+
+    A grouped stage takes the groups whose own load time is newer; they are
+    built from all of their rows.
+    """
+    if isinstance(mark, DataFrame) or mark is None:
+        mark = target_mark(mark)
     if not s.group_by:
-        if isinstance(mark, DataFrame) or mark is None:
-            mark = target_mark(mark)
         source = raw_delta_bound(source, mark, s)
     df = extract(source, s)
-    if not s.group_by:
+    if spec.LOAD_TS in df.columns:
         df = delta_since(df, mark)
     df = prepare(df, s)
     if s.business_key:

@@ -17,6 +17,7 @@ from strata import spec
 from strata.functions.times import interval_text
 from strata.operators import history as hist_ops
 from strata.operators import vault as vault_ops
+from strata.operators.sequence import latest_per_group
 from strata.plans import shop
 from strata.plans.shop import RUN_2, keyed, stored
 from strata.plans.vault import REQUEST_SAT_COLUMNS
@@ -92,9 +93,11 @@ def stream_request_vault(spark: SparkSession, base: str) -> DataFrame:
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         rows = keyed(batch, shop.WEB_REQUESTS)
-        stored_hub = hub.read_before(batch_id)
-        new = vault_ops.load_hub(rows, stored_hub, "hub_session", ["shop_code", "session_id"], RUN_2, backdate=False)
-        hub.write(stored(new.where(F.col(spec.ACTION) == spec.INSERT)), batch_id)
+        past = hub.read_before(batch_id)
+        # A late delivery writes a key again with its earlier time; the earliest row holds.
+        past = past if past is None else latest_per_group(past, ["hub_session"], [F.col(spec.LOAD_TS).asc()])
+        new = vault_ops.load_hub(rows, past, "hub_session", ["shop_code", "session_id"], RUN_2)
+        hub.write(stored(new.where(F.col(spec.ACTION) != spec.KEEP)), batch_id)
         sat.write(vault_ops.load_satellite(rows, sat.read_before(batch_id), "hub_request", payload), batch_id)
 
     _run_twice(delivery_stream(spark, base, "web_requests"), apply_batch, ws.path("_checkpoint"))

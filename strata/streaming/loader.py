@@ -40,8 +40,11 @@ class BatchTable:
     def _all(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self.root)
-        except AnalysisException:
-            return None
+        except AnalysisException as fault:
+            # Only a table that no batch has written yet counts as empty.
+            if fault.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
 
     def read_before(self, batch_id: int) -> DataFrame | None:
         """Rows written by batches before `batch_id` (None if there are none)."""
