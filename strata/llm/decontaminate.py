@@ -74,7 +74,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         .select("row_key", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
         .distinct()
     )
-    hits = ws.write(hits, "hits").join(items, "item_id")
+    # Stored with its items, so Spark knows the size and need not shuffle the texts to meet few hits.
+    hits = ws.write(hits.join(items, "item_id"), "hits")
     aligned = keyed.join(hits, "row_key").withColumn(
         "equal_words", longest_agreement(F.col("words"), F.col("item"), F.col("shift"))
     )
