@@ -33,7 +33,8 @@ TOXIC = 0.7
 #: Words are hashed into this many buckets.
 BUCKETS = 1 << 20
 #: Pseudo-counts of the prior, deviations that a weight must be from 0 to count, and the cost of a word.
-PRIOR, LEAST_DEVIATIONS, COST = 30_000.0, 3.3, 0.2
+#: Chosen for the least cross-entropy between the two folds that may be learned from, each judged by the other.
+PRIOR, LEAST_DEVIATIONS, COST = 30_000.0, 4.0, 0.1
 #: Evidence is held within this bound, so extreme texts do not bend the calibration.
 MOST_EVIDENCE = 8.0
 #: Bytes at the beginning of a word that are weighed besides the whole word.
