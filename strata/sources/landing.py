@@ -31,6 +31,7 @@ LANDING_SCHEMAS: dict[str, T.StructType] = {
         ("shop_code", _S), ("sid", _L), ("request_id", _L), ("times", _I), ("referrer", _S),
         ("url", _S), ("search_engine", _S), ("user_agent", _S), *_SYSTEM,
     ),
+    "request_arrivals": _schema(("stored_at", _TS), *_SYSTEM),
     "product_feed": _schema(
         ("shop_code", _S), ("sku", _S), ("product_name", _S), ("brand", _S), ("category_path", _S),
         ("price", _M2), ("currency", _S), ("is_listed", _B), ("is_full", _B), *_SYSTEM,
