@@ -23,9 +23,11 @@ from pyspark.sql import types as T
 from strata.llm.text import blocks, mix, span_hashes
 from strata.sources.workspace import Workspace
 
-#: Bytes of a string that counts as a repeat, and of the grams that anchor it.
+#: Bytes of a string that counts as a repeat, and of the grams that anchor it. Any length of gram gives
+#: the same result; short ones are shared by chance, which means more strings to compare, and long ones
+#: mean more stretches.
 LENGTH = 100
-GRAM = 20
+GRAM = 44
 
 _PLACE = (1 << 28) - 1
 _SPANS = "array<struct<start:int,size:int>>"
