@@ -15,8 +15,12 @@ from pyspark.sql import functions as F
 
 from strata.sources.workspace import Workspace
 
-#: Positions that a seed compares; those left out may differ.
-MASKS = ("110110111", "111010011")
+#: Positions that a seed compares, by the least number of words of an item; those left out may differ.
+#: Wherever the replaced words lie that `AGREEMENT` allows, one mask of the item's length misses them all.
+MASKS = {
+    1: ("1",), 2: ("11",), 3: ("111",), 4: ("1111",), 5: ("111", "1101"), 7: ("11011", "1111"),
+    10: ("111011", "1101011", "1110011"), 13: ("11101011", "110100111"),
+}
 #: Words of the stretch that must agree; shorter items must agree as a whole.
 STRETCH = 13
 #: Share of equal words in that stretch.
@@ -30,17 +34,18 @@ def passage_words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\s\p{Punct}]+"), "")
 
 
-def seeds(rows: DataFrame, words: str, keep: list[str]) -> DataFrame:
+def seeds(rows: DataFrame, words: str, keep: list[str], masks: dict[str, Column]) -> DataFrame:
     """Columns `keep`, `at` (index of a run's first word) and `seed` (its hash) for every word and mask.
 
-    Texts shorter than a mask have no seed under it.
+    Each mask comes with the condition for rows that it is laid on. Texts
+    shorter than a mask have no seed under it.
     """
-    used = sorted({i for mask in MASKS for i, on in enumerate(mask) if on == "1"})
+    used = sorted({i for mask in masks for i, on in enumerate(mask) if on == "1"})
     shifted = [F.slice(F.col(words), i + 1, F.size(words)).alias(f"w{i}") for i in used]
-    runs = rows.select(*keep, F.posexplode(F.arrays_zip(*shifted)).alias("at", "run"))
+    runs = rows.select("*", F.posexplode(F.arrays_zip(*shifted)).alias("at", "run"))
     hashes = [
-        F.when(F.col(f"run.w{len(mask) - 1}").isNotNull(), F.xxhash64(F.lit(n), *[F.col(f"run.w{i}") for i, on in enumerate(mask) if on == "1"]))
-        for n, mask in enumerate(MASKS)
+        F.when(wanted & F.col(f"run.w{len(mask) - 1}").isNotNull(), F.xxhash64(F.lit(mask), *[F.col(f"run.w{i}") for i, on in enumerate(mask) if on == "1"]))
+        for mask, wanted in masks.items()
     ]
     return runs.select(*keep, "at", F.explode(F.array(*hashes)).alias("seed")).where(F.col("seed").isNotNull())
 
@@ -59,28 +64,32 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Columns: `row_key` (hash of doc_id and text), `doc_id`, `item_id`,
     `item_words`, `start_word` (of the best alignment) and `equal_words` (in
     its best stretch). `docs` needs doc_id and text, `benchmark` item_id and text. Null and empty texts match
-    nothing; repeated rows give one result. Items shorter than the masks
-    (nine words) have no seeds and are not searched for.
+    nothing; repeated rows give one result. Documents are hashed only under the
+    masks that the lengths of the items call for.
     """
     ws = Workspace(docs.sparkSession, "decontaminate")
     items = benchmark.select("item_id", passage_words(F.col("text")).alias("item")).distinct()
-    known = ws.write(seeds(items, "item", ["item_id"]).withColumnRenamed("at", "item_at").distinct(), "seeds")
+    length = F.array_max(F.filter(F.lit(list(MASKS)), lambda n: n <= F.size("item")))
+    items = items.withColumn("length", length).where(F.col("length").isNotNull())
+    lengths = [r["length"] for r in items.select("length").distinct().collect()] or [STRETCH]  # one row for each entry of MASKS at most
+    masks = {mask: F.col("length").isin([n for n in lengths if mask in MASKS[n]]) for n in sorted(lengths) for mask in MASKS[n]}
+    known = ws.write(seeds(items, "item", ["item_id"], masks).withColumnRenamed("at", "item_at").distinct(), "seeds")
     if known.count() <= BROADCAST_SEEDS:
         known = F.broadcast(known)
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "doc_id", passage_words(F.col("text")).alias("words"))
     hits = (
-        seeds(keyed, "words", ["row_key"])
+        seeds(keyed, "words", ["row_key"], dict.fromkeys(masks, F.lit(True)))
         .join(known, "seed")
-        .select("row_key", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
-        .distinct()
+        .groupBy("row_key", "item_id")
+        .agg(F.collect_set(F.col("at") - F.col("item_at")).alias("shifts"))
     )
     # Stored with its items, so Spark knows the size and need not shuffle the texts to meet few hits.
     hits = ws.write(hits.join(items, "item_id"), "hits")
-    aligned = keyed.join(hits, "row_key").withColumn(
-        "equal_words", longest_agreement(F.col("words"), F.col("item"), F.col("shift"))
-    )
-    enough = F.col("equal_words") >= F.lit(AGREEMENT) * F.least(F.size("item"), F.lit(STRETCH))
-    best = F.max(F.struct("equal_words", (-F.col("shift")).alias("before"), F.size("item").alias("item_words"))).alias("best")
+    laid = F.transform("shifts", lambda shift: F.struct(
+        longest_agreement(F.col("words"), F.col("item"), shift).alias("equal_words"), (-shift).alias("before"), F.size("item").alias("item_words")))
+    aligned = keyed.join(hits, "row_key").withColumn("laid", F.array_max(laid))
+    enough = F.col("laid.equal_words") >= F.lit(AGREEMENT) * F.least(F.size("item"), F.lit(STRETCH))
+    best = F.max("laid").alias("best")
     return (
         aligned.where(enough)
         .groupBy("row_key", "doc_id", "item_id")

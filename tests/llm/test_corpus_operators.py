@@ -6,6 +6,8 @@ All texts, personal data and credentials here are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import itertools
+import math
 import random
 import re
 
@@ -126,6 +128,21 @@ def test_benchmark_passages_with_replaced_words_are_found(spark, docs, empty):
     assert decontaminate.benchmark_matches(empty, benchmark).count() == 0
 
 
+def test_benchmark_items_are_found_wherever_words_are_replaced(spark):
+    rng = random.Random(5)
+    rows, items = [], []
+    for n in range(1, 15):
+        item = [f"item{n}word{i}" for i in range(n)]
+        items.append((n, " ".join(item)))
+        allowed = min(n, 13) - math.ceil(0.8 * min(n, 13))
+        for gone in itertools.combinations(range(n), allowed):
+            changed = ["other" if i in gone else w for i, w in enumerate(item)]
+            rows.append((len(rows), " ".join(sentence(rng, 3) + changed + sentence(rng, 3)), n))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, item long")
+    found = decontaminate.benchmark_matches(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.start_word) for r in found) == [(i, n, 3) for i, _, n in rows]
+
+
 def test_language_network_learns_and_marks_texts_without_letters(spark, empty):
     rng = random.Random(2)
     words = {"en": "the and with thing other would".split(), "fr": "le les avec été où après".split()}
