@@ -3,8 +3,8 @@
 Three kinds need no proof: values assigned to a secret's name, cloud access
 identifiers and long hexadecimal keys. Other parts of a credential are weak on
 their own: account names, endpoints, long mixed tokens. They are linked by an
-interval join: a weak part is reported only if parts of another role lie within
-the same scope, a stretch of text around it.
+interval join: a weak part is reported only if a secret and the account or
+endpoint it may belong to lie within the same scope, a stretch of text around it.
 """
 
 from __future__ import annotations
@@ -48,7 +48,9 @@ def link_parts(rows: DataFrame) -> DataFrame:
 
     Both sides meet by row and stretch of `SCOPE` characters, a part also in
     the stretches beside its own, so a text full of parts joins only near ones.
-    A linked part must have a strong part or two other roles beside it.
+    A linked part must have a strong part or two other roles beside it, or make
+    a pair of a secret with an account or endpoint; a token inside an address or
+    a name is no pair with it.
     """
     roles = F.create_map(*[F.lit(x) for pair in ROLES.items() for x in pair])
     weak = rows.select("row_key", "base", F.explode("weak").alias("span")).where(
@@ -56,7 +58,7 @@ def link_parts(rows: DataFrame) -> DataFrame:
     )
     weak = weak.select("row_key", "span", F.floor(F.col("span.start") / SCOPE).alias("stretch")).distinct()
     parts = rows.select("row_key", F.explode(F.concat("base", "weak")).alias("part")).select(
-        "row_key", F.col("part.start").alias("start"), roles[F.col("part.kind")].alias("role"),
+        "row_key", F.col("part.start").alias("start"), F.col("part.end").alias("end"), roles[F.col("part.kind")].alias("role"),
         F.col("part.kind").isin("assign", "access", "hex").alias("strong"),
     ).distinct()
     near = parts.withColumn(
@@ -65,8 +67,10 @@ def link_parts(rows: DataFrame) -> DataFrame:
     linked = weak.join(near, ["row_key", "stretch"]).where(
         (F.abs(F.col("start") - F.col("span.start")) <= SCOPE) & (F.col("role") != roles[F.col("span.kind")])
     )
-    found = linked.groupBy("row_key", "span").agg(F.max("strong").alias("strong"), F.count_distinct("role").alias("roles"))
-    return found.where(F.col("strong") | (F.col("roles") > 1)).select("row_key", "span")
+    apart = (F.col("end") <= F.col("span.start")) | (F.col("start") >= F.col("span.end"))
+    pair = apart & ((F.col("role") == "secret") | (roles[F.col("span.kind")] == "secret"))
+    found = linked.groupBy("row_key", "span").agg(F.max(F.col("strong") | pair).alias("enough"), F.count_distinct("role").alias("roles"))
+    return found.where(F.col("enough") | (F.col("roles") > 1)).select("row_key", "span")
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:

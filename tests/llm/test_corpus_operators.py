@@ -208,6 +208,14 @@ def test_personal_data_and_secrets_equal_plain_patterns(spark):
     assert [s[0] for s in spans[5]] == ["account", "endpoint", "assign"] and spans[6] == []
 
 
+def test_a_secret_and_its_account_or_endpoint_are_enough(spark):
+    key = "Zq7" * 10  # made up, as are the names and addresses
+    texts = [f"user: bob {key}", f"https://host.example/a {key}", "user: bob https://host.example/a", f"https://host.example/{key}", key, f"user: bob {'x ' * 300}{key}"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    spans = {r.doc_id: [s.kind for s in r.spans] for r in secrets.find_secrets(table).collect()}
+    assert spans == {0: ["account", "key"], 1: ["endpoint", "key"], 2: [], 3: [], 4: [], 5: []}
+
+
 def test_prediction_does_not_depend_on_how_texts_are_batched():
     net = language.train(np.full((8, language.PIECE), 97, np.uint8), np.arange(8) % 2, ["a", "b"], epochs=1)
     column = pa.array(["abc " * 40, None, "", "xyz"])
