@@ -64,27 +64,28 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Columns: `row_key` (hash of doc_id and text), `doc_id`, `item_id`,
     `item_words`, `start_word` (of the best alignment) and `equal_words` (in
     its best stretch). `docs` needs doc_id and text, `benchmark` item_id and text. Null and empty texts match
-    nothing; repeated rows give one result. Documents are hashed only under the
-    masks that the lengths of the items call for.
+    nothing; repeated rows give one result. Each text without an item_id is an
+    item of its own. Documents are hashed only under the masks that the lengths
+    of the items call for.
     """
     ws = Workspace(docs.sparkSession, "decontaminate")
-    items = benchmark.select("item_id", passage_words(F.col("text")).alias("item")).distinct()
+    items = benchmark.select(F.xxhash64("item_id", "text").alias("item_key"), "item_id", passage_words(F.col("text")).alias("item")).distinct()
     length = F.array_max(F.filter(F.lit(list(MASKS)), lambda n: n <= F.size("item")))
     items = items.withColumn("length", length).where(F.col("length").isNotNull())
     lengths = [r["length"] for r in items.select("length").distinct().collect()] or [STRETCH]  # one row for each entry of MASKS at most
     masks = {mask: F.col("length").isin([n for n in lengths if mask in MASKS[n]]) for n in sorted(lengths) for mask in MASKS[n]}
-    known = ws.write(seeds(items, "item", ["item_id"], masks).withColumnRenamed("at", "item_at").distinct(), "seeds")
+    known = ws.write(seeds(items, "item", ["item_key"], masks).withColumnRenamed("at", "item_at").distinct(), "seeds")
     if known.count() <= BROADCAST_SEEDS:
         known = F.broadcast(known)
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "doc_id", passage_words(F.col("text")).alias("words"))
     hits = (
         seeds(keyed, "words", ["row_key"], dict.fromkeys(masks, F.lit(True)))
         .join(known, "seed")
-        .groupBy("row_key", "item_id")
+        .groupBy("row_key", "item_key")
         .agg(F.collect_set(F.col("at") - F.col("item_at")).alias("shifts"))
     )
     # Stored with its items, so Spark knows the size and need not shuffle the texts to meet few hits.
-    hits = ws.write(hits.join(items, "item_id"), "hits")
+    hits = ws.write(hits.join(items, "item_key"), "hits")
     laid = F.transform("shifts", lambda shift: F.struct(
         longest_agreement(F.col("words"), F.col("item"), shift).alias("equal_words"), (-shift).alias("before"), F.size("item").alias("item_words")))
     aligned = keyed.join(hits, "row_key").withColumn("laid", F.array_max(laid))
@@ -92,7 +93,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     best = F.max("laid").alias("best")
     return (
         aligned.where(enough)
-        .groupBy("row_key", "doc_id", "item_id")
+        .groupBy("row_key", "doc_id", "item_id", F.when(F.col("item_id").isNull(), F.col("item_key")))
         .agg(best)
         .select("row_key", "doc_id", "item_id", "best.item_words", (-F.col("best.before")).alias("start_word"), "best.equal_words")
     )

@@ -143,6 +143,15 @@ def test_benchmark_items_are_found_wherever_words_are_replaced(spark):
     assert sorted((r.doc_id, r.item_id, r.start_word) for r in found) == [(i, n, 3) for i, _, n in rows]
 
 
+def test_benchmark_items_without_an_id_are_found(spark):
+    rng = random.Random(6)
+    held = [" ".join(sentence(rng, 20)) for _ in range(2)]
+    docs = spark.createDataFrame([(1, held[0]), (2, " ".join(held)), (3, "other words")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(None, held[0]), (None, held[1])], "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in decontaminate.benchmark_matches(docs, benchmark).collect()) == [(1, None), (2, None), (2, None)]
+    assert [r.doc_id for r in decontaminate.without_benchmark(docs, benchmark).collect()] == [3]
+
+
 def test_language_network_learns_and_marks_texts_without_letters(spark, empty):
     rng = random.Random(2)
     words = {"en": "the and with thing other would".split(), "fr": "le les avec été où après".split()}
