@@ -217,6 +217,19 @@ def test_personal_data_and_secrets_equal_plain_patterns(spark):
     assert [s[0] for s in spans[5]] == ["account", "endpoint", "assign"] and spans[6] == []
 
 
+def test_personal_data_without_its_sign_is_learned_from_checked_spans(spark):
+    rng = random.Random(8)  # addresses and numbers are made up
+    name, number = lambda: "".join(rng.choices("abcdefgh", k=6)), lambda n: "".join(rng.choices("123456789", k=n))
+    phone = lambda: f"1 ({number(3)}) 555-{number(4)}"
+    texts = []
+    for _ in range(300):
+        texts += [f"write to {name()}@{name()}.org today", f"so +{phone()} it is", f"host 10.{number(2)}.1{number(1)}.{number(2)} is up", f"look at {name()}. Then go", f"part {number(20)} is out"]
+    hidden = ["write to someone [at] hosting [dot] org today", f"so {phone()} it is", "look [at] this. Then go", f"part {number(20)} is out"]
+    table = spark.createDataFrame(list(enumerate(hidden + texts)), "doc_id long, text string")
+    spans = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in personal_data.find_personal_data(table).collect()}
+    assert [spans[i] for i in range(4)] == [[("email", 9, 39)], [("phone", 3, 19)], [], []]
+
+
 def test_a_secret_and_its_account_or_endpoint_are_enough(spark):
     key = "Zq7" * 10  # made up, as are the names and addresses
     texts = [f"user: bob {key}", f"https://host.example/a {key}", "user: bob https://host.example/a", f"https://host.example/{key}", key, f"user: bob {'x ' * 300}{key}"]
