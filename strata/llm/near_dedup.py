@@ -220,8 +220,11 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     doc_id is no candidate for it, and is kept where all of a group are null.
     Null, empty and blank texts have no shingles and are linked with nothing,
     not even each other. `group_key` is equal within a component, null for
-    texts without words.
+    texts without words. `percent` must be 80 or more: the runs that bring
+    documents together are too long to find looser links.
     """
+    if percent < 80:
+        raise ValueError(f"percent must be 80 or more, not {percent}: looser links would be missed")
     ws = Workspace(docs.sparkSession, "near_dedup")
     key = F.xxhash64("doc_id", "text")
     texts = docs.select("doc_id", key.alias("row_key"), "text")

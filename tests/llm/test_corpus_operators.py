@@ -99,6 +99,11 @@ def test_near_duplicates_of_nothing(empty):
     assert near_dedup.without_near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_refuse_a_share_that_they_cannot_find(docs):
+    with pytest.raises(ValueError, match="80"):
+        near_dedup.near_duplicates(docs, percent=79)
+
+
 def test_repeats_go_to_the_byte(docs, empty, texts):
     seen, want = set(), {}
     for i, t in enumerate(texts):
