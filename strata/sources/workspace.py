@@ -33,6 +33,7 @@ class Workspace:
     def __init__(self, spark: SparkSession, job: str):
         self.spark = spark
         self.root = f"{work_root(spark)}/strata/{job}-{uuid.uuid4().hex[:12]}"
+        self._written: set[str] = set()
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -43,9 +44,23 @@ class Workspace:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(table))
+        self._written.add(table)
         return self.read(table)
 
+    def keep(self, df: DataFrame, table: str) -> DataFrame:
+        """Store the run's result and remove all other tables that this workspace has written.
+
+        Rows of the others must not be read any more, `df` itself excepted.
+        """
+        kept = self.write(df, table)
+        for name in self._written - {table}:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        self._written = {table}
+        return kept
+
     def append(self, df: DataFrame, table: str) -> DataFrame:
+        self._written.add(table)
         df.write.mode("append").parquet(self.path(table))
         return self.read(table)
 
