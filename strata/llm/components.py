@@ -44,6 +44,5 @@ def connected_components(links: DataFrame) -> DataFrame:
             break
         state, step = mark, step + 1
         now = ws.write(_hand_over(_hand_over(now, larger=True), larger=False), f"links_{step}")
-    return now.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
-        now.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
-    )
+    members = now.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    return ws.keep(members.union(now.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()), "components")

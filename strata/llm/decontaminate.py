@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.rows import split_by_keys
 from strata.sources.workspace import Workspace
 
 #: Positions that a seed compares, by the least number of words of an item; those left out may differ.
@@ -25,7 +26,7 @@ MASKS = {
 STRETCH = 13
 #: Share of equal words in that stretch.
 AGREEMENT = 0.8
-#: Seeds are broadcast up to this many rows (about 50 MB); above it they are shuffled.
+#: Seeds of the benchmark are broadcast up to this many rows (about 50 MB), counted first; above it they are shuffled.
 BROADCAST_SEEDS = 1_000_000
 
 
@@ -77,18 +78,18 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     known = ws.write(seeds(items, "item", ["item_key"], masks).withColumnRenamed("at", "item_at").distinct(), "seeds")
     if known.count() <= BROADCAST_SEEDS:
         known = F.broadcast(known)
-    keyed = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "doc_id", passage_words(F.col("text")).alias("words"))
+    keyed = lambda rows: rows.select(F.xxhash64("doc_id", "text").alias("row_key"), "doc_id", passage_words(F.col("text")).alias("words"))
     hits = (
-        seeds(keyed, "words", ["row_key"], dict.fromkeys(masks, F.lit(True)))
+        seeds(keyed(docs), "words", ["row_key"], dict.fromkeys(masks, F.lit(True)))
         .join(known, "seed")
         .groupBy("row_key", "item_key")
         .agg(F.collect_set(F.col("at") - F.col("item_at")).alias("shifts"))
     )
-    # Stored with its items, so Spark knows the size and need not shuffle the texts to meet few hits.
     hits = ws.write(hits.join(items, "item_key"), "hits")
+    hit_texts, _ = split_by_keys(docs.select("doc_id", "text"), F.xxhash64("doc_id", "text"), hits.select("row_key"))
     laid = F.transform("shifts", lambda shift: F.struct(
         longest_agreement(F.col("words"), F.col("item"), shift).alias("equal_words"), (-shift).alias("before"), F.size("item").alias("item_words")))
-    aligned = keyed.join(hits, "row_key").withColumn("laid", F.array_max(laid))
+    aligned = keyed(hit_texts).join(hits, "row_key").withColumn("laid", F.array_max(laid))
     enough = F.col("laid.equal_words") >= F.lit(AGREEMENT) * F.least(F.size("item"), F.lit(STRETCH))
     best = F.max("laid").alias("best")
     return (
@@ -101,9 +102,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark passage, unchanged."""
-    found = benchmark_matches(docs, benchmark).select(F.col("row_key").alias("_found")).distinct()
+    found = benchmark_matches(docs, benchmark).select("row_key").distinct()
     found = Workspace(docs.sparkSession, "decontaminate").write(found, "found")
-    return docs.join(found, F.xxhash64(docs["doc_id"], docs["text"]) == F.col("_found"), "left_anti")
+    return split_by_keys(docs, F.xxhash64(docs["doc_id"], docs["text"]), found)[1]
 
 
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -231,8 +231,11 @@ def identify_languages(docs: DataFrame, net: Network | None) -> DataFrame:
 
 def in_known_language(docs: DataFrame) -> DataFrame:
     """The documents whose language is recognised with a mean probability of `LEAST_SCORE`, unchanged."""
-    found = identify_languages(docs, fit_languages(docs))
-    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_SCORE)).select(*docs.columns)
+    # Under names of their own, so that no column of the documents gives way.
+    own = docs.select("text", F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("_rest"))
+    found = identify_languages(own, fit_languages(docs))
+    found = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_SCORE))
+    return found.select(*[F.col("text") if c == "text" else F.col(f"_rest.`{c}`") for c in docs.columns])
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:

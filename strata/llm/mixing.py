@@ -103,29 +103,51 @@ def leading_digits(value: Column, digits: int) -> Column:
     return F.shiftrightunsigned(value, 64 - DIGIT_BITS * digits)
 
 
-def mix_sources(
+def source_shares(
     docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, most: int = MOST_COPIES
 ) -> DataFrame:
-    """Add `size`, `source_size`, `target` and `copies` (0 to `most`) to documents.
+    """For each source: `source_size`, `target`, and which of its documents the mix takes (`copies`, `threshold`).
 
-    A document's size is its words; null and blank texts have none and are
-    taken as often as their hash says, which adds no words. Null is a source.
-    Rows equal in doc_id and text are taken alike. Sizes, sums and thresholds
-    are found on narrow stored rows; texts are not shuffled.
+    Sizes, sums and thresholds are found on narrow stored rows; texts are not shuffled.
     """
     ws = Workspace(docs.sparkSession, "mix")
     key = F.xxhash64("doc_id", "text")
     sized = ws.write(docs.select("source", word_count(F.col("text")).alias("size"), key.alias("hash")), "sizes")
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
-    found = mix_thresholds(sized, targets, ws).withColumnRenamed("source", "_of")
-    names = [c for c in docs.columns if c not in ("size", "source_size", "target", "copies")]
-    more = (leading_digits(key, DIGITS) < F.col("threshold")).cast("int")
-    return docs.join(found, F.col("source").eqNullSafe(F.col("_of"))).select(
-        *[docs[f"`{c}`"] for c in names], word_count(docs["text"]).alias("size"), "source_size", "target",
-        (F.col("copies") + more).alias("copies"),
+    return ws.keep(mix_thresholds(sized, targets, ws), "shares")
+
+
+def _with_shares(docs: DataFrame, shares: DataFrame) -> tuple[DataFrame, Column]:
+    """The documents beside their source's shares (all named with a leading `_share_`), and the copies taken of each."""
+    found = shares.select([F.col(c).alias(f"_share_{c}") for c in shares.columns])
+    more = leading_digits(F.xxhash64(docs["doc_id"], docs["text"]), DIGITS) < F.col("_share_threshold")
+    return docs.join(found, docs["source"].eqNullSafe(F.col("_share_source"))), F.col("_share_copies") + more.cast("int")
+
+
+def mix_sources(
+    docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, most: int = MOST_COPIES
+) -> DataFrame:
+    """Add `size`, `source_size`, `target` and `copies` (0 to `most`) to documents; columns of these names give way.
+
+    A document's size is its words; null and blank texts have none and are
+    taken as often as their hash says, which adds no words. Null is a source.
+    Rows equal in doc_id and text are taken alike.
+    """
+    joined, copies = _with_shares(docs, source_shares(docs, weights, share, most))
+    return joined.select(
+        *[docs[f"`{c}`"] for c in docs.columns if c not in ("size", "source_size", "target", "copies")],
+        word_count(docs["text"]).alias("size"), F.col("_share_source_size").alias("source_size"),
+        F.col("_share_target").alias("target"), copies.alias("copies"),
     )
 
 
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """The documents, unchanged, as often as the mix takes them: one taken twice has two rows."""
+    joined, copies = _with_shares(docs, source_shares(docs))
+    often = joined.where(copies > 0).withColumn("_share_copy", F.explode(F.sequence(F.lit(1), copies)))
+    return often.select(*[docs[f"`{c}`"] for c in docs.columns])
+
+
 def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words that the weighted mix takes of every document, with its source's size and target."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "source", "text")

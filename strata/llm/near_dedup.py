@@ -10,8 +10,10 @@ the list, on the full sets. Members like the centre are linked through it. For
 the others the exact difference to the centre tells which members could still
 be alike: if `y` is not like the centre but like `x`, then `y` shares more than
 half of what `x` differs by. Lists keyed by the rarest of those differences take
-the place of the list, and only their members are compared in pairs. So no link
-between different classes is lost, and a large group of copies costs about two
+the place of the list. Of their members, only those are paired that no links
+have brought together yet. The sketch of such a pair's union estimates what the
+sets share, and pairs that are clearly apart go before the full sets are read.
+So all groups are found whole, and a large group of copies costs about two
 comparisons per member.
 """
 
@@ -21,11 +23,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.llm.components import connected_components
+from strata.llm.rows import split_by_keys
 from strata.llm.text import blocks, mix, windows, words
 from strata.sources.workspace import Workspace
 
@@ -37,20 +40,33 @@ PERCENT = 80
 #: Hashes that a sketch keeps. Two sets at the threshold have no equal run of four among them
 #: in fewer than one of a million cases; sets of up to this size are compared without any miss.
 KEPT = 64
+#: By how many percentage points an estimate from sketches may fall short: six standard deviations at the threshold.
+MARGIN = 30
+#: Lengths of the runs that key a set, with the least and most shingles of such sets. Few shingles with few
+#: differences still leave runs of the shorter lengths; sets of similar size have a length in common.
+RUNS = ((1, 1, 3), (2, 3, 9), (3, 6, 22), (4, 16, 1 << 62))
 
 _SKETCH = [
     T.StructField("row_key", T.LongType()), T.StructField("n_shingles", T.LongType()), T.StructField("class_a", T.LongType()),
-    T.StructField("class_b", T.LongType()), T.StructField("runs", T.ArrayType(T.LongType())),
+    T.StructField("class_b", T.LongType()), T.StructField("sketch", T.ArrayType(T.LongType())),
 ]
 
 
-def run_lengths(n: int) -> list[int]:
-    """Lengths of the runs that key a set of `n` shingles.
+def run_keys(sketch: Column, n: Column) -> Column:
+    """Keys of the runs of neighbouring values in the sketch of a set of `n` shingles."""
+    def keys(length: int) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(sketch) - length, F.lit(0)))
+        return F.transform(starts, lambda i: F.xxhash64(F.lit(length), *[F.get(sketch, i + k) for k in range(length)]))
 
-    Few shingles with few differences still leave runs of the shorter lengths;
-    the ranges overlap, so sets of similar size have a length in common.
-    """
-    return [r for r, low, high in ((1, 1, 3), (2, 3, 9), (3, 6, 22), (4, 16, 1 << 62)) if low <= n <= high]
+    none = F.array().cast("array<long>")
+    return F.array_distinct(F.concat(*[F.when(n.between(low, high), keys(length)).otherwise(none) for length, low, high in RUNS]))
+
+
+def may_be_alike(a: Column, b: Column, percent: int) -> Column:
+    """Whether two sketches leave it open that their sets share `percent` of their union."""
+    union = F.slice(F.array_sort(F.array_union(a, b)), 1, KEPT)
+    common = F.size(F.array_intersect(union, F.array_intersect(a, b)))
+    return common * 100 >= F.size(union) * (percent - MARGIN)
 
 
 def _shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -76,25 +92,19 @@ def _lists(parts: list[np.ndarray], kind: pa.DataType) -> pa.Array:
 def _sketches(width: int):
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            size, a, b, runs = [], [], [], []
+            size, a, b, kept = [], [], [], []
             for values in _shingle_sets(batch["text"], width):
                 size.append(len(values))
                 a.append(mix(values + np.uint64(1)).sum(dtype=np.uint64))
                 b.append(mix(values ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64))
-                kept, keys = values[:KEPT], []
-                for r in run_lengths(len(values)):
-                    key = np.full(len(kept) - r + 1, r, np.uint64)
-                    for k in range(r):
-                        key = mix(key * np.uint64(31) + kept[k : len(kept) - r + 1 + k])
-                    keys.append(key)
-                runs.append(np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64))
+                kept.append(values[:KEPT] >> np.uint64(1))  # signed numbers in the same order
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc_id"], batch["row_key"], pa.array(size, pa.int64()),
                     pa.array(np.array(a, np.uint64).view(np.int64)), pa.array(np.array(b, np.uint64).view(np.int64)),
-                    _lists(runs, pa.int64()),
+                    _lists(kept, pa.int64()),
                 ],
-                ["doc_id", "row_key", "n_shingles", "class_a", "class_b", "runs"],
+                ["doc_id", "row_key", "n_shingles", "class_a", "class_b", "sketch"],
             )
 
     return task
@@ -231,18 +241,19 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     schema = T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType), *_SKETCH])
     sketches = texts.mapInArrow(_sketches(width), schema)
     sketches = sketches.withColumn("node", F.when(F.col("n_shingles") > 0, F.xxhash64("class_a", "class_b", "n_shingles")))
-    sketches = ws.write(sketches.select("doc_id", "row_key", "n_shingles", "node", "runs"), "sketches")
+    sketches = ws.write(sketches.select("doc_id", "row_key", "n_shingles", "node", "sketch"), "sketches")
     classes = ws.write(
-        sketches.where(F.col("node").isNotNull()).groupBy("node").agg(F.min(F.struct("row_key", "runs")).alias("one"))
-        .select("node", "one.row_key", "one.runs"),
+        sketches.where(F.col("node").isNotNull()).groupBy("node").agg(F.min(F.struct("row_key", "n_shingles", "sketch")).alias("one"))
+        .select("node", "one.*"),
         "classes",
     )
 
-    lists = classes.select(F.explode(F.array_distinct("runs")).alias("key"), "node")
+    lists = classes.select(F.explode(run_keys(F.col("sketch"), F.col("n_shingles"))).alias("key"), "node")
     stars = _stars(lists, ws)
     members = stars.select(F.col("centre").alias("node")).union(stars.select(F.col("member"))).distinct()
     chosen = ws.write(members.join(classes, "node").select("node", F.col("row_key").alias("_row")), "chosen")
-    wanted = texts.join(chosen, F.col("row_key") == F.col("_row")).select("node", "text")
+    wanted, _ = split_by_keys(texts, F.col("row_key"), chosen.select("_row"))
+    wanted = wanted.join(chosen, F.col("row_key") == F.col("_row")).select("node", "text")
     sets = ws.write(wanted.mapInArrow(_full_sets(width), "node long, shingles array<long>").dropDuplicates(["node"]), "sets")
 
     def compare(pairs: DataFrame, name: str) -> DataFrame:
@@ -260,39 +271,50 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     second = compare(moved.select("centre", "member").distinct(), "compared_with_better_centres")
     stayed = wide.join(moved.select(F.col("_old").alias("centre")).distinct(), "centre", "left_anti")
     lists = ws.write(_difference_lists(stayed.union(still_open(second))), "difference_lists")
-    asking = lists.where("asks").select("key", F.col("node").alias("asking"))
-    pairs = lists.join(asking, "key").where(F.col("node") != F.col("asking"))
+    found = [x.where("linked").select(F.col("centre").alias("a"), F.col("member").alias("b")) for x in (first, second)]
+    together = connected_components(found[0].union(found[1])).select(F.col("node").alias("_node"), "root")
+    lists = lists.join(together, F.col("node") == F.col("_node"), "left").select("key", "node", "asks", F.coalesce("root", "node").alias("root"))
+    lists = ws.write(lists, "lists_between_groups")
+    asking = lists.where("asks").select("key", F.col("node").alias("asking"), F.col("root").alias("_asking_root"))
+    pairs = lists.join(asking, "key").where(F.col("root") != F.col("_asking_root"))
     pairs = pairs.select(F.least("node", "asking").alias("centre"), F.greatest("node", "asking").alias("member")).distinct()
-    third = compare(pairs, "compared_by_differences")
-    links = first.select("centre", "member", "linked").union(second.select("centre", "member", "linked"))
-    links = links.union(third.select("centre", "member", "linked")).where("linked")
-    roots = ws.write(connected_components(links.select(F.col("centre").alias("a"), F.col("member").alias("b"))), "roots")
+    sketch = lambda role: classes.select(F.col("node").alias(role), F.col("sketch").alias(f"{role}_sketch"))
+    pairs = pairs.join(sketch("centre"), "centre").join(sketch("member"), "member")
+    pairs = ws.write(pairs.where(may_be_alike(F.col("centre_sketch"), F.col("member_sketch"), percent)).select("centre", "member"), "pairs")
+    third = compare(pairs, "compared_by_differences").where("linked").select(F.col("centre").alias("a"), F.col("member").alias("b"))
+    roots = connected_components(found[0].union(found[1]).union(third))
 
-    rows = sketches.drop("runs")
+    rows = sketches.drop("sketch")
     least = rows.where(F.col("node").isNotNull()).groupBy("node").agg(F.min("doc_id").alias("least"))
     least = least.join(roots, "node", "left").withColumn("group_key", F.coalesce("root", "node"))
     groups = least.groupBy("group_key").agg(F.min("least").alias("component_id"))
-    least = least.select("node", "group_key").join(groups, "group_key")
-    least = ws.write(least.select(F.col("node").alias("_node"), "group_key", "component_id"), "groups")
+    least = least.select("node", "group_key").join(groups, "group_key").select(F.col("node").alias("_node"), "group_key", "component_id")
     component = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return rows.join(least, F.col("node") == F.col("_node"), "left").select(
+    return ws.keep(rows.join(least, F.col("node") == F.col("_node"), "left").select(
         "row_key", "doc_id", "n_shingles", component.alias("component_id"),
         F.col("doc_id").eqNullSafe(component).alias("kept"), "group_key",
-    )
+    ), "groups")
 
 
 def without_near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """The documents without all but one of each group of near duplicates, unchanged."""
     ws = Workspace(docs.sparkSession, "near_dedup")
-    found = near_duplicates(docs, width, percent).where("kept").select("row_key", "group_key")
-    rows = found.groupBy("row_key", "group_key").agg(F.count(F.lit(1)).alias("times"))
-    one = F.min(F.struct("row_key", "times")).alias("one")
-    kept = rows.where(F.col("group_key").isNotNull()).groupBy("group_key").agg(one).select("one.*")
-    kept = ws.write(kept.union(rows.where(F.col("group_key").isNull()).select("row_key", "times")), "kept")
-    kept = kept.select(F.col("row_key").alias("_kept"), (F.col("times") > 1).alias("_again"))
-    joined = docs.join(kept, F.xxhash64(docs["doc_id"], docs["text"]) == F.col("_kept"))
-    again = joined.where("_again").dropDuplicates(["_kept"])
-    return joined.where(~F.col("_again")).union(again).drop("_kept", "_again")
+    rows = near_duplicates(docs, width, percent).groupBy("row_key", "group_key").agg(
+        F.count(F.lit(1)).alias("times"), F.max("kept").alias("kept")
+    )
+    # Of equal keepers, the one of the smallest key stays; texts without words are no group.
+    keeper = F.min(F.when(F.col("kept"), F.col("row_key"))).alias("keeper")
+    keeper = rows.where(F.col("group_key").isNotNull()).groupBy(F.col("group_key").alias("_group")).agg(keeper)
+    rows = rows.join(keeper, F.col("group_key") == F.col("_group"), "left")
+    gone = F.coalesce(F.col("row_key") != F.col("keeper"), F.lit(False))
+    listed = ws.write(rows.where(gone | (F.col("times") > 1)).select("row_key", gone.alias("gone")), "not_as_they_are")
+    key = F.xxhash64(docs["doc_id"], docs["text"])
+    _, left = split_by_keys(docs, key, listed.select("row_key"))
+    again = listed.where(~F.col("gone")).select("row_key")
+    if again.isEmpty():
+        return left
+    repeated, _ = split_by_keys(docs, key, again)
+    return left.union(repeated.withColumn("_again", F.xxhash64("doc_id", "text")).dropDuplicates(["_again"]).drop("_again"))
 
 
 def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -59,17 +59,19 @@ def row_facts(text: Column) -> tuple[Column, Column]:
 
 
 def shard_documents(docs: DataFrame, shards: int = SHARDS, seed: int = SEED) -> DataFrame:
-    """The documents, whole, with `shard` and `slot`.
+    """The documents, whole, with `shard` and `slot`; columns of these names give way.
 
-    Places are found on narrow rows; texts move once, to meet them. Repeated
-    rows are numbered on both sides, so each gets a place of its own.
+    Places are found on narrow rows; texts move once, to meet them. Rows equal
+    in all columns are interchangeable: one of them meets all their places.
     """
-    key = F.xxhash64("doc_id", "source", "text")
-    again = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
-    places = interleave(docs.select("source", key.alias("row_key")), shards, seed)
-    places = places.select(F.col("row_key"), again.alias("row_no"), "shard", "slot")
-    texts = docs.drop("shard", "slot", "row_key", "row_no").withColumn("row_key", key).withColumn("row_no", again)
-    return texts.join(places, ["row_key", "row_no"]).drop("row_key", "row_no")
+    names = [c for c in docs.columns if c not in ("shard", "slot")]
+    row_key = F.xxhash64(*[F.col(f"`{c}`") for c in names])
+    places = interleave(docs.select("source", row_key.alias("_row_key")), shards, seed).drop("source")
+    places = places.select(F.col("_row_key").alias("_placed"), F.col("shard").alias("_shard"), F.col("slot").alias("_slot"))
+    again = F.row_number().over(Window.partitionBy("_row_key").orderBy("_row_key"))
+    texts = docs.select(*names, row_key.alias("_row_key")).withColumn("_again", again).where(F.col("_again") == 1)
+    placed = texts.join(places, F.col("_row_key") == F.col("_placed"))
+    return placed.select(*[F.col(f"`{c}`") for c in names], F.col("_shard").alias("shard"), F.col("_slot").alias("slot"))
 
 
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
