@@ -9,11 +9,10 @@ same mixture. Each stage works on all that the one before it kept.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from strata.llm.decontaminate import without_benchmark
 from strata.llm.language import in_known_language
-from strata.llm.mixing import mix_sources
+from strata.llm.mixing import mixed_documents
 from strata.llm.near_dedup import without_near_duplicates
 from strata.llm.sharding import shard_documents
 from strata.sources.workspace import Workspace
@@ -36,8 +35,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mixture of sources takes them: a document taken twice has two rows."""
-    mixed = mix_sources(docs).where(F.col("copies") > 0)
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    return mixed_documents(docs)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
