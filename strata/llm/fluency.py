@@ -9,7 +9,7 @@ a part that needs counts of `v w` and `w` only, and one that needs `c(v)` only.
 So everything about a word is known where its own occurrences meet: they are
 sent there once, by a hash of the word, packed as arrays. Each such shard
 builds its part of the model as a compact trie and sums up what its words add
-to each document. Words and pairs too frequent for one shard are counted
+to each document; sums of neighbouring documents travel back together. Words and pairs too frequent for one shard are counted
 first; there is a bounded number of them, so every task knows them, and their
 occurrences can be scored anywhere.
 """
@@ -32,14 +32,15 @@ from strata.sources.workspace import Workspace
 PRIOR = 1000.0
 #: Occurrences that a shard is made for, and those from which a word or pair is known to all tasks;
 #: with more than this many entries a million times the count is needed, so there are a million at most.
-SHARD = 4_000_000
+SHARD = 6_000_000
 FREQUENT = 20_000
 MOST_FREQUENT = 1_000_000
 
 #: The end of a text is a token, and stands before its first word as well.
 _END = np.uint64(0x9E3779B97F4A7C15)
 _PAIR = np.uint64(0xD6E8FEB86659FD93)
-_PARTS = "shard int, words binary, times binary, before binary, doc binary, keys binary, learned binary"
+_PARTS = "shard int, block long, words binary, times binary, before binary, doc binary, keys binary, learned binary"
+_SUMS = "block long, keys binary, ends binary, tokens binary, known binary, base binary, model binary"
 _SCORES = "row_key long, ends long, tokens long, known long, base double, model double"
 
 
@@ -114,7 +115,7 @@ def _deal(shards: int, words_known: Counts, pairs_known: Counts):
                 shard = (mix(place) % np.uint64(shards)).astype(np.int32)
                 order = np.lexsort((tokens, shard))
                 shard, tokens, before, doc = shard[order], tokens[order], before[order], doc[order]
-                parts: list[list] = [[] for _ in range(7)]
+                parts: list[list] = [[] for _ in range(8)]
                 for part in np.split(np.arange(len(shard)), np.flatnonzero(np.diff(shard)) + 1):
                     own = tokens[part]
                     first = np.flatnonzero(np.r_[True, own[1:] != own[:-1]])
@@ -122,12 +123,13 @@ def _deal(shards: int, words_known: Counts, pairs_known: Counts):
                     at = at.astype(np.uint16 if len(docs) < 1 << 16 else np.uint32)
                     arrays = (own[first], np.diff(np.r_[first, len(own)]).astype(np.uint32), before[part], at, keys[rows][docs], learned[rows][docs])
                     parts[0].append(shard[part[0]])
-                    for column, array in zip(parts[1:], arrays, strict=True):
+                    parts[1].append(keys[rows][0])
+                    for column, array in zip(parts[2:], arrays, strict=True):
                         column.append(array.tobytes())
-                kinds = [pa.int32()] + [pa.binary()] * 6
+                kinds = [pa.int32(), pa.int64()] + [pa.binary()] * 6
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x, kind) for x, kind in zip(parts, kinds, strict=True)],
-                    ["shard", "words", "times", "before", "doc", "keys", "learned"],
+                    ["shard", "block", "words", "times", "before", "doc", "keys", "learned"],
                 )
 
     return task
@@ -193,11 +195,35 @@ def _score(words_known: Counts, pairs_known: Counts, prior: float, size: float):
             value[at] = np.log10(pair + prior * (words_known.of(token) + 1) / size)
 
             sums = lambda each, doc=doc, n=len(keys), times=times: np.bincount(doc, np.repeat(each, times), n)
+            tokens = np.bincount(doc, minlength=len(keys))
+            small = np.uint16 if tokens.max(initial=0) < 1 << 16 else np.uint32
             columns = [
-                keys, sums(own == _END).astype(np.int64), np.bincount(doc, minlength=len(keys)), sums(count > 0).astype(np.int64),
-                sums(np.log10((count + 1) / size)), np.bincount(doc, value, len(keys)) - sums(np.log10(count + prior)),
+                keys, sums(own == _END).astype(small), tokens.astype(small), sums(count > 0).astype(small),
+                sums(np.log10(count + 1)), (np.bincount(doc, value, len(keys)) - sums(np.log10(count + prior))).astype(np.float32),
             ]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["row_key", "ends", "tokens", "known", "base", "model"])
+            yield pa.RecordBatch.from_arrays([pa.array([part["block"]]), *[pa.array([c.tobytes()]) for c in columns]], _names(_SUMS))
+
+    return task
+
+
+def _names(schema: str) -> list[str]:
+    return [field.split()[0] for field in schema.split(", ")]
+
+
+def _gather(size: float):
+    """Add up what all shards say about the documents of a block."""
+
+    def task(table: pa.Table) -> pa.Table:
+        parts = []
+        for row in table.to_pylist():
+            keys = np.frombuffer(row["keys"], np.int64)
+            small = np.uint16 if len(row["tokens"]) == 2 * len(keys) else np.uint32
+            parts.append([keys, *[np.frombuffer(row[c], small) for c in ("ends", "tokens", "known")], np.frombuffer(row["base"]), np.frombuffer(row["model"], np.float32)])
+        all_keys, *columns = (np.concatenate(c) for c in zip(*parts, strict=True))
+        keys, at = np.unique(all_keys, return_inverse=True)
+        ends, tokens, known, base, model = (np.bincount(at, c, len(keys)) for c in columns)
+        counts = [c.astype(np.int64) for c in (ends, tokens, known)]
+        return pa.table([pa.array(c) for c in (keys, *counts, base - tokens * np.log10(size), model)], _names(_SCORES))
 
     return task
 
@@ -229,7 +255,8 @@ def text_scores(docs: DataFrame, learn: Column, prior: float = PRIOR, shard: int
         pairs_known = known(pairs)
     shards, size = (every or 0) // shard + 1, float(learned + distinct + 1)
     parts = keyed.select("row_key", "text", "learned").mapInArrow(_deal(shards, words_known, pairs_known), _PARTS)
-    scored = parts.repartitionById(shards, F.col("shard")).drop("shard").mapInArrow(_score(words_known, pairs_known, prior, size), _SCORES)
+    scored = parts.repartitionById(shards, F.col("shard")).drop("shard").mapInArrow(_score(words_known, pairs_known, prior, size), _SUMS)
+    scored = scored.groupBy("block").applyInArrow(_gather(size), _SCORES)
     # Each text has one end, so rows that are repeated share their sums evenly.
     ends = F.sum("ends")
     scores = scored.groupBy(F.col("row_key").alias("_key")).agg(
