@@ -78,6 +78,35 @@ def effectivity_timeline(sat: DataFrame, driving_key: str, first_from: _dt.datet
     ).drop("_n", f"_next_{spec.EVENT_TS}")
 
 
+def combine_timelines(timelines: Sequence[tuple[DataFrame, Sequence[str]]], key: str) -> DataFrame:
+    """One timeline per key with the values of several, split only where one of these values changes.
+
+    Each timeline gives rows (`key`, ``valid_from``, values) that hold until
+    the key's next row; starts differ within a key. The result has the longest
+    intervals over which all values stay the same (null is a value like any
+    other), from the time on that every timeline covers; keys that one of them
+    lacks are left out. Starts are merged into one series per key and values
+    carried forward, so no interval is paired with another.
+    """
+    sides = [f"_side_{i}" for i in range(len(timelines))]
+    starts = None
+    for side, (rows, values) in zip(sides, timelines, strict=True):
+        own = rows.select(key, spec.VALID_FROM, F.struct(*values).alias(side))
+        starts = own if starts is None else starts.unionByName(own, allowMissingColumns=True)
+    starts = starts.groupBy(key, spec.VALID_FROM).agg(*[F.first(s, ignorenulls=True).alias(s) for s in sides])
+    held = carry_forward(starts, [key], [spec.VALID_FROM], sides)
+    for side in sides:
+        held = held.where(F.col(side).isNotNull())
+    held = held.select(key, spec.VALID_FROM, F.struct(*sides).alias("_state"))
+    changed = neighbors(held, [key], [spec.VALID_FROM], prev=["_state"], prev_prefix="_before")
+    changed = changed.where(~F.col("_state").eqNullSafe(F.col("_before_state"))).drop("_before_state")
+    ended = neighbors(changed, [key], [spec.VALID_FROM], next=[spec.VALID_FROM], next_prefix="_next_")
+    return ended.select(
+        key, spec.VALID_FROM, F.coalesce(minus_tick(F.col(f"_next_{spec.VALID_FROM}")), ts_lit(spec.MAX_TS)).alias(spec.VALID_TO),
+        *[F.col(f"_state.{side}.{v}").alias(v) for side, (_, values) in zip(sides, timelines, strict=True) for v in values],
+    )
+
+
 def as_of(left: DataFrame, right: DataFrame, by: Sequence[str], left_time: str, right_time: str,
           values: dict[str, str], right_order: Sequence[str] = ()) -> DataFrame:
     """As-of join: each left row gets `values` of the latest right row of the same

@@ -72,13 +72,6 @@ class StageSpec:
 # --- extraction --------------------------------------------------------------------
 
 
-def join_sources(base: DataFrame, joins: Sequence[tuple[DataFrame, Column | str | list[str], str]]) -> DataFrame:
-    """The FROM and JOIN clause of an extract: any join type, in order."""
-    for other, on, how in joins:
-        base = base.join(other, on, how)
-    return base
-
-
 def filter_source(df: DataFrame, predicate: Column | str | None) -> DataFrame:
     """The user's WHERE clause, applied during extraction."""
     return df if predicate is None else df.where(predicate)
@@ -231,7 +224,11 @@ def extract(source: DataFrame, s: StageSpec) -> DataFrame:
     """Filter, group and map one source, adding the system columns."""
     df = filter_source(source, s.where)
     if s.group_by:
-        return aggregate_stage(df, s.group_by, s.aggregations or {})
+        aggregations = dict(s.aggregations or {})
+        if s.load_col in df.columns:  # a group is as new as its newest row
+            df = with_system_columns(df, s)
+            aggregations.setdefault(spec.LOAD_TS, F.max(spec.LOAD_TS))
+        return aggregate_stage(df, s.group_by, aggregations)
     df = with_system_columns(df, s)
     if s.mapping is not None:
         system = [spec.LOAD_TS, spec.RECORD_SOURCE] + [c for c in (spec.SEQ_NO, spec.EVENT_TS) if c in df.columns]
@@ -276,6 +273,58 @@ def load_stage(
     return distinct_rows(df) if s.distinct else df
 
 
+@dataclass(frozen=True)
+class StageSource:
+    """One source of a joined stage.
+
+    rows: keyed rows with a load time and the columns that the stage groups by.
+    latest: columns of which the newest row counts; empty keeps every row.
+    how: how the source is joined to those before it (not used by the first).
+    """
+
+    rows: DataFrame
+    latest: tuple[str, ...] = ()
+    how: str = "left"
+
+
+def touched_groups(sources: Sequence[StageSource], by: Sequence[str], mark: _dt.datetime) -> DataFrame:
+    """The groups of which any source has a row loaded after the mark."""
+    new = [delta_since(s.rows, mark).select(*by) for s in sources]
+    return union_sources(new).distinct()
+
+
+def load_joined_stage(
+    sources: Sequence[StageSource],
+    by: Sequence[str],
+    aggregations: dict[str, Column],
+    mark: _dt.datetime | DataFrame | None = None,
+) -> DataFrame:
+    """Join sources and group them, for the groups that changed since the mark.
+
+    A change in any source touches its group, which is then built anew from
+    all of its rows, old ones included; groups without a change are left out
+    before anything is joined. Sources are joined on the columns `by`. Where
+    names clash, aggregations find a later source's columns by its position,
+    as in `load_ts_1`. `load_ts` is the newest of all joined rows.
+    """
+    by = list(by)
+    if isinstance(mark, DataFrame) or mark is None:
+        mark = target_mark(mark)
+    touched = touched_groups(sources, by, mark) if mark > spec.MIN_TS else None
+    joined, times = None, []
+    for i, s in enumerate(sources):
+        rows = s.rows if touched is None else s.rows.join(touched, by, "left_semi")
+        rows = keep_latest(rows, s.latest)
+        if joined is None:
+            joined, times = rows, [spec.LOAD_TS]
+            continue
+        clashing = {c: f"{c}_{i}" for c in rows.columns if c in joined.columns and c not in by}
+        joined = joined.join(rows.withColumnsRenamed(clashing), by, s.how)
+        times.append(clashing.get(spec.LOAD_TS, spec.LOAD_TS))
+    newest = {spec.LOAD_TS: F.max(latest_load_time(times))}
+    return aggregate_stage(joined, by, {**newest, **aggregations})
+
+
 def union_sources(dfs: Sequence[DataFrame]) -> DataFrame:
     """UNION ALL of sources that share column names."""
     out = dfs[0]

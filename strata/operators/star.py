@@ -38,9 +38,20 @@ def keep_source_surrogates(new: DataFrame, source_col: str, key_col: str) -> Dat
     return new.withColumn(key_col, F.col(source_col))
 
 
+def declare(df: DataFrame, zero_values: dict[str, object]) -> DataFrame:
+    """Declare attributes NOT NULL by giving the value that members without them hold.
+
+    The value stays with the column, also in a stored table, and the unknown
+    member and placeholders take it.
+    """
+    for name, value in zero_values.items():
+        df = df.withMetadata(name, {**df.schema[name].metadata, spec.ZERO_VALUE: value})
+    return df
+
+
 def unknown_member(spark, schema, key_col: str, keys: Sequence[str], run_ts: _dt.datetime,
                    zero_key: int = spec.ZERO_KEY, hash_col: str | None = spec.CHANGE_HASH) -> DataFrame:
-    """The zero-key row: business keys '-1', hash zeros, attributes null."""
+    """The zero-key row: business keys '-1', hash zeros, attributes null or their declared value (see `declare`)."""
     values = {}
     for f in schema.fields:
         if f.name == key_col:
@@ -54,7 +65,7 @@ def unknown_member(spark, schema, key_col: str, keys: Sequence[str], run_ts: _dt
         elif f.name in (spec.CREATED_AT, spec.UPDATED_AT):
             values[f.name] = ts_lit(run_ts)
         else:
-            values[f.name] = F.lit(None).cast(f.dataType)
+            values[f.name] = F.lit(f.metadata.get(spec.ZERO_VALUE)).cast(f.dataType)
     return spark.range(1).select(*[c.alias(n) for n, c in values.items()])
 
 
@@ -118,6 +129,7 @@ def load_dimension(
     """
     keys = list(keys)
     run = ts_lit(run_ts)
+    declared = {f.name: f.metadata[spec.ZERO_VALUE] for f in dim.schema if spec.ZERO_VALUE in f.metadata}
     dim = ensure_unknown_member(dim, key_col, keys, run_ts, zero_key, hash_col)
     payload = [*attributes, spec.LOAD_TS] + ([hash_col] if hash_col else [])
     cols = [key_col, *keys, *payload, spec.CREATED_AT, spec.UPDATED_AT]
@@ -140,7 +152,7 @@ def load_dimension(
     else:
         new = assign_surrogates(new, keys, key_col, stored_max_key(dim.where(F.col(key_col) != zero_key), key_col))
     new = new.withColumns({spec.CREATED_AT: run, spec.UPDATED_AT: run, spec.ACTION: F.lit(spec.INSERT)})
-    return kept.unionByName(new.select(*cols, spec.ACTION))
+    return declare(kept.unionByName(new.select(*cols, spec.ACTION)), declared)
 
 
 def infer_members(
@@ -155,7 +167,7 @@ def infer_members(
 
     Each distinct key of `unresolved` that `dim` lacks gets the next surrogate
     (stored highest plus rank by key), load time at the lowest timestamp, a
-    zero hash and null attributes. Returns the rows to append to `dim`.
+    zero hash and null attributes, or their declared values. Returns the rows to append to `dim`.
     """
     keys = list(keys)
     present = F.lit(True)
@@ -175,7 +187,7 @@ def infer_members(
         elif f.name in (spec.CREATED_AT, spec.UPDATED_AT):
             fill[f.name] = ts_lit(run_ts)
         else:
-            fill[f.name] = F.lit(None).cast(f.dataType)
+            fill[f.name] = F.lit(f.metadata.get(spec.ZERO_VALUE)).cast(f.dataType)
     out_cols = [c for c in dim.columns if c != spec.ACTION]
     return numbered.withColumns(fill).select(*out_cols)
 

@@ -1,4 +1,4 @@
-"""Marts and facts that combine the warehouse's layers: customers, order milestones, web sessions, late requests."""
+"""Marts, facts and timelines that combine the warehouse's layers: customers, orders, sessions, prices and stock."""
 
 from __future__ import annotations
 
@@ -7,25 +7,27 @@ from pyspark.sql import functions as F
 
 from strata import spec
 from strata.functions.keys import clean_keys
-from strata.functions.times import ts_lit
+from strata.functions.times import interval_text, ts_lit
 from strata.operators import history as hist_ops
+from strata.operators import reading
 from strata.operators import star as star_ops
-from strata.operators.stage import StageSpec, with_system_columns
-from strata.plans import loads, vault
-from strata.plans.shop import RUN_1, RUN_2, SPLIT, keyed, landing, stored
+from strata.operators.stage import Lookup, StageSource, StageSpec, keep_latest, load_joined_stage, lookup_keys, with_system_columns
+from strata.plans import loads, star, vault
+from strata.plans.shop import RUN_1, RUN_2, SPLIT, keyed, keyed_rows, landing, stored
 from strata.sources.workspace import Workspace
 
 ORDER_STATUSES = ["new", "paid", "shipped", "delivered", "returned", "cancelled"]
 
 
-def store_corrected(ws: Workspace, name: str, stage: DataFrame, fact: DataFrame | None, keys: list[str], run_ts) -> DataFrame:
-    """Store a fact after a run: rows of which any column differs are overwritten, all others keep their stamps.
+def store_corrected(ws: Workspace, name: str, stage: DataFrame, fact: DataFrame | None, keys: list[str], run_ts,
+                    ignore: tuple[str, ...] = ()) -> DataFrame:
+    """Store a fact after a run: rows of which any column differs are overwritten, all others stay as they are.
 
-    The columns are compared as one struct, so a value that becomes null counts
-    as a difference and two nulls do not.
+    The columns, but for those to `ignore`, are compared as one struct, so a
+    value that becomes null counts as a difference and two nulls do not.
     """
     columns = [c for c in stage.columns if c not in keys]
-    state = F.struct(*columns)
+    state = F.struct(*[c for c in columns if c not in ignore])
     before = None if fact is None else fact.withColumn("_state", state)
     after = star_ops.upsert_fact(stage.withColumn("_state", state), before, keys, columns, run_ts, hash_col="_state")
     return ws.write(stored(after).drop("_state"), name)
@@ -48,6 +50,88 @@ def fact_order_lifecycle_load(spark: SparkSession, base: str) -> DataFrame:
                        hours.alias("hours_to_delivery"), spec.CREATED_AT, spec.UPDATED_AT)
 
 
+def order_basket_stage(headers: DataFrame, lines: DataFrame, mark) -> DataFrame:
+    """One row per order that changed since the mark, from its newest header and the newest row of each line."""
+    amount = F.col("quantity") * F.col("unit_price") - F.col("discount_amount")
+    sources = [
+        StageSource(headers.select("order_id", spec.LOAD_TS, spec.SEQ_NO, "order_status", "customer_no", "shop_code"), ("order_id",)),
+        StageSource(lines.select("order_id", "line_no", spec.LOAD_TS, spec.SEQ_NO, "quantity", amount.alias("amount")), ("order_id", "line_no")),
+    ]
+    of_header = {c: F.first(c) for c in ("order_status", "customer_no", "shop_code")}
+    return load_joined_stage(sources, ["order_id"], {
+        **of_header, "line_count": F.count("line_no"), "units": F.coalesce(F.sum("quantity"), F.lit(0)).cast("long"),
+        "net_amount": F.sum("amount").cast("decimal(28,2)"),
+    }, mark)
+
+
+def fact_order_baskets_load(spark: SparkSession, base: str) -> DataFrame:
+    """Order fact with what each order's lines add up to; the second run stages changed orders only."""
+    ws = Workspace(spark, "fact_order_baskets_load")
+    customers = ws.write(loads.customer_dimension(spark, base, ws).select("customer_no", "customer_key"), "customers")
+    shops = ws.write(clean_keys(star.dim_shop_load(spark, base), ["shop_code"]).select("shop_code", "shop_key"), "shops")
+    headers, lines = (
+        clean_keys(with_system_columns(landing(spark, base, t), StageSpec()), keys)
+        for t, keys in (("order_headers", ["order_id", "customer_no", "shop_code"]), ("order_lines", ["order_id", "line_no"]))
+    )
+    fact = None
+    for i, (upper, run_ts) in enumerate(((SPLIT, RUN_1), (None, RUN_2))):
+        landed = [rows if upper is None else rows.where(F.col(spec.SRC_LOAD) < ts_lit(upper)) for rows in (headers, lines)]
+        stage = lookup_keys(order_basket_stage(*landed, fact), [
+            Lookup(customers, {"customer_no": "customer_no"}, "customer_key", "customer_key"),
+            Lookup(shops, {"shop_code": "shop_code"}, "shop_key", "shop_key"),
+        ]).drop("customer_no", "shop_code").withColumn("shop_key", F.col("shop_key").cast("int"))
+        stage = ws.write(stage, f"stage_order_baskets_{i}")
+        fact = store_corrected(ws, f"fact_order_baskets_{i}", stage, fact, ["order_id"], run_ts, ignore=(spec.LOAD_TS,))
+    return fact.select("order_id", "customer_key", "shop_key", "order_status", "line_count", "units", "net_amount",
+                       spec.LOAD_TS, spec.CREATED_AT, spec.UPDATED_AT)
+
+
+def product_margin_timeline(spark: SparkSession, base: str) -> DataFrame:
+    """Sales price, purchase price and margin of each product over load time, from two satellites."""
+    ws = Workspace(spark, "product_margin_timeline")
+    prices = reading.satellite_timeline(loads.product_satellite(spark, base, ws), "hub_product")
+    costs = reading.satellite_timeline(loads.erp_satellite(spark, base, ws), "hub_product")
+    both = reading.combine_timelines([(prices, ["price"]), (costs, ["purchase_price"])], "hub_product")
+    return both.select(
+        "hub_product", interval_text(spec.VALID_FROM).alias(spec.VALID_FROM), interval_text(spec.VALID_TO).alias(spec.VALID_TO),
+        "price", "purchase_price", (F.col("price") - F.col("purchase_price")).cast("decimal(21,4)").alias("margin"),
+    )
+
+
+def article_dimension(spark: SparkSession, base: str, ws: Workspace) -> DataFrame:
+    """ERP articles as they are now, with an unknown member whose supplier is `unknown` and which isn't blocked."""
+    attributes = ["supplier_code", "is_blocked", "purchase_price"]
+    articles = keep_latest(keyed_rows(spark, base, "erp_articles"), ["hub_product"])
+    empty = spark.createDataFrame(
+        [], "article_key long, hub_product string, supplier_code string, is_blocked boolean, purchase_price decimal(18,4), "
+            "load_ts timestamp_ntz, created_at timestamp_ntz, updated_at timestamp_ntz"
+    )
+    empty = star_ops.declare(empty, {"supplier_code": "unknown", "is_blocked": False})
+    loaded = star_ops.load_dimension(articles, empty, ["hub_product"], "article_key", attributes, RUN_2, hash_col=None)
+    return ws.write(stored(loaded), "dim_article")
+
+
+def stock_value_by_supplier_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Products, units and stock value per supplier at each snapshot, from what was counted by then."""
+    ws = Workspace(spark, "stock_value_by_supplier_daily")
+    articles = article_dimension(spark, base, ws)
+    held = vault.stock_timeline(loads.stock_satellite(spark, base, ws))
+    held = lookup_keys(held, [Lookup(articles, {"hub_product": "hub_product"}, "article_key", "article_key")])
+    held = held.join(articles.select("article_key", "supplier_code", "is_blocked", "purchase_price"), "article_key")
+    held = held.withColumn("value", F.col("displayable_quantity") * F.col("purchase_price")).withColumns({
+        "has_units": F.col("displayable_quantity").isNotNull().cast("int"), "has_value": F.col("value").isNotNull().cast("int"),
+    })
+    found = reading.count_in_force(
+        held, ["supplier_code", "is_blocked"], landing(spark, base, "snapshot_times"), "snapshot_ts",
+        measures={"units": "displayable_quantity", "stock_value": "value", "has_units": "has_units", "has_value": "has_value"},
+    )
+    return found.select(
+        "snapshot_ts", "supplier_code", "is_blocked", F.col("count").alias("products"),
+        F.when(F.col("has_units") > 0, F.col("units")).cast("long").alias("units"),
+        F.when(F.col("has_value") > 0, F.col("stock_value")).cast("decimal(38,4)").alias("stock_value"),
+    )
+
+
 def web_session_stage(requests: DataFrame, headers: DataFrame) -> DataFrame:
     """One row per session with its requests, hits, entry page and orders.
 

@@ -1,14 +1,18 @@
 """Reference SQL for the marts (see :mod:`strata.plans.marts`)."""
 
-from strata.plans.duck import clean_int, clean_text, key_hash, load_ts
+from strata.plans.duck import MAX_TS, MIN_TS, TICK, clean_int, clean_text, key_hash, load_ts, ts_text
 from strata.plans.history_sql import ORDER_HISTORY_LOAD_1_SQL, ORDER_HISTORY_SQL
+from strata.plans.star_sql import DIM_CUSTOMER_LOAD_SQL, DIM_SHOP_LOAD_SQL
 from strata.plans.vault_sql import (
     HUB_CUSTOMER_LOAD_SQL,
     LINK_ORDER_CUSTOMER_LOAD_SQL,
     RUN_1,
     RUN_2,
     SAT_CUSTOMER_LOAD_SQL,
+    SAT_ERP_ARTICLE_LOAD_SQL,
+    SAT_PRODUCT_TIMELINE_SQL,
     SAT_REQUEST_LOAD_SQL,
+    STOCK_EVENT_TIMELINE_SQL,
 )
 
 SHOP, SID = clean_text("shop_code"), clean_int("sid")
@@ -91,7 +95,76 @@ FROM marked m LEFT JOIN (SELECT DISTINCT hub_request, load_ts FROM ({SAT_REQUEST
 GROUP BY 1
 """
 
+def _baskets(where: str) -> str:
+    return f"""
+SELECT h.order_id, coalesce(c.customer_key, -1) AS customer_key, CAST(coalesce(s.shop_key, -1) AS INT) AS shop_key, h.order_status,
+       count(l.line_no) AS line_count, CAST(coalesce(sum(l.quantity), 0) AS BIGINT) AS units,
+       CAST(sum(l.quantity * l.unit_price - l.discount_amount) AS DECIMAL(28,2)) AS net_amount,
+       greatest(max(h.load_ts), coalesce(max(l.load_ts), max(h.load_ts))) AS load_ts
+FROM (SELECT {clean_int('order_id')} AS order_id, {clean_text('customer_no')} AS customer_no, {SHOP} AS shop_code, order_status,
+             {load_ts()} AS load_ts
+      FROM order_headers WHERE {where}
+      QUALIFY row_number() OVER (PARTITION BY {clean_int('order_id')} ORDER BY {load_ts()} DESC) = 1) h
+LEFT JOIN (SELECT {clean_int('order_id')} AS order_id, {clean_int('line_no')} AS line_no, quantity, unit_price, discount_amount,
+                  {load_ts()} AS load_ts
+           FROM order_lines WHERE {where}
+           QUALIFY row_number() OVER (PARTITION BY {clean_int('order_id')}, {clean_int('line_no')} ORDER BY {load_ts()} DESC) = 1) l
+  ON l.order_id = h.order_id
+LEFT JOIN ({DIM_CUSTOMER_LOAD_SQL}) c ON c.customer_no = h.customer_no
+LEFT JOIN ({DIM_SHOP_LOAD_SQL}) s ON upper(s.shop_code) = h.shop_code
+GROUP BY ALL"""
+
+
+FACT_ORDER_BASKETS_LOAD_SQL = f"""
+WITH a AS ({_baskets("dss_load_datetime < TIMESTAMP '2026-04-01 00:00:00'")}), b AS ({_baskets('true')}),
+joined AS (
+  SELECT b.*, a.load_ts AS old_ts, a.order_id IS NOT NULL AS stored,
+         (a.customer_key, a.shop_key, a.order_status, a.line_count, a.units, a.net_amount) IS NOT DISTINCT FROM
+         (b.customer_key, b.shop_key, b.order_status, b.line_count, b.units, b.net_amount) AS same
+  FROM b LEFT JOIN a ON a.order_id = b.order_id)
+SELECT order_id, customer_key, shop_key, order_status, line_count, units, net_amount,
+       CASE WHEN stored AND same THEN old_ts ELSE load_ts END AS load_ts,
+       CASE WHEN stored THEN {RUN_1} ELSE {RUN_2} END AS created_at,
+       CASE WHEN stored AND same THEN {RUN_1} ELSE {RUN_2} END AS updated_at
+FROM joined
+"""
+
+PRODUCT_MARGIN_TIMELINE_SQL = f"""
+WITH price AS (SELECT hub_product, valid_from, valid_to, price FROM ({SAT_PRODUCT_TIMELINE_SQL}) p),
+cost AS (
+  SELECT hub_product, purchase_price,
+         {ts_text(f"CASE WHEN lag(load_ts) OVER w IS NULL THEN {MIN_TS} ELSE load_ts END")} AS valid_from,
+         {ts_text(f"coalesce(lead(load_ts) OVER w - {TICK}, {MAX_TS})")} AS valid_to
+  FROM ({SAT_ERP_ARTICLE_LOAD_SQL}) s WINDOW w AS (PARTITION BY hub_product ORDER BY load_ts)),
+pairs AS (
+  SELECT p.hub_product, greatest(p.valid_from, c.valid_from) AS valid_from, least(p.valid_to, c.valid_to) AS valid_to, price, purchase_price
+  FROM price p JOIN cost c ON c.hub_product = p.hub_product AND c.valid_from <= p.valid_to AND p.valid_from <= c.valid_to),
+runs AS (
+  SELECT *, row_number() OVER (PARTITION BY hub_product ORDER BY valid_from)
+            - row_number() OVER (PARTITION BY hub_product, price, purchase_price ORDER BY valid_from) AS run
+  FROM pairs)
+SELECT hub_product, min(valid_from) AS valid_from, max(valid_to) AS valid_to, price, purchase_price,
+       CAST(price - purchase_price AS DECIMAL(21,4)) AS margin
+FROM runs GROUP BY hub_product, price, purchase_price, run
+"""
+
+STOCK_VALUE_BY_SUPPLIER_DAILY_SQL = f"""
+WITH article AS (
+  SELECT {key_hash([SHOP, clean_text('sku')])} AS hub_product, supplier_code, is_blocked, purchase_price FROM erp_articles
+  QUALIFY row_number() OVER (PARTITION BY hub_product ORDER BY {load_ts()} DESC) = 1)
+SELECT snapshot_ts, coalesce(supplier_code, 'unknown') AS supplier_code, coalesce(is_blocked, false) AS is_blocked,
+       count(*) AS products, CAST(sum(displayable_quantity) AS BIGINT) AS units,
+       CAST(sum(displayable_quantity * purchase_price) AS DECIMAL(38,4)) AS stock_value
+FROM snapshot_times
+JOIN ({STOCK_EVENT_TIMELINE_SQL}) t ON {ts_text('snapshot_ts')} BETWEEN t.valid_from AND t.valid_to
+LEFT JOIN article USING (hub_product)
+GROUP BY 1, 2, 3
+"""
+
 SQL = {
+    "fact_order_baskets_load": FACT_ORDER_BASKETS_LOAD_SQL,
+    "product_margin_timeline": PRODUCT_MARGIN_TIMELINE_SQL,
+    "stock_value_by_supplier_daily": STOCK_VALUE_BY_SUPPLIER_DAILY_SQL,
     "customer_value_mart": CUSTOMER_VALUE_MART_SQL,
     "fact_order_lifecycle_load": FACT_ORDER_LIFECYCLE_LOAD_SQL,
     "fact_web_sessions_load": FACT_WEB_SESSIONS_LOAD_SQL,

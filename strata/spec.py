@@ -24,6 +24,9 @@ SEP = "||"
 # Text layout of interval ends (microsecond precision).
 TS_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
+# Column metadata: what a NOT NULL attribute holds where nothing is known.
+ZERO_VALUE = "zero_value"
+
 # System columns.
 LOAD_TS = "load_ts"
 RECORD_SOURCE = "record_source"
