@@ -256,7 +256,12 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     wanted = wanted.join(chosen, F.col("row_key") == F.col("_row")).select("node", "text")
     sets = ws.write(wanted.mapInArrow(_full_sets(width), "node long, shingles array<long>").dropDuplicates(["node"]), "sets")
 
-    def compare(pairs: DataFrame, name: str) -> DataFrame:
+    def of(table: DataFrame, pairs: DataFrame) -> DataFrame:
+        """The rows of a table by `node` that pairs need; the others are not moved."""
+        nodes = pairs.select(F.col("centre").alias("_node")).union(pairs.select("member"))
+        return split_by_keys(table, F.col("node"), nodes)[0]
+
+    def compare(pairs: DataFrame, name: str, sets: DataFrame = sets) -> DataFrame:
         both = pairs.select("centre", "member").join(
             sets.select(F.col("node").alias("member"), F.col("shingles").alias("member_set")), "member"
         ).join(sets.select(F.col("node").alias("centre"), F.col("shingles").alias("centre_set")), "centre")
@@ -268,7 +273,7 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     first = compare(stars, "compared_with_centres")
     wide = still_open(first.join(stars.where("wide"), ["centre", "member"], "left_semi"))
     moved = ws.write(_better_centres(wide), "better_centres")
-    second = compare(moved.select("centre", "member").distinct(), "compared_with_better_centres")
+    second = compare(moved.select("centre", "member").distinct(), "compared_with_better_centres", of(sets, moved))
     stayed = wide.join(moved.select(F.col("_old").alias("centre")).distinct(), "centre", "left_anti")
     lists = ws.write(_difference_lists(stayed.union(still_open(second))), "difference_lists")
     found = [x.where("linked").select(F.col("centre").alias("a"), F.col("member").alias("b")) for x in (first, second)]
@@ -278,10 +283,12 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     asking = lists.where("asks").select("key", F.col("node").alias("asking"), F.col("root").alias("_asking_root"))
     pairs = lists.join(asking, "key").where(F.col("root") != F.col("_asking_root"))
     pairs = pairs.select(F.least("node", "asking").alias("centre"), F.greatest("node", "asking").alias("member")).distinct()
-    sketch = lambda role: classes.select(F.col("node").alias(role), F.col("sketch").alias(f"{role}_sketch"))
+    pairs = ws.write(pairs, "pairs_between_groups")
+    sketches_of = of(classes, pairs)
+    sketch = lambda role: sketches_of.select(F.col("node").alias(role), F.col("sketch").alias(f"{role}_sketch"))
     pairs = pairs.join(sketch("centre"), "centre").join(sketch("member"), "member")
     pairs = ws.write(pairs.where(may_be_alike(F.col("centre_sketch"), F.col("member_sketch"), percent)).select("centre", "member"), "pairs")
-    third = compare(pairs, "compared_by_differences").where("linked").select(F.col("centre").alias("a"), F.col("member").alias("b"))
+    third = compare(pairs, "compared_by_differences", of(sets, pairs)).where("linked").select(F.col("centre").alias("a"), F.col("member").alias("b"))
     roots = connected_components(found[0].union(found[1]).union(third))
 
     rows = sketches.drop("sketch")

@@ -1,9 +1,8 @@
 """Places of pattern matches in texts, as native Spark expressions.
 
-Spark returns the matches of a pattern but not where they are. Matches come in
-order and without overlap, and a match cannot start earlier than its own text
-occurs after the match before it, so looking each one up from there on finds
-its place exactly. This holds for patterns that do not look around themselves.
+Spark returns the matches of a pattern but not where they are. Splitting a text
+by the same pattern gives what stands between them, so running sums over the
+lengths of both give every place, in time that grows with the matches.
 """
 
 from __future__ import annotations
@@ -12,6 +11,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPAN = "struct<kind:string,start:int,end:int,text:string,value:string>"
+#: Numbers that are summed up in one go; longer lists are summed by parts of this size.
+_PART = 256
+
+
+def sums_before(values: Column) -> Column:
+    """For each number of an array, the sum of those before it.
+
+    A growing list is copied for each number added, so lists are kept short:
+    sums run within parts, then over the parts.
+    """
+    def running(numbers: Column) -> Column:
+        empty = F.struct(F.lit(0).alias("total"), F.array().cast("array<int>").alias("sums"))
+        return F.aggregate(numbers, empty, lambda done, n: F.struct(
+            (done["total"] + n).alias("total"), F.concat(done["sums"], F.array(done["total"])).alias("sums")))
+
+    starts = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(_PART))
+    parts = F.transform(starts, lambda i: running(F.slice(values, i, _PART)))
+    shifted = lambda parts: F.zip_with(
+        parts, running(F.transform(parts, lambda p: p["total"]))["sums"], lambda p, before: F.transform(p["sums"], lambda x: x + before))
+    # A list of one holds the parts, so that they are worked out once.
+    return F.flatten(F.get(F.transform(F.array(parts), shifted), F.lit(0)))
 
 
 def find_spans(text: Column, kind: str, pattern: str, group: int = 0, only_if: Column | None = None) -> Column:
@@ -24,19 +44,20 @@ def find_spans(text: Column, kind: str, pattern: str, group: int = 0, only_if: C
     everything = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else everything
     empty = F.array().cast(f"array<{SPAN}>")
+    matches = F.arrays_zip(everything.alias("text"), values.alias("value"), F.split(text, pattern, -1).alias("gap"))
+    # The gap after the last match has none of its own.
+    matches = F.transform(F.filter(matches, lambda m: m["text"].isNotNull()), lambda m: F.struct(
+        m["text"].alias("text"), m["value"].alias("value"), F.length(m["gap"]).alias("gap"), F.length(m["text"]).alias("size")))
+
+    def placed(found: Column) -> Column:
+        def span(match: Column, before: Column) -> Column:
+            start = before + match["gap"]
+            return F.struct(F.lit(kind).alias("kind"), start.alias("start"), (start + match["size"]).alias("end"),
+                            match["text"].alias("text"), match["value"].alias("value")).cast(SPAN)
+
+        return F.zip_with(found, sums_before(F.transform(found, lambda m: m["gap"] + m["size"])), span)
 
-    def place(done: Column, match: Column) -> Column:
-        start = F.call_function("locate", match["0"], text, done["at"])
-        span = F.struct(
-            F.lit(kind).alias("kind"), (start - 1).alias("start"), (start - 1 + F.length(match["0"])).alias("end"),
-            match["0"].alias("text"), match["1"].alias("value"),
-        ).cast(SPAN)
-        return F.struct((start + F.length(match["0"])).alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
-
-    found = F.aggregate(
-        F.arrays_zip(everything.alias("0"), values.alias("1")),
-        F.struct(F.lit(1).alias("at"), empty.alias("spans")), place, lambda done: done["spans"],
-    )
+    found = F.get(F.transform(F.array(matches), placed), F.lit(0))
     tested = F.coalesce(text, F.lit("")).rlike(pattern) if only_if is None else F.coalesce(only_if, F.lit(False))
     return F.when(tested, found).otherwise(empty)
 
