@@ -43,11 +43,22 @@ def grams(data: np.ndarray) -> np.ndarray:
     return value >> np.uint32(16)
 
 
+def gram_counts(column: pa.Array) -> np.ndarray:
+    """How often each bucket occurs in a column of texts; no n-gram spans two texts."""
+    total = np.zeros(BUCKETS, np.int64)
+    for block in blocks(column):
+        found = grams(block.data)
+        inside = np.ones(len(found) + GRAM, bool)
+        for k in range(1, GRAM):
+            inside[np.maximum(block.offsets[1:] - k, 0)] = False
+        total += np.bincount(found[inside[: len(found)]], minlength=BUCKETS)
+    return total
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(BUCKETS, np.int64)
     for batch in batches:
-        for block in blocks(batch["text"]):
-            total += np.bincount(grams(block.data), minlength=BUCKETS)
+        total += gram_counts(batch["text"])
     seen = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(total[seen])], ["bucket", "times"])
 
@@ -97,13 +108,12 @@ def trust_weights(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     """Log-likelihood ratio of each bucket: trusted documents (quality 1) against the whole corpus."""
     counted = docs.select("text").mapInArrow(_count, "bucket int, times long").groupBy("bucket").agg(F.sum("times").alias("times"))
     counted = counted.toPandas()  # one row for each bucket at most
-    corpus, trusted = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    corpus = np.zeros(BUCKETS)
     corpus[counted["bucket"]] = counted["times"]
     sample = labelled_texts(docs, labels, "quality", TRUSTED, F.col("quality") == 1)
     if sample.empty:
         return np.zeros(BUCKETS, np.float32)
-    for block in blocks(pa.array(sample["text"], pa.large_string())):
-        trusted += np.bincount(grams(block.data), minlength=BUCKETS)
+    trusted = gram_counts(pa.array(sample["text"], pa.large_string()))
     share = (corpus + 0.5) / (corpus + 0.5).sum()
     # The corpus serves as the prior of the smaller sample.
     prior = 2000.0
