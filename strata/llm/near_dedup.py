@@ -281,7 +281,9 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     lists = lists.join(together, F.col("node") == F.col("_node"), "left").select("key", "node", "asks", F.coalesce("root", "node").alias("root"))
     lists = ws.write(lists, "lists_between_groups")
     asking = lists.where("asks").select("key", F.col("node").alias("asking"), F.col("root").alias("_asking_root"))
-    pairs = lists.join(asking, "key").where(F.col("root") != F.col("_asking_root"))
+    # Of two members that both ask, one side is enough.
+    once = ~F.col("asks") | (F.col("node") < F.col("asking"))
+    pairs = lists.join(asking, "key").where((F.col("root") != F.col("_asking_root")) & once)
     pairs = pairs.select(F.least("node", "asking").alias("centre"), F.greatest("node", "asking").alias("member")).distinct()
     pairs = ws.write(pairs, "pairs_between_groups")
     sketches_of = of(classes, pairs)
