@@ -1,20 +1,17 @@
-"""Reading history: current rows, virtual end dates, point-in-time tables, as-of lookups."""
+"""Reading history: current rows, virtual end dates, combined timelines, as-of lookups."""
 
 from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata import spec
 from strata.functions.times import minus_tick, ts_lit
 from strata.operators.sequence import carry_forward, neighbors
 
-# Longest snapshot calendar that point-in-time builds carry to every task.
-MAX_SNAPSHOTS = 20_000
-
 
 def satellite_current(sat: DataFrame, key: str, valid_from: str = spec.VALID_FROM,
                       version: str | None = spec.VERSION, active: str | None = spec.IS_ACTIVE) -> DataFrame:
@@ -133,96 +130,3 @@ def as_of(left: DataFrame, right: DataFrame, by: Sequence[str], left_time: str,
     return carried.withColumns({d: F.col("_row")[d] for d in values}).drop(
         "_t", "_side", "_present", "_row", *[f"_ro{i}" for i in range(len(right_order))]
     )
-
-
-def snapshot_list(snapshots: DataFrame, snapshot_col: str) -> tuple[F.Column, int]:
-    """The distinct snapshot instants, ascending, as one array literal, and their number.
-
-    A snapshot list is a short calendar (daily snapshots over decades stay
-    below :data:`MAX_SNAPSHOTS`), checked before it is read; every task then
-    finds a row's snapshot position locally, with no join.
-    """
-    n = snapshots.select(snapshot_col).distinct().count()
-    if n > MAX_SNAPSHOTS:
-        raise ValueError(f"{n} snapshots exceed the limit of {MAX_SNAPSHOTS}")
-    values = [r[0] for r in snapshots.select(snapshot_col).distinct().orderBy(snapshot_col).collect()]
-    texts = [v.isoformat(sep=" ") for v in values]
-    dtype = snapshots.schema[snapshot_col].dataType.simpleString()
-    return F.lit(texts).cast(f"array<{dtype}>"), len(values)
-
-
-def _position(snaps: F.Column, t: F.Column, inclusive: bool) -> F.Column:
-    """Number of snapshots before `t` (or at or before it, when inclusive)."""
-    return F.size(F.filter(snaps, (lambda s: s <= t) if inclusive else (lambda s: s < t)))
-
-
-def key_snapshot_grid(keys: DataFrame, n: int) -> DataFrame:
-    """Every key with every snapshot position 0 .. n-1: the grain of a point-in-time table.
-
-    Generated per key row, so its size is the keys times the snapshots that
-    the table must hold anyway; nothing is joined.
-    """
-    return keys.withColumn("_pos", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
-
-
-def point_in_time(hub: DataFrame, key: str, snapshots: DataFrame, snapshot_col: str,
-                  satellites: dict[str, DataFrame], time_col: str = spec.LOAD_TS) -> DataFrame:
-    """Point-in-time table: per hub key and snapshot, each satellite's newest
-    load time at or before the snapshot (null if none).
-
-    Each satellite row is mapped to the first snapshot at or after its load
-    time and reduced to the newest load time per (key, snapshot) with a
-    partial aggregation, so a key with very many satellite rows does not
-    gather in one task. Only the per-key series of snapshot positions, one
-    row per snapshot, is ordered to carry values forward.
-    """
-    snaps, n = snapshot_list(snapshots, snapshot_col)
-    grid = key_snapshot_grid(hub.select(key).distinct(), n)
-    for name, sat in satellites.items():
-        placed = sat.select(key, F.col(time_col).alias("_t"))
-        placed = placed.withColumn("_pos", _position(snaps, F.col("_t"), inclusive=False))
-        newest = placed.where(F.col("_pos") < n).groupBy(key, "_pos").agg(F.max("_t").alias(name))
-        grid = grid.join(newest, [key, "_pos"], "left")
-    w = Window.partitionBy(key).orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
-    carried = grid.withColumns({name: F.max(name).over(w) for name in satellites})
-    return carried.select(key, F.element_at(snaps, F.col("_pos") + 1).alias(snapshot_col), *satellites)
-
-
-def count_in_force(versions: DataFrame, group_cols: Sequence[str], snapshots: DataFrame, snapshot_col: str,
-                   valid_from: str = spec.VALID_FROM, valid_to: str = spec.VALID_TO,
-                   measures: dict[str, str] | None = None) -> DataFrame:
-    """Number of versions per group whose [valid_from, valid_to] holds each snapshot.
-
-    Each version adds +1 at the first snapshot it holds and -1 after its last,
-    so the cost is linear in the versions: no version is paired with every
-    snapshot. Every row finds its snapshot positions in the snapshot list
-    locally; a running sum per group over the positions gives the counts.
-    Groups with no version at a snapshot are left out. `measures` (output
-    name -> column) are summed the same way over the versions in force, nulls
-    counting as zero.
-    """
-    measures = measures or {}
-    snaps, n = snapshot_list(snapshots, snapshot_col)
-    group_cols = list(group_cols)
-    m_cols = [f"_m_{dst}" for dst in measures]
-    values = [F.coalesce(F.col(src), F.lit(0)).alias(f"_m_{dst}") for dst, src in measures.items()]
-    spans = versions.select(
-        *group_cols,
-        _position(snaps, F.col(valid_from), inclusive=False).alias("_first"),
-        _position(snaps, F.col(valid_to), inclusive=True).alias("_stop"),
-        *values,
-    ).where(F.col("_stop") > F.col("_first"))
-    steps = spans.select(*group_cols, F.col("_first").alias("_pos"), F.lit(1).alias("_d"), *m_cols).unionByName(
-        spans.select(*group_cols, F.col("_stop").alias("_pos"), F.lit(-1).alias("_d"), *[(-F.col(m)).alias(m) for m in m_cols])
-    )
-    per_pos = steps.groupBy(*group_cols, "_pos").agg(F.sum("_d").alias("_d"), *[F.sum(m).alias(m) for m in m_cols])
-    w = Window.partitionBy(*group_cols).orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
-    running = per_pos.withColumns({"_count": F.sum("_d").over(w), **{m: F.sum(m).over(w) for m in m_cols}})
-    # Each step row holds from its position up to the next step of its group.
-    nxt = F.lead("_pos").over(Window.partitionBy(*group_cols).orderBy("_pos"))
-    ranges = running.withColumn("_next", F.coalesce(nxt, F.lit(n))).where(F.col("_count") > 0)
-    held = ranges.withColumn("_idx", F.explode(F.sequence(F.col("_pos"), F.col("_next") - 1)))
-    return held.select(
-        F.element_at(snaps, F.col("_idx") + 1).alias(snapshot_col), *group_cols,
-        F.col("_count").cast("long").alias("count"), *[F.col(f"_m_{dst}").alias(dst) for dst in measures],
-    )

@@ -10,6 +10,7 @@ from strata.functions.keys import clean_keys
 from strata.functions.times import interval_text, ts_lit
 from strata.operators import history as hist_ops
 from strata.operators import reading
+from strata.operators import snapshots as snapshots_ops
 from strata.operators import star as star_ops
 from strata.operators.stage import Lookup, StageSource, StageSpec, keep_latest, load_joined_stage, lookup_keys, with_system_columns
 from strata.plans import loads, star, vault
@@ -121,7 +122,7 @@ def stock_value_by_supplier_daily(spark: SparkSession, base: str) -> DataFrame:
     held = held.withColumn("value", F.col("displayable_quantity") * F.col("purchase_price")).withColumns({
         "has_units": F.col("displayable_quantity").isNotNull().cast("int"), "has_value": F.col("value").isNotNull().cast("int"),
     })
-    found = reading.count_in_force(
+    found = snapshots_ops.count_in_force(
         held, ["supplier_code", "is_blocked"], landing(spark, base, "snapshot_times"), "snapshot_ts",
         measures={"units": "displayable_quantity", "stock_value": "value", "has_units": "has_units", "has_value": "has_value"},
     )

@@ -13,6 +13,7 @@ from strata.functions.times import plus_micros, ts_lit
 from strata.operators import audit
 from strata.operators import history as hist_ops
 from strata.operators import reading
+from strata.operators import snapshots as snapshots_ops
 from strata.operators import vault as vault_ops
 from strata.operators.stage import StageSpec, keep_latest, with_system_columns
 from strata.plans import loads, shop
@@ -132,7 +133,7 @@ def customer_segment_snapshot_counts(spark: SparkSession, base: str) -> DataFram
     """Customers per segment at each daily snapshot, from the customer history."""
     hist = loads.customer_history(spark, base, Workspace(spark, "customer_segment_snapshot_counts"))
     snapshots = landing(spark, base, "snapshot_times").select("snapshot_ts")
-    counts = reading.count_in_force(hist, ["segment"], snapshots, "snapshot_ts")
+    counts = snapshots_ops.count_in_force(hist, ["segment"], snapshots, "snapshot_ts")
     return counts.select("snapshot_ts", "segment", F.col("count").alias("customers"))
 
 
@@ -282,12 +283,70 @@ def fact_open_orders_daily(spark: SparkSession, base: str) -> DataFrame:
     shops = clean_keys(keep_latest(headers, ["order_id"]).select("order_id", "shop_code"), ["shop_code"])
     versions = hist.join(shops, "order_id", "left")
     snapshots = landing(spark, base, "snapshot_times").select("snapshot_ts")
-    counts = reading.count_in_force(versions, ["shop_code"], snapshots, "snapshot_ts",
+    counts = snapshots_ops.count_in_force(versions, ["shop_code"], snapshots, "snapshot_ts",
                                     measures={"open_value": "total_price"})
     return counts.select("snapshot_ts", "shop_code", F.col("count").alias("open_orders"),
                          F.col("open_value").cast(MONEY).alias("open_value"))
 
 
+def newest_headers(spark: SparkSession, base: str) -> DataFrame:
+    """Each order's newest header row, with its shop cleaned."""
+    headers = with_system_columns(landing(spark, base, "order_headers"), StageSpec())
+    return clean_keys(keep_latest(clean_keys(headers, ["order_id"]), ["order_id"]), ["shop_code"])
+
+
+WAITING_STATUSES = ["new", "paid"]
+
+
+def order_backlog_peaks(spark: SparkSession, base: str) -> DataFrame:
+    """Per day and shop: the most orders that waited to be shipped at one minute, when, and the day's mean."""
+    hist = loads.order_history(spark, base, Workspace(spark, "order_backlog_peaks"))
+    waiting = hist.where(F.col("order_status").isin(WAITING_STATUSES)).select("order_id", spec.LOAD_TS, spec.VALID_TO)
+    waiting = waiting.join(newest_headers(spark, base).select("order_id", "shop_code"), "order_id")
+    minutes = (DATA_SPAN[1] - DATA_SPAN[0]).days * 1440
+    at = F.timestamp_add("MINUTE", F.col("id"), ts_lit(DATA_SPAN[0]))
+    # The first version counts from when it was loaded, not from the lowest time.
+    counts = snapshots_ops.count_in_force(waiting, ["shop_code"], spark.range(minutes).select(at.alias("at")), "at",
+                                          valid_from=spec.LOAD_TS)
+    return counts.groupBy(F.to_date("at").alias("day"), "shop_code").agg(
+        F.max("count").alias("peak_orders"), F.min_by("at", F.struct(-F.col("count"), F.col("at"))).alias("peak_at"),
+        (F.sum("count") / F.lit(1440.0)).alias("average_orders"),
+    )
+
+
+def supplier_profit_monthly(spark: SparkSession, base: str) -> DataFrame:
+    """Lines, revenue and gross profit per order month, currency and supplier, at the purchase price in force when ordered."""
+    ws = Workspace(spark, "supplier_profit_monthly")
+    orders = newest_headers(spark, base).select("order_id", "order_datetime", "currency")
+    lines = loads.add_product_hash(loads.line_stage(spark, base)).select("order_id", "hub_product", "quantity", "net_amount")
+    articles = reading.satellite_timeline(loads.erp_satellite(spark, base, ws), "hub_product")
+    costed = reading.as_of(lines.join(orders, "order_id"), articles, ["hub_product"], "order_datetime", spec.VALID_FROM,
+                           {"supplier_code": "supplier_code", "purchase_price": "purchase_price"}, right_order=[spec.LOAD_TS])
+    profit = F.col("net_amount") - F.col("quantity") * F.col("purchase_price")
+    return costed.withColumn("_profit", profit).groupBy(
+        F.date_format("order_datetime", "yyyy-MM").alias("month"), "currency",
+        F.coalesce("supplier_code", F.lit("unknown")).alias("supplier_code"),
+    ).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("net_amount").cast(MONEY).alias("revenue"),
+        F.sum("_profit").cast("decimal(38,4)").alias("profit"), F.count_if(F.col("_profit").isNull()).alias("uncosted_lines"),
+    )
+
+
+def stock_restatement_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Stock per snapshot and shop as it was known then, and as readings that arrived later show it to have been."""
+    readings = loads.stock_rows(spark, base).withColumn("_known", F.greatest(spec.EVENT_TS, spec.LOAD_TS))
+    newest = F.struct(spec.EVENT_TS, spec.LOAD_TS, "displayable_quantity")
+    found = snapshots_ops.newest_at_snapshots(
+        {"restated": (readings, spec.EVENT_TS, newest), "reported": (readings, "_known", newest)},
+        ["hub_product", "shop_code"], landing(spark, base, "snapshot_times"), "snapshot_ts",
+    )
+    now, then = F.col("restated.displayable_quantity"), F.col("reported.displayable_quantity")
+    return found.groupBy("snapshot_ts", "shop_code").agg(
+        F.count(F.lit(1)).alias("products"), F.sum(then).alias("units_reported"), F.sum(now).alias("units_restated"),
+        F.count_if(~now.eqNullSafe(then)).alias("changed_products"),
+    )
+
+
 def point_in_time_customer(spark: SparkSession, base: str) -> DataFrame:
     """Point-in-time table of the customer hub over the daily snapshots.
 
@@ -301,5 +360,5 @@ def point_in_time_customer(spark: SparkSession, base: str) -> DataFrame:
     hub = ws.write(vault_ops.load_hub(orders, hub, "hub_customer", ["customer_no"], RUN_2).drop(spec.ACTION), "hub_2")
     sat = loads.customer_satellite(spark, base, ws)
     snapshots = landing(spark, base, "snapshot_times")
-    pit = reading.point_in_time(hub, "hub_customer", snapshots, "snapshot_ts", {"customer_load_ts": sat})
+    pit = snapshots_ops.point_in_time(hub, "hub_customer", snapshots, "snapshot_ts", {"customer_load_ts": sat})
     return ws.write(pit, "pit_customer")

@@ -4,7 +4,7 @@ from strata.plans.duck import MAX_TS, MIN_TS, TICK, change_hash, clean_int, clea
 from strata.plans.history_sql import CUSTOMER_HISTORY_SQL, ORDER_HISTORY_SQL
 from strata.plans.staging_sql import PRODUCT_CHANGE, STAGE_WEB_REQUESTS_SQL
 from strata.plans.star_sql import FACT_SQL, PRODUCT_DIM_SQL
-from strata.plans.vault_sql import SAT_PRODUCT_VERSIONED_LOAD_SQL, SAT_STOCK_BITEMPORAL_LOAD_SQL
+from strata.plans.vault_sql import SAT_ERP_ARTICLE_LOAD_SQL, SAT_PRODUCT_VERSIONED_LOAD_SQL, SAT_STOCK_BITEMPORAL_LOAD_SQL
 
 SHOP, SKU = clean_text("shop_code"), clean_text("sku")
 ORDER_TIMES = "SELECT order_id, max(order_datetime) AS order_datetime FROM order_headers GROUP BY 1"
@@ -225,6 +225,55 @@ SELECT g.hub_customer, g.snapshot_ts,
 FROM (SELECT hub_customer, snapshot_ts FROM hub CROSS JOIN snapshot_times) g
 """
 
+_NEWEST_HEADER = f"""
+SELECT {clean_int('order_id')} AS order_id, {SHOP} AS shop_code, order_datetime, currency FROM order_headers
+QUALIFY row_number() OVER (PARTITION BY {clean_int('order_id')} ORDER BY {load_ts()} DESC) = 1
+"""
+
+ORDER_BACKLOG_PEAKS_SQL = f"""
+WITH minute AS (SELECT unnest(generate_series(TIMESTAMP '2026-03-02', TIMESTAMP '2026-04-30 23:59:00', INTERVAL 1 MINUTE)) AS at),
+waiting AS (
+  SELECT at, shop_code, count(*) AS orders
+  FROM minute JOIN ({ORDER_HISTORY_SQL}) h ON at BETWEEN h.load_ts AND h.valid_to AND h.order_status IN ('new', 'paid')
+  JOIN ({_NEWEST_HEADER}) s USING (order_id) GROUP BY 1, 2)
+SELECT CAST(at AS DATE) AS day, shop_code, max(orders) AS peak_orders, arg_min(at, (-orders, at)) AS peak_at,
+       sum(orders) / 1440.0 AS average_orders
+FROM waiting GROUP BY 1, 2
+"""
+
+SUPPLIER_PROFIT_MONTHLY_SQL = f"""
+WITH line AS (
+  SELECT {clean_int('order_id')} AS order_id, {key_hash([SHOP, SKU])} AS hub_product, quantity,
+         quantity * unit_price - discount_amount AS net_amount
+  FROM order_lines
+  QUALIFY row_number() OVER (PARTITION BY {clean_int('order_id')}, {clean_int('line_no')} ORDER BY {load_ts()} DESC) = 1),
+article AS (
+  SELECT *, CASE WHEN row_number() OVER w = 1 THEN {MIN_TS} ELSE load_ts END AS since,
+         coalesce(lead(load_ts) OVER w - {TICK}, {MAX_TS}) AS until
+  FROM ({SAT_ERP_ARTICLE_LOAD_SQL}) s WINDOW w AS (PARTITION BY hub_product ORDER BY load_ts))
+SELECT strftime(order_datetime, '%Y-%m') AS month, currency, coalesce(supplier_code, 'unknown') AS supplier_code,
+       count(*) AS lines, CAST(sum(net_amount) AS DECIMAL(28,2)) AS revenue,
+       CAST(sum(net_amount - quantity * purchase_price) AS DECIMAL(38,4)) AS profit,
+       count(*) FILTER (WHERE net_amount - quantity * purchase_price IS NULL) AS uncosted_lines
+FROM line JOIN ({_NEWEST_HEADER}) o USING (order_id)
+LEFT JOIN article a ON a.hub_product = line.hub_product AND o.order_datetime BETWEEN a.since AND a.until
+GROUP BY 1, 2, 3
+"""
+
+STOCK_RESTATEMENT_DAILY_SQL = f"""
+WITH reading AS (
+  SELECT DISTINCT {SHOP} AS shop_code, {SKU} AS sku, dss_event_datetime AS event_ts, {load_ts()} AS load_ts, displayable_quantity
+  FROM stock_levels),
+known AS (
+  SELECT snapshot_ts, shop_code, sku,
+         (array_agg(displayable_quantity ORDER BY event_ts DESC, load_ts DESC))[1] AS restated,
+         (array_agg(displayable_quantity ORDER BY event_ts DESC, load_ts DESC) FILTER (WHERE load_ts <= snapshot_ts))[1] AS reported
+  FROM snapshot_times JOIN reading ON event_ts <= snapshot_ts GROUP BY 1, 2, 3)
+SELECT snapshot_ts, shop_code, count(*) AS products, CAST(sum(reported) AS BIGINT) AS units_reported,
+       CAST(sum(restated) AS BIGINT) AS units_restated, count(*) FILTER (WHERE restated IS DISTINCT FROM reported) AS changed_products
+FROM known GROUP BY 1, 2
+"""
+
 SQL = {
     "fact_open_orders_daily": FACT_OPEN_ORDERS_DAILY_SQL,
     "point_in_time_customer": POINT_IN_TIME_CUSTOMER_SQL,
@@ -247,4 +296,7 @@ SQL = {
     "audit_not_null_landing": AUDIT_NOT_NULL_LANDING_SQL,
     "audit_unique_keys": AUDIT_UNIQUE_KEYS_SQL,
     "audit_change_hash": AUDIT_CHANGE_HASH_SQL,
+    "order_backlog_peaks": ORDER_BACKLOG_PEAKS_SQL,
+    "supplier_profit_monthly": SUPPLIER_PROFIT_MONTHLY_SQL,
+    "stock_restatement_daily": STOCK_RESTATEMENT_DAILY_SQL,
 }

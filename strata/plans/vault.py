@@ -11,6 +11,7 @@ from strata import spec
 from strata.functions.keys import add_change_hash, clean_keys, hash_of
 from strata.functions.times import interval_text
 from strata.operators import reading
+from strata.operators import snapshots as snapshots_ops
 from strata.operators import tracking as tracking_ops
 from strata.operators import vault as vault_ops
 from strata.operators.sequence import has_hot_groups
@@ -265,7 +266,7 @@ def point_in_time_product(spark: SparkSession, base: str) -> DataFrame:
         "stock_load_ts": loads.stock_satellite(spark, base, ws),
     }
     snapshots = landing(spark, base, "snapshot_times")
-    pit = reading.point_in_time(hub, "hub_product", snapshots, "snapshot_ts", sats)
+    pit = snapshots_ops.point_in_time(hub, "hub_product", snapshots, "snapshot_ts", sats)
     return ws.write(pit, "pit_product")
 
 
