@@ -35,8 +35,15 @@ FROM order_headers WHERE {where}
 
 
 ORDER_PAYLOAD = "customer_no, order_status, payment_method, total_price"
-ORDER_HISTORY_SQL = _history(_order_rows(), "order_id", ORDER_PAYLOAD)
-ORDER_HISTORY_LOAD_1_SQL = _history(_order_rows(f"dss_load_datetime < {SPLIT}"), "order_id", ORDER_PAYLOAD)
+
+
+def order_history(where: str = "true") -> str:
+    """Order history over the header rows that meet a condition."""
+    return _history(_order_rows(where), "order_id", ORDER_PAYLOAD)
+
+
+ORDER_HISTORY_SQL = order_history()
+ORDER_HISTORY_LOAD_1_SQL = order_history(f"dss_load_datetime < {SPLIT}")
 
 
 def _as_text(hist: str, cols: str) -> str:

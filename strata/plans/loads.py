@@ -230,12 +230,17 @@ def customer_dimension(spark: SparkSession, base: str, ws: Workspace) -> DataFra
 
 
 def line_stage(spark: SparkSession, base: str, upper=None, lower=None) -> DataFrame:
-    """Order lines of one run: newest per (order_id, line_no), sku cleaned, change hash."""
+    """Order lines of one run, staged."""
     df = landing(spark, base, "order_lines")
     if upper is not None:
         df = df.where(F.col(spec.SRC_LOAD) < ts_lit(upper))
     if lower is not None:
         df = df.where(F.col(spec.SRC_LOAD) >= ts_lit(lower))
+    return staged_lines(df)
+
+
+def staged_lines(df: DataFrame) -> DataFrame:
+    """Landed order lines: newest per (order_id, line_no), sku cleaned, change hash."""
     s = StageSpec(business_key=("order_id", "line_no"))
     stage = load_stage(df, s, RUN_1)
     stage = clean_keys(stage, ["shop_code", "sku"])

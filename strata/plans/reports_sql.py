@@ -230,15 +230,24 @@ SELECT {clean_int('order_id')} AS order_id, {SHOP} AS shop_code, order_datetime,
 QUALIFY row_number() OVER (PARTITION BY {clean_int('order_id')} ORDER BY {load_ts()} DESC) = 1
 """
 
+_FIRST_MINUTE, _LAST_MINUTE = "TIMESTAMP '2026-03-02 00:00:00'", "TIMESTAMP '2026-04-30 23:59:00'"
 ORDER_BACKLOG_PEAKS_SQL = f"""
-WITH minute AS (SELECT unnest(generate_series(TIMESTAMP '2026-03-02', TIMESTAMP '2026-04-30 23:59:00', INTERVAL 1 MINUTE)) AS at),
+WITH span AS (
+  SELECT shop_code, greatest(date_trunc('minute', load_ts + INTERVAL 59999999 MICROSECOND), {_FIRST_MINUTE}) AS first,
+         date_trunc('minute', least(valid_to, {_LAST_MINUTE})) AS last
+  FROM ({ORDER_HISTORY_SQL}) h JOIN ({_NEWEST_HEADER}) s USING (order_id) WHERE order_status IN ('new', 'paid')),
+step AS (
+  SELECT shop_code, instant, sum(d) AS d FROM (
+    SELECT shop_code, first AS instant, 1 AS d FROM span WHERE first <= last
+    UNION ALL SELECT shop_code, last + INTERVAL 1 MINUTE, -1 FROM span WHERE first <= last) x GROUP BY 1, 2),
 waiting AS (
-  SELECT at, shop_code, count(*) AS orders
-  FROM minute JOIN ({ORDER_HISTORY_SQL}) h ON at BETWEEN h.load_ts AND h.valid_to AND h.order_status IN ('new', 'paid')
-  JOIN ({_NEWEST_HEADER}) s USING (order_id) GROUP BY 1, 2)
-SELECT CAST(at AS DATE) AS day, shop_code, max(orders) AS peak_orders, arg_min(at, (-orders, at)) AS peak_at,
-       sum(orders) / 1440.0 AS average_orders
-FROM waiting GROUP BY 1, 2
+  SELECT shop_code, instant, sum(coalesce(d, 0)) OVER (PARTITION BY shop_code ORDER BY instant) AS orders
+  FROM (SELECT DISTINCT shop_code FROM step) s
+  CROSS JOIN (SELECT unnest(generate_series({_FIRST_MINUTE}, {_LAST_MINUTE}, INTERVAL 1 MINUTE)) AS instant) m
+  LEFT JOIN step USING (shop_code, instant))
+SELECT CAST(instant AS DATE) AS day, shop_code, CAST(max(orders) AS BIGINT) AS peak_orders,
+       arg_min(instant, (-orders, instant)) AS peak_at, sum(orders) / 1440.0 AS average_orders
+FROM waiting GROUP BY 1, 2 HAVING max(orders) > 0
 """
 
 SUPPLIER_PROFIT_MONTHLY_SQL = f"""

@@ -125,11 +125,11 @@ UNION ALL SELECT -1, '-1', NULL, NULL, NULL, NULL
 LINE_CHANGE = {"discount_amount": "num", "quantity": "num", "sku": "text", "unit_price": "num"}
 
 
-def _line_stage(where: str) -> str:
+def line_stage(where: str) -> str:
     return f"""
 SELECT {clean_int('order_id')} AS order_id, {clean_int('line_no')} AS line_no, {SHOP} AS shop_code, sku, quantity,
        unit_price, discount_amount, CAST(quantity * unit_price - discount_amount AS DECIMAL(18,2)) AS net_amount,
-       {change_hash(LINE_CHANGE)} AS change_hash
+       {change_hash(LINE_CHANGE)} AS change_hash, {load_ts()} AS load_ts
 FROM (SELECT * REPLACE ({SKU} AS sku) FROM order_lines WHERE {where}) l
 QUALIFY row_number() OVER (PARTITION BY {clean_int('order_id')}, {clean_int('line_no')} ORDER BY {load_ts()} DESC) = 1
 """
@@ -141,8 +141,8 @@ def _fact(replace: bool) -> str:
         f"CASE WHEN s1.order_id IS NULL THEN {RUN_2} ELSE {RUN_1} END"
     pick = "CASE WHEN s2.order_id IS NOT NULL THEN s2.{c} ELSE s1.{c} END AS {c}"
     return f"""
-WITH s1 AS ({_line_stage(f'dss_load_datetime < {SPLIT}')}),
-     s2 AS ({_line_stage(f'dss_load_datetime >= {SPLIT}')})
+WITH s1 AS ({line_stage(f'dss_load_datetime < {SPLIT}')}),
+     s2 AS ({line_stage(f'dss_load_datetime >= {SPLIT}')})
 SELECT coalesce(s1.order_id, s2.order_id) AS order_id, coalesce(s1.line_no, s2.line_no) AS line_no,
        {', '.join(pick.format(c=c) for c in ['shop_code', 'sku', 'quantity', 'unit_price', 'discount_amount', 'net_amount'])},
        {created} AS created_at,
