@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata import spec
@@ -33,6 +33,22 @@ def first_seen(stage: DataFrame, key_cols: Sequence[str]) -> DataFrame:
     )
 
 
+def first_seen_steps(deliveries: DataFrame, key: str, delivery_col: str) -> DataFrame:
+    """The deliveries that changed when a key was first seen: the one that brought it, then each with an earlier time.
+
+    `deliveries` holds the key, the delivery's order column, load time and
+    record source, in any number of rows. Steps of parts of the deliveries,
+    put together and reduced again, are the steps of all: the result depends
+    neither on how deliveries are grouped nor on whether one is given twice.
+    """
+    first = F.min(F.struct(spec.LOAD_TS, spec.RECORD_SOURCE)).alias("_first")
+    rows = deliveries.groupBy(key, delivery_col).agg(first)
+    before = Window.partitionBy(key).orderBy(delivery_col).rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_known", F.min(F.col("_first")[spec.LOAD_TS]).over(before))
+    steps = rows.where(F.col("_known").isNull() | (F.col("_first")[spec.LOAD_TS] < F.col("_known")))
+    return steps.select(key, delivery_col, "_first.*")
+
+
 def new_keys(df: DataFrame, target: DataFrame | None, keys: Sequence[str]) -> DataFrame:
     """Rows whose key is not stored in `target` (null keys never match)."""
     if target is None:

@@ -1,9 +1,9 @@
 """Reference SQL for running the order warehouse (see :mod:`strata.plans.operations`)."""
 
-from strata.plans.duck import TICK, clean_int, clean_text, key_hash, load_ts
+from strata.plans.duck import clean_int, clean_text, key_hash, load_ts
 from strata.plans.history_sql import ORDER_HISTORY_LOAD_1_SQL, ORDER_HISTORY_SQL, ORDER_PAYLOAD, order_history
 from strata.plans.staging_sql import STAGE_ORDER_HEADERS_SQL
-from strata.plans.star_sql import CUSTOMER_DIM_SQL, FACT_SQL, PRODUCT_DIM_SQL, line_stage
+from strata.plans.star_sql import CUSTOMER_DIM_SQL, FACT_SQL, PRODUCT_DIM_SQL, line_stage, product_stage
 from strata.plans.vault_sql import HUB_ORDER_LOAD_SQL, LINK_ORDER_CUSTOMER_LOAD_SQL, LINK_ORDER_PRODUCT_LOAD_SQL, RUN_1, RUN_2
 
 EARLY = "dss_load_datetime < TIMESTAMP '2026-04-01'"
@@ -56,8 +56,7 @@ VIRTUAL_ORDER_WAREHOUSE_SQL = f"""
 SELECT 'stage' AS view_name, hub_order AS row_key, load_ts, change_hash FROM ({STAGE_ORDER_HEADERS_SQL}) s
 UNION ALL SELECT 'hub', hub_order, load_ts, NULL FROM ({HUB_ORDER_LOAD_SQL}) h
 UNION ALL SELECT 'link', link_order_product, load_ts, NULL FROM ({LINK_ORDER_PRODUCT_LOAD_SQL}) l
-UNION ALL SELECT 'dimension', {key_hash(['shop_code', 'sku'])}, max(load_ts), arg_max(change_hash, load_ts) FROM ({PRODUCT_DIM_SQL}) d
-          WHERE product_key <> -1 GROUP BY 2
+UNION ALL SELECT 'dimension', {key_hash(['shop_code', 'sku'])}, load_ts, change_hash FROM ({product_stage('true')}) d
 UNION ALL SELECT 'fact', {key_hash(['order_id', 'line_no'])}, load_ts, change_hash FROM ({line_stage('true')}) f
 """
 
@@ -101,7 +100,26 @@ SELECT hub_order, CAST(set_no AS INTEGER) AS set_no, line_no, delivery AS load_t
 FROM kept JOIN basket USING (hub_order, delivery)
 """
 
+_SEEN = f"""
+SELECT {key_hash([clean_text('w.shop_code'), clean_int('w.sid')])} AS hub_session, a.stored_at,
+       {load_ts('w.dss_load_datetime', 'w.dss_sequence_no')} AS load_ts, w.dss_record_source AS record_source
+FROM web_requests w JOIN request_arrivals a USING (dss_load_datetime, dss_sequence_no)
+"""
+
+STREAM_SESSION_FIRST_SEEN_SQL = f"""
+WITH delivery AS (
+  SELECT hub_session, stored_at, min(load_ts) AS load_ts, arg_min(record_source, (load_ts, record_source)) AS record_source
+  FROM ({_SEEN}) s GROUP BY 1, 2),
+earlier AS (
+  SELECT *, min(load_ts) OVER (PARTITION BY hub_session ORDER BY stored_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS known
+  FROM delivery)
+SELECT hub_session, min(load_ts) AS load_ts, arg_min(record_source, (load_ts, stored_at)) AS record_source,
+       arg_min(load_ts, stored_at) AS inserted_load_ts, count(*) FILTER (WHERE load_ts < known) AS backdated
+FROM earlier GROUP BY 1
+"""
+
 SQL = {
+    "stream_session_first_seen": STREAM_SESSION_FIRST_SEEN_SQL,
     "order_warehouse_nightly_runs": ORDER_WAREHOUSE_NIGHTLY_RUNS_SQL,
     "virtual_order_warehouse": VIRTUAL_ORDER_WAREHOUSE_SQL,
     "retract_order_day": RETRACT_ORDER_DAY_SQL,

@@ -13,7 +13,7 @@ RUN_2 = "TIMESTAMP '2026-05-01 06:00:00'"
 SHOP, SKU = clean_text("shop_code"), clean_text("sku")
 
 
-def _product_stage(where: str) -> str:
+def product_stage(where: str) -> str:
     return f"""
 SELECT {SHOP} AS shop_code, {SKU} AS sku, product_name, brand, category_path, price, is_listed,
        {load_ts()} AS load_ts, {change_hash(PRODUCT_CHANGE)} AS change_hash
@@ -28,8 +28,8 @@ _P_ATTRS = "product_name, brand, category_path, price, is_listed, load_ts, chang
 def _product_dim(run1_extra: str = "") -> str:
     """Product dimension after two runs; `run1_extra` adds placeholder rows after run 1."""
     return f"""
-WITH s1 AS ({_product_stage(f'dss_load_datetime < {SPLIT}')}),
-     s2 AS ({_product_stage(f'dss_load_datetime >= {SPLIT}')}),
+WITH s1 AS ({product_stage(f'dss_load_datetime < {SPLIT}')}),
+     s2 AS ({product_stage(f'dss_load_datetime >= {SPLIT}')}),
      d1 AS (
        SELECT row_number() OVER (ORDER BY shop_code, sku) AS product_key, shop_code, sku, {_P_ATTRS},
               {RUN_1} AS created_at, {RUN_1} AS updated_at FROM s1
@@ -72,8 +72,8 @@ FROM ({PRODUCT_DIM_SQL}) d
 """
 
 LOAD_RUN_SUMMARY_SQL = f"""
-WITH s1 AS ({_product_stage(f'dss_load_datetime < {SPLIT}')}),
-     s2 AS ({_product_stage(f'dss_load_datetime >= {SPLIT}')}),
+WITH s1 AS ({product_stage(f'dss_load_datetime < {SPLIT}')}),
+     s2 AS ({product_stage(f'dss_load_datetime >= {SPLIT}')}),
      j AS (SELECT s2.change_hash AS h2, s1.change_hash AS h1, s1.sku IS NOT NULL AS stored
            FROM s2 LEFT JOIN s1 USING (shop_code, sku))
 SELECT 'insert' AS action, count(*) FILTER (WHERE NOT stored) AS rows FROM j
@@ -227,8 +227,8 @@ FROM ({_product_dim(_PLACEHOLDERS)}) d
 """
 
 DIM_PRODUCT_CHANGES_RUN2_SQL = f"""
-WITH s1 AS ({_product_stage(f'dss_load_datetime < {SPLIT}')}),
-     s2 AS ({_product_stage(f'dss_load_datetime >= {SPLIT}')}),
+WITH s1 AS ({product_stage(f'dss_load_datetime < {SPLIT}')}),
+     s2 AS ({product_stage(f'dss_load_datetime >= {SPLIT}')}),
      d1 AS (SELECT row_number() OVER (ORDER BY shop_code, sku) AS product_key, * FROM s1)
 SELECT d1.product_key, s2.shop_code, s2.sku, d1.change_hash AS old_hash, s2.change_hash AS new_hash, s2.load_ts
 FROM s2 JOIN d1 USING (shop_code, sku) WHERE s2.change_hash <> d1.change_hash

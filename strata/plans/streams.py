@@ -18,13 +18,16 @@ from strata.functions.times import interval_text
 from strata.operators import history as hist_ops
 from strata.operators import vault as vault_ops
 from strata.operators.sequence import latest_per_group
+from strata.operators.stage import StageSpec
 from strata.plans import shop
-from strata.plans.shop import RUN_2, keyed, stored
+from strata.plans.shop import RUN_2, keyed, landing, stored
 from strata.plans.vault import REQUEST_SAT_COLUMNS
 from strata.sources.landing import LANDING_SCHEMAS
 from strata.sources.workspace import Workspace
 from strata.streaming.loader import BatchTable, run_available
 
+SESSION_KEY = StageSpec(hash_keys={"hub_session": ("shop_code", "sid")})
+
 
 def delivery_stream(spark: SparkSession, base: str, table: str) -> DataFrame:
     """A landing table's delivery files as a stream, one file per micro-batch."""
@@ -119,3 +122,36 @@ def stream_stock_satellite(spark: SparkSession, base: str) -> DataFrame:
     _run_twice(delivery_stream(spark, base, "stock_levels"), apply_batch, ws.path("_checkpoint"))
     return sat.read().select("hub_product", spec.LOAD_TS, F.col("_event").alias(spec.EVENT_TS), spec.CHANGE_HASH,
                              "displayable_quantity", "warehouse_code")
+
+
+def session_first_seen_stream(spark: SparkSession, base: str, ws: Workspace) -> DataFrame:
+    """Steps by which each session's first-seen time got earlier, kept from a stream of requests.
+
+    Every batch reads the steps of the sessions that it touches and stores
+    them anew, so late deliveries, other batches and restarts give the same rows.
+    """
+    steps = BatchTable(spark, ws.path("hub_session_steps"))
+    row = [spec.SRC_LOAD, spec.SRC_SEQ]
+    arrivals = landing(spark, base, "request_arrivals").select(*row, "stored_at").distinct()
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = keyed(batch, SESSION_KEY).join(arrivals, row).select("hub_session", "stored_at", spec.LOAD_TS, spec.RECORD_SOURCE)
+        known = steps.latest_per_key_before(batch_id, ["hub_session"], touched=rows)
+        rows = vault_ops.first_seen_steps(rows, "hub_session", "stored_at")
+        if known is not None:
+            rows = vault_ops.first_seen_steps(rows.unionByName(known), "hub_session", "stored_at")
+        steps.write(rows, batch_id)
+
+    _run_twice(delivery_stream(spark, base, "web_requests"), apply_batch, ws.path("_checkpoint"))
+    return steps.latest_per_key_before(1 << 62, ["hub_session"])
+
+
+def stream_session_first_seen(spark: SparkSession, base: str) -> DataFrame:
+    """When each web session was first seen, by what is known now and when it was inserted, and how often it was back-dated."""
+    steps = session_first_seen_stream(spark, base, Workspace(spark, "stream_session_first_seen"))
+    state = F.struct("stored_at", spec.LOAD_TS, spec.RECORD_SOURCE)
+    found = steps.groupBy("hub_session").agg(
+        F.max(state).alias("_now"), F.min(state).alias("_then"), (F.count(F.lit(1)) - 1).alias("backdated")
+    )
+    return found.select("hub_session", f"_now.{spec.LOAD_TS}", f"_now.{spec.RECORD_SOURCE}",
+                        F.col("_then")[spec.LOAD_TS].alias("inserted_load_ts"), "backdated")

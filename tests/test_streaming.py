@@ -10,7 +10,7 @@ from strata import spec
 from strata.operators import history as hist_ops
 from strata.plans import loads, shop
 from strata.plans.shop import keyed
-from strata.plans.streams import order_history_stream
+from strata.plans.streams import order_history_stream, stream_session_first_seen
 from strata.sources.landing import landing_path
 from strata.sources.workspace import Workspace
 
@@ -58,3 +58,18 @@ def test_a_retried_batch_replaces_its_own_output(spark, scratch):
     assert [tuple(r) for r in table.read_latest_before(5).collect()] == [(2, "b")]
     latest = table.latest_per_key_before(5, ["id"])
     assert sorted(tuple(r) for r in latest.collect()) == [(1, "a"), (2, "b")]
+
+
+def test_first_seen_times_do_not_depend_on_batches(spark, small, scratch):
+    """Requests split at random over one and over four files, not in the order of their deliveries."""
+    requests, arrivals = (spark.read.parquet(landing_path(small, t)) for t in ("web_requests", "request_arrivals"))
+    found = []
+    for n in (1, 4):
+        folder = os.path.join(scratch, f"landing_{n}")
+        arrivals.write.parquet(os.path.join(folder, "request_arrivals.parquet"))
+        for i in range(n):
+            part = requests.where(F.pmod(F.xxhash64(spec.SRC_LOAD, spec.SRC_SEQ), F.lit(n)) == i)
+            part.coalesce(1).write.parquet(os.path.join(folder, f"web_requests_{i}.parquet"))
+        found.append(sorted(tuple(r) for r in stream_session_first_seen(spark, folder).collect()))
+    assert found[0] == found[1]
+    assert any(row[-1] > 0 for row in found[0])
