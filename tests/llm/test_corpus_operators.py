@@ -171,8 +171,8 @@ def test_language_network_learns_and_marks_texts_without_letters(spark, empty):
 
 
 def test_quality_counts(docs, texts):
-    weights = np.zeros(quality.BUCKETS, np.float32)
-    for r in quality.assess(docs, weights).collect():
+    model = quality.Model(np.zeros(0, np.uint64), np.zeros(1))
+    for r in quality.assess(docs, model).collect():
         w = re.findall(r"[^\x20\x09-\x0D]+", texts[r.doc_id] or "")
         runs = [tuple(w[i : i + 3]) for i in range(len(w) - 2)]
         covered = {i + k for i, run in enumerate(runs) if runs.count(run) > 1 for k in range(3)}
