@@ -27,6 +27,8 @@ from strata.llm.text import Block, Words, blocks, mix, span_hashes, windows, wor
 LABELLED, LABELLED_BYTES = 8000, 1 << 16
 #: Occurrences in the trusted documents from which a word or pair counts as theirs.
 LEAST_TIMES = 2
+#: What it costs to reject a good document, in bad ones kept.
+LOSS = 5
 #: Documents need this many words, and at most this percentage of them in repeated runs.
 LEAST_WORDS, MOST_REPEATED = 50, 50
 
@@ -112,19 +114,22 @@ def mean_ratios(found: Words, n_docs: int, model: Model) -> np.ndarray:
 
 
 def best_threshold(good: np.ndarray, bad: np.ndarray) -> float:
-    """The score that loses and lets through the smallest shares of good and bad ones; none if either is missing."""
+    """The score that loses and lets through the smallest shares of good and bad ones; none if either is missing.
+
+    A good one lost counts as much as :data:`LOSS` bad ones let through.
+    """
     if not len(good) or not len(bad):
         return -np.inf
     scores = np.unique(np.r_[good, bad])
     lost = np.searchsorted(np.sort(good), scores) / len(good)
     passed = 1 - np.searchsorted(np.sort(bad), scores) / len(bad)
-    best = int(np.argmin(lost + passed))
+    best = int(np.argmin(LOSS * lost + passed))
     return float(scores[max(best - 1, 0)] + scores[best]) / 2
 
 
 def _long_text_ratios(texts: pd.Series, model: Model) -> np.ndarray:
     found = [np.zeros(0)]
-    for block in blocks(pa.array(texts, pa.large_string())):
+    for block in blocks(pa.array(texts.tolist(), pa.large_string())):
         n, text_words = len(block.offsets) - 1, words(block)
         found.append(mean_ratios(text_words, n, model)[np.bincount(text_words.doc, minlength=n) >= LEAST_WORDS])
     return np.concatenate(found)
@@ -140,7 +145,7 @@ def trusted_model(docs: DataFrame, labels: DataFrame) -> Model:
     short = docs.where(F.octet_length("text") <= LABELLED_BYTES)
     sample = labelled_texts(short, labels, "quality", LABELLED, F.col("quality").isin(0, 1))
     trusted, distrusted = sample["text"][sample["label"] == 1], sample["text"][sample["label"] == 0]
-    texts = pa.array(trusted[::2], pa.large_string())
+    texts = pa.array(trusted[::2].tolist(), pa.large_string())
     seen = [grams(words(block), len(block.offsets) - 1)[1] for block in blocks(texts)]
     known, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *seen]), return_counts=True)
     n_trusted = int(times.sum())
