@@ -60,5 +60,5 @@ def test_verdicts_do_not_depend_on_the_layout(spark):
 def test_without_labels_or_documents(spark):
     docs, labels = corpus(spark)
     model = quality.trusted_model(docs, labels.limit(0))
-    assert quality.assess(docs, model).where("kept != not base_failed").count() == 0
+    assert quality.assess(docs, model).where("kept = base_failed").count() == 0
     assert quality.assess(docs.limit(0), quality.trusted_model(docs.limit(0), labels)).count() == 0
