@@ -28,6 +28,7 @@ aggregation and plain windows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,6 +36,8 @@ from pyspark.sql import types as T
 
 HOT_GROUP_ROWS_CONF = "spark.strata.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 4_000_000
+#: Groups are first counted together, in so many buckets; only those of large buckets are then counted one by one.
+GROUP_BUCKETS = 1 << 16
 
 
 def hot_group_rows(df: DataFrame) -> int:
@@ -67,12 +70,16 @@ def has_hot_groups(df: DataFrame, by: Sequence[str] | Sequence[Sequence[str]], t
     if threshold <= 0:
         return False
     groupings = [list(by)] if not by or isinstance(by[0], str) else [list(g) for g in by]
-    checks = None
-    for g in groupings:
-        hot = df.groupBy(*g).agg(F.count(F.lit(1)).alias("_grp_rows")).where(F.col("_grp_rows") > threshold)
-        hot = hot.select(F.lit(1).alias("_hot"))
-        checks = hot if checks is None else checks.unionByName(hot)
-    return bool(checks.limit(1).count())
+    large = lambda rows, by: rows.groupBy(*by).agg(F.count(F.lit(1)).alias("_grp_rows")).where(F.col("_grp_rows") > threshold)
+    # No group is larger than its bucket, so most frames are settled without shuffling their keys.
+    bucket = [F.pmod(F.xxhash64(*g), F.lit(GROUP_BUCKETS)).cast("int") for g in groupings]
+    found = [large(df, [b.alias("_bucket")]).select(F.lit(i).alias("_by"), "_bucket") for i, b in enumerate(bucket)]
+    buckets = reduce(DataFrame.unionByName, found).collect()
+    checks = [
+        large(df.where(bucket[i].isin([r["_bucket"] for r in buckets if r["_by"] == i])), g).select(F.lit(1).alias("_hot"))
+        for i, g in enumerate(groupings) if any(r["_by"] == i for r in buckets)
+    ]
+    return bool(checks) and bool(reduce(DataFrame.unionByName, checks).limit(1).count())
 
 
 def neighbors(

@@ -11,10 +11,11 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata import spec
+from strata.functions.keys import add_change_hash, change_hash_of
 from strata.functions.times import ts_lit
 from strata.operators.sequence import has_hot_groups, hot_group_rows, latest_per_group, neighbors
 
@@ -187,7 +188,7 @@ def _changed(cur: str, prev: str) -> F.Column:
     return F.col(prev).isNull() | (F.col(cur) != F.col(prev))
 
 
-def condense_by_load(df: DataFrame, key: str, hash_col: str = spec.CHANGE_HASH, flag: str = "_keep",
+def condense_by_load(df: DataFrame, key: str | Sequence[str], hash_col: str = spec.CHANGE_HASH, flag: str = "_keep",
                      order: Sequence[str] = (spec.LOAD_TS,), split: bool | None = None) -> DataFrame:
     """Flag rows whose change hash differs from the previous row's by load time.
 
@@ -195,7 +196,8 @@ def condense_by_load(df: DataFrame, key: str, hash_col: str = spec.CHANGE_HASH,
     the test "both time and hash differ from the previous row". Extra `order`
     columns after the load time break ties.
     """
-    n = neighbors(df, [key], list(order), prev=[hash_col], prev_prefix="_prev_", split=split)
+    by = [key] if isinstance(key, str) else list(key)
+    n = neighbors(df, by, list(order), prev=[hash_col], prev_prefix="_prev_", split=split)
     return n.withColumn(flag, _changed(hash_col, f"_prev_{hash_col}")).drop(f"_prev_{hash_col}")
 
 
@@ -262,6 +264,43 @@ def _with_context(incoming: DataFrame, sat: DataFrame | None, key: str, cols: Se
     return inc.unionByName(ctx.select(*cols).withColumn("_stored", F.lit(True)))
 
 
+def _hash_bytes(name: str) -> Column:
+    """A hash key as bytes, half as long as its text; null for any other text."""
+    raw = F.unhex(name)
+    return F.when(F.lower(F.hex(raw)) == F.col(name), raw)
+
+
+def _condensed_by_key(stage: DataFrame, sat: DataFrame | None, key: str, payload: Sequence[str], compare: bool) -> DataFrame:
+    """Incoming rows that are changes on the load axis, found with one shuffle of stage and stored rows by key.
+
+    Of the stored rows only key, load time and change hash move, and hash keys
+    move as bytes. A change hash that the stage lacks is computed after the
+    shuffle.
+    """
+    cols = [key, spec.LOAD_TS, spec.RECORD_SOURCE, *payload]
+    hashed = spec.CHANGE_HASH in stage.columns
+    extra = [c for c in (spec.SEQ_NO, spec.CHANGE_HASH) if c in stage.columns]
+    rows = stage.select(*cols, *extra).withColumn("_stored", F.lit(False))
+    if sat is not None:
+        known = sat.where(F.col(key).isNotNull()).select(key, spec.LOAD_TS, spec.CHANGE_HASH, F.lit(True).alias("_stored"))
+        rows = rows.unionByName(known, allowMissingColumns=True)
+    by = ["_key_bytes", "_key_other"]
+    text = F.col(key).cast("string")
+    rows = rows.withColumn("_key_text", text).withColumn("_key_bytes", _hash_bytes("_key_text"))
+    rows = rows.withColumn("_key_other", F.when(F.col("_key_bytes").isNull(), F.col(key))).drop(key, "_key_text").repartition(*by)
+    if not hashed:
+        fresh = change_hash_of(rows, payload)
+        rows = rows.withColumn(spec.CHANGE_HASH, fresh if sat is None else F.coalesce(spec.CHANGE_HASH, fresh))
+    newest = [F.col(spec.SEQ_NO).desc_nulls_last()] if spec.SEQ_NO in rows.columns else []
+    # A stored row stands before all incoming rows of its load time, which are thereby skipped.
+    rows = latest_per_group(rows, [*by, spec.LOAD_TS], [F.col("_stored").desc(), *newest, F.col(spec.CHANGE_HASH).desc()])
+    if not compare:
+        rows = rows.where(~F.col("_stored"))
+    found = condense_by_load(rows, by, split=False)
+    whole = F.coalesce(F.lower(F.hex("_key_bytes")).cast(stage.schema[key].dataType), "_key_other").alias(key)
+    return found.select(whole, *cols[1:3], spec.CHANGE_HASH, *payload, "_stored", "_keep")
+
+
 def load_satellite(
     stage: DataFrame,
     sat: DataFrame | None,
@@ -278,11 +317,17 @@ def load_satellite(
     stored neighbours, so an unchanged re-delivery is not stored again. With
     an ``event_ts`` column the event axis is tested too. Pass
     ``dedupe=False`` for a stage that already holds one row per (key, load
-    time), such as one written by :func:`satellite_rows`.
+    time), such as one written by :func:`satellite_rows`. A stage without a
+    change hash gets one over the payload.
     """
     bitemporal = spec.EVENT_TS in stage.columns
     order = [spec.LOAD_TS]
     split = _window_is_hot(stage, sat if compare_with_target else None, [[key]])
+    if dedupe and not bitemporal and not split:
+        flagged = _condensed_by_key(stage, sat, key, payload, compare_with_target)
+        return flagged.where(F.col("_keep") & ~F.col("_stored")).drop("_keep", "_stored")
+    if spec.CHANGE_HASH not in stage.columns:
+        stage = add_change_hash(stage, payload)
     rows = satellite_rows(stage, key, order) if dedupe else stage
     rows = unseen_satellite_rows(rows, sat, key)
     cols = [key, spec.LOAD_TS, spec.RECORD_SOURCE, spec.CHANGE_HASH, *payload]
