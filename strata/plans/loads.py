@@ -37,8 +37,11 @@ def product_hub(spark: SparkSession, base: str, ws: Workspace) -> DataFrame:
 
 def two_run_satellite(spark: SparkSession, base: str, ws: Workspace, table: str, key: str, payload,
                       name: str, reruns: int = 0) -> DataFrame:
-    """Insert-only satellite: rows before the split, then all rows (and reruns of that load)."""
-    rows = keyed_rows(spark, base, table)
+    """Insert-only satellite: rows before the split, then all rows (and reruns of that load).
+
+    The loader computes the change hash, after it has moved the rows.
+    """
+    rows = keyed_rows(spark, base, table).drop(spec.CHANGE_HASH)
     sat = ws.write(vault_ops.load_satellite(before(rows, SPLIT), None, key, list(payload)), name)
     for _ in range(1 + reruns):
         sat = ws.append(vault_ops.load_satellite(rows, sat, key, list(payload)), name)

@@ -43,3 +43,10 @@ def test_keys_that_are_no_hashes_stay_as_they_are(spark):
     stage = spark.createDataFrame([(k, t, "test", "x") for k in keys for t in at], "key string, load_ts timestamp_ntz, record_source string, payload string")
     found = vault.load_satellite(stage, None, "key", ["payload"]).select("key", "load_ts").collect()
     assert {tuple(r) for r in found} == {(k, at[0]) for k in keys} and len(found) == len(keys)
+
+
+def test_the_loader_adds_a_missing_change_hash(spark, small):
+    rows, payload = keyed_rows(spark, small, "web_requests"), list(shop.REQUEST_PAYLOAD)
+    given = vault.load_satellite(rows, None, "hub_request", payload)
+    added = vault.load_satellite(rows.drop("change_hash"), None, "hub_request", payload)
+    assert added.exceptAll(given).isEmpty() and given.exceptAll(added).isEmpty()
