@@ -57,3 +57,11 @@ def test_request_stream_equals_the_batch_load_in_any_order_of_files(spark, small
     streamed = streams.stream_request_vault(spark, folder)
     batch = loads.request_satellite(spark, small, Workspace(spark, "test_batch")).select(*streamed.columns)
     assert streamed.exceptAll(batch).isEmpty() and batch.exceptAll(streamed).isEmpty()
+
+
+def test_first_seen_stream_takes_many_files_in_few_batches(spark, small, scratch):
+    folder = landed_apart(spark, small, scratch, "web_requests", 9)
+    spark.read.parquet(landing_path(small, "request_arrivals")).write.parquet(f"{folder}/request_arrivals.parquet")
+    ws = Workspace(spark, "test_first_seen")
+    streams.session_first_seen_stream(spark, folder, ws)
+    assert spark.read.parquet(ws.path("hub_session_steps")).select("_batch").distinct().count() <= 4
