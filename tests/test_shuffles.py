@@ -65,3 +65,9 @@ def test_first_seen_stream_takes_many_files_in_few_batches(spark, small, scratch
     ws = Workspace(spark, "test_first_seen")
     streams.session_first_seen_stream(spark, folder, ws)
     assert spark.read.parquet(ws.path("hub_session_steps")).select("_batch").distinct().count() <= 4
+
+
+def test_stock_stream_stores_the_same_rows_in_any_order_of_files(spark, small, scratch):
+    streamed = streams.stream_stock_satellite(spark, landed_apart(spark, small, scratch, "stock_levels", 5))
+    whole = streams.stream_stock_satellite(spark, small)
+    assert streamed.exceptAll(whole).isEmpty() and whole.exceptAll(streamed).isEmpty()
