@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata import spec
-from strata.functions.keys import clean_keys
-from strata.functions.times import interval_text, ts_lit
+from strata.functions.keys import add_hash_key, clean_keys
+from strata.functions.times import interval_text, sequence_load_time, ts_lit
 from strata.operators import history as hist_ops
 from strata.operators import reading
 from strata.operators import snapshots as snapshots_ops
 from strata.operators import star as star_ops
 from strata.operators.stage import Lookup, StageSource, StageSpec, keep_latest, load_joined_stage, lookup_keys, with_system_columns
 from strata.plans import loads, star, vault
-from strata.plans.shop import RUN_1, RUN_2, SPLIT, keyed, keyed_rows, landing, stored
+from strata.plans.shop import RUN_1, RUN_2, SPLIT, keyed_rows, landing, stored
 from strata.sources.workspace import Workspace
 
 ORDER_STATUSES = ["new", "paid", "shipped", "delivered", "returned", "cancelled"]
@@ -192,23 +192,39 @@ def customer_value_mart(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+REQUEST_KEYS = ["shop_code", "sid", "request_id"]
+
+
+def stored_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Every web request row, repeats once, with the time at which it was stored.
+
+    Both tables are dealt out by row, once: repeats meet there, and so do the
+    two sides of the join.
+    """
+    row = [spec.SRC_LOAD, spec.SRC_SEQ]
+    arrivals = landing(spark, base, "request_arrivals").select(*row, "stored_at").repartition(*row).distinct()
+    requests = landing(spark, base, "web_requests").select(*row, *REQUEST_KEYS).repartition(*row)
+    return clean_keys(requests, REQUEST_KEYS).distinct().join(arrivals, row)
+
+
 def late_request_rows_report(spark: SparkSession, base: str) -> DataFrame:
     """Per day: requests stored, those stored after newer ones, and how many of these the satellite holds."""
     ws = Workspace(spark, "late_request_rows_report")
-    row = [spec.SRC_LOAD, spec.SRC_SEQ]
-    arrivals = landing(spark, base, "request_arrivals").select(*row, "stored_at").distinct()
-    requests = keyed(landing(spark, base, "web_requests"), StageSpec(hash_keys={"hub_request": ("shop_code", "sid", "request_id")}))
-    matched = ws.write(requests.select(*row, "hub_request", spec.LOAD_TS).distinct().join(arrivals, row), "matched")
+    row, keys = [spec.SRC_LOAD, spec.SRC_SEQ], REQUEST_KEYS
+    matched = ws.write(stored_requests(spark, base), "matched")
     # One row per delivery: ordered by time, however many rows the deliveries hold.
     earlier = Window.orderBy("stored_at").rowsBetween(Window.unboundedPreceding, -1)
     newest = matched.groupBy("stored_at").agg(F.max(spec.SRC_LOAD).alias("_load")).select(
         "stored_at", F.max("_load").over(earlier).alias("_newest")
     )
     marked = matched.join(newest, "stored_at").select(
-        F.to_date("stored_at").alias("day"), "hub_request", spec.LOAD_TS,
+        F.to_date("stored_at").alias("day"), *row, *keys,
         F.coalesce(F.col("_newest") > F.col(spec.SRC_LOAD), F.lit(False)).alias("late"),
     )
-    held = marked.where("late").join(loads.request_satellite(spark, base, ws), ["hub_request", spec.LOAD_TS], "left_semi")
+    late = add_hash_key(sequence_load_time(marked.where("late")), "hub_request", keys).select("day", "hub_request", spec.LOAD_TS)
+    # Hashes are compared as bytes, half as long as their text.
+    place = [F.unhex("hub_request").alias("_hash"), spec.LOAD_TS]
+    held = late.select("day", *place).join(loads.request_satellite(spark, base, ws).select(*place), ["_hash", spec.LOAD_TS], "left_semi")
     held = held.groupBy("day").agg(F.count(F.lit(1)).alias("satellite_rows"))
     days = marked.groupBy("day").agg(F.count(F.lit(1)).alias("stored_rows"), F.count_if("late").alias("late_rows"))
     return days.join(held, "day", "left").select(

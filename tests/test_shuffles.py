@@ -71,3 +71,7 @@ def test_stock_stream_stores_the_same_rows_in_any_order_of_files(spark, small, s
     streamed = streams.stream_stock_satellite(spark, landed_apart(spark, small, scratch, "stock_levels", 5))
     whole = streams.stream_stock_satellite(spark, small)
     assert streamed.exceptAll(whole).isEmpty() and whole.exceptAll(streamed).isEmpty()
+
+
+def test_stored_requests_move_each_table_once(spark, small):
+    assert plan_of(marts.stored_requests(spark, small)).count("Exchange") == 2
