@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from strata import spec
 from strata.functions.keys import add_change_hash, add_hash_key, clean_keys
 from strata.functions.times import plus_micros, ts_lit
-from strata.operators.sequence import latest_per_group
+from strata.operators.sequence import has_hot_groups, latest_per_group
 
 
 @dataclass(frozen=True)
@@ -266,7 +266,11 @@ def load_stage(
         df = delta_since(df, mark)
     df = prepare(df, s)
     if s.business_key:
-        df = keep_latest(clean_keys(df, s.business_key), s.business_key)
+        df = clean_keys(df, s.business_key)
+        if not has_hot_groups(df, s.business_key):
+            # Dealt out first, or each task would sort all that it has scanned before it moves a row.
+            df = df.repartition(*s.business_key)
+        df = keep_latest(df, s.business_key)
     if s.lookups:
         df = lookup_keys(df, s.lookups)
     df = stamp_audit(df, run_ts)

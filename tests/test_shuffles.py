@@ -75,3 +75,9 @@ def test_stock_stream_stores_the_same_rows_in_any_order_of_files(spark, small, s
 
 def test_stored_requests_move_each_table_once(spark, small):
     assert plan_of(marts.stored_requests(spark, small)).count("Exchange") == 2
+
+
+def test_a_stage_deals_rows_out_before_it_sorts_them(spark, small):
+    rows = spark.read.parquet(landing_path(small, "web_requests"))
+    plan = plan_of(load_stage(rows, shop.WEB_REQUESTS, shop.RUN_2))
+    assert plan.rindex("Exchange") > plan.rindex("Sort ")
