@@ -81,3 +81,9 @@ def test_a_stage_deals_rows_out_before_it_sorts_them(spark, small):
     rows = spark.read.parquet(landing_path(small, "web_requests"))
     plan = plan_of(load_stage(rows, shop.WEB_REQUESTS, shop.RUN_2))
     assert plan.rindex("Exchange") > plan.rindex("Sort ")
+
+
+def test_history_stream_stores_the_same_rows_in_any_order_of_files(spark, small, scratch):
+    streamed = streams.stream_order_history(spark, landed_apart(spark, small, scratch, "order_headers", 5))
+    whole = streams.stream_order_history(spark, small)
+    assert streamed.exceptAll(whole).isEmpty() and whole.exceptAll(streamed).isEmpty()
