@@ -26,8 +26,6 @@ KINDS = ("email", "ip", "card", "phone")
 PRECISION = 0.95
 #: One in so many examples is kept out of learning, to set the thresholds.
 HELD_OUT = 4
-#: Examples that the trees learn from, and are held against, at most.
-SAMPLE = 20_000
 #: Characters read on each side of a proposal.
 CONTEXT = 12
 
@@ -136,10 +134,14 @@ def examples(rows: DataFrame) -> DataFrame:
 
 
 def thresholds(scored: DataFrame) -> dict[str, float]:
-    """For each kind, the least probability, from 0.5 on, above which `PRECISION` of the examples are personal data."""
+    """For each kind, the least probability, from 0.5 on, above which `PRECISION` of the examples are personal data.
+
+    A row stands for as many equal examples as its `examples` says.
+    """
     cut = F.floor(F.col("probability") * 100).cast("int").alias("cut")
     kind = F.when(F.col("kind") == "email", "email").otherwise("phone").alias("kind")
-    counts = scored.groupBy(kind, cut).agg(F.sum("label").alias("right"), F.count("*").alias("all")).collect()  # 101 rows a kind at most
+    right, every = F.sum(F.col("label") * F.col("examples")), F.sum("examples")
+    counts = scored.groupBy(kind, cut).agg(right.alias("right"), every.alias("all")).collect()  # 101 rows a kind at most
     at = {(r["kind"], r["cut"]): (r["right"], r["all"]) for r in counts}
     found = {}
     for name in ("email", "phone"):
@@ -160,18 +162,17 @@ def judged(rows: DataFrame) -> DataFrame:
     seen = _features(examples(rows))
     span = F.struct("proposal.kind", "proposal.start", "proposal.end", "proposal.text", F.col("proposal.text").alias("value"))
     known, nothing = seen.where(F.col("label").isNotNull()), seen.where(F.lit(False)).select("row_key", span.alias("span"))
-    share = min(1.0, SAMPLE / max(known.count(), 1))
-    draw = F.pmod(F.xxhash64("row_key", "proposal.start"), F.lit(1 << 30)) / float(1 << 30)
     # Parts are dealt by text, so examples of one text are not on both sides.
     part = (F.pmod(F.xxhash64(F.lit("part"), "row_key"), F.lit(HELD_OUT)) == 0).alias("held_out")
-    sample = known.where(draw < share).select("label", "features", "proposal.kind", part)
-    sample = Workspace(rows.sparkSession, "personal_data").write(sample, "sample")
-    learned = sample.where(~F.col("held_out"))
+    # Examples that look alike to the trees become one row that weighs as much as all of them.
+    alike = known.groupBy("label", "features", F.col("proposal.kind").alias("kind"), part).agg(F.count("*").cast("double").alias("examples"))
+    alike = Workspace(rows.sparkSession, "personal_data").write(alike, "examples")
+    learned = alike.where(~F.col("held_out"))
     if learned.select("label").distinct().count() < 2:
         return nothing
-    trees = GBTClassifier(maxIter=8, maxDepth=4, seed=3).fit(learned)
+    trees = GBTClassifier(maxIter=8, maxDepth=4, seed=3, weightCol="examples").fit(learned)
     probability = vector_to_array("probability")[1]
-    least = thresholds(trees.transform(sample.where("held_out")).select("kind", "label", probability.alias("probability")))
+    least = thresholds(trees.transform(alike.where("held_out")).select("kind", "label", "examples", probability.alias("probability")))
     if not least:
         return nothing
     enough = F.coalesce(*[F.when(F.col("proposal.kind") == kind, probability >= p) for kind, p in least.items()])
