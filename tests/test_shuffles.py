@@ -74,7 +74,13 @@ def test_stock_stream_stores_the_same_rows_in_any_order_of_files(spark, small, s
 
 
 def test_stored_requests_move_each_table_once(spark, small):
-    assert plan_of(marts.stored_requests(spark, small)).count("Exchange") == 2
+    # Tables of this size would be broadcast.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert plan_of(marts.stored_requests(spark, small)).count("Exchange") == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
 def test_a_stage_deals_rows_out_before_it_sorts_them(spark, small):
