@@ -10,12 +10,14 @@ import itertools
 import math
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from strata.llm import decontaminate, language, mixing, near_dedup, personal_data, quality, repeats, secrets, sharding, toxicity
+from strata.sources.workspace import work_root
 
 ODD = [None, "", " \n\t ", "x", "1" * 3000, "ab " * 700, "é" * 200, "same text for two rows " * 8, "same text for two rows " * 8]
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -120,6 +122,26 @@ def test_repeats_go_to_the_byte(docs, empty, texts):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_repeats_within_texts_of_one_anchor():
+    rng = np.random.default_rng(2)
+    width, n = repeats.LENGTH + 40, 60
+    columns = np.repeat(rng.integers(97, 123, (width, 1)), n, axis=1).astype(np.uint8)
+    columns[rng.random((width, n)) < 0.01] = 65
+    rank = rng.permutation(n) // 2  # made up: each rank is given twice
+    got = repeats.seen_before(columns, rank)
+    for at in range(width - repeats.LENGTH + 1):
+        strings = [columns[at : at + repeats.LENGTH, i].tobytes() for i in range(n)]
+        assert got[at].tolist() == [any(rank[j] < rank[i] and strings[j] == strings[i] for j in range(n)) for i in range(n)]
+
+
+def test_finding_repeats_keeps_no_table_but_the_result(spark, docs):
+    root = Path(work_root(spark).removeprefix("file:"), "strata")
+    before = set(root.glob("repeats-*"))
+    repeats.remove_repeats(docs).count()
+    (folder,) = set(root.glob("repeats-*")) - before
+    assert [x.name for x in folder.iterdir()] == ["documents"]
+
+
 def test_benchmark_passages_with_replaced_words_are_found(spark, docs, empty):
     rng = random.Random(9)
     item = sentence(rng, 30)
