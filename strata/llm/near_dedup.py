@@ -10,11 +10,12 @@ the list, on the full sets. Members like the centre are linked through it. For
 the others the exact difference to the centre tells which members could still
 be alike: if `y` is not like the centre but like `x`, then `y` shares more than
 half of what `x` differs by. Lists keyed by the rarest of those differences take
-the place of the list. Of their members, only those are paired that no links
-have brought together yet. The sketch of such a pair's union estimates what the
-sets share, and pairs that are clearly apart go before the full sets are read.
-So all groups are found whole, and a large group of copies costs about two
-comparisons per member.
+the place of the list, and the large ones are compared with a centre of their own
+first. Of their members, only those are paired that no links have brought
+together yet, and whose differences that no other list could explain leave room
+for a link. The sketch of such a pair's union estimates what the sets share, and
+pairs that are clearly apart go before the full sets are read. So all groups are
+found whole, and a large group of copies costs a few comparisons per member.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from strata.llm.rows import split_by_keys
 from strata.llm.text import blocks, mix, windows, words
 from strata.sources.workspace import Workspace
 
-_COMPARED = "centre long, member long, linked boolean, differs array<long>, shown int, asked int"
+_COMPARED = "centre long, member long, linked boolean, differs array<long>, size long, shown int, asked int"
 
 #: Words in a shingle, and the share (in percent) of common shingles that links two documents.
 WIDTH = 5
@@ -42,6 +43,8 @@ PERCENT = 80
 KEPT = 64
 #: By how many percentage points an estimate from sketches may fall short: six standard deviations at the threshold.
 MARGIN = 30
+#: Members from which on a list of differences is compared with a centre before its members are paired.
+CROWD = 8
 #: Lengths of the runs that key a set, with the least and most shingles of such sets. Few shingles with few
 #: differences still leave runs of the shorter lengths; sets of similar size have a length in common.
 RUNS = ((1, 1, 3), (2, 3, 9), (3, 6, 22), (4, 16, 1 << 62))
@@ -133,12 +136,13 @@ def _compare(percent: int):
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked, differs, shown, asked = [], [], [], []
+            linked, differs, size, shown, asked = [], [], [], [], []
             for centre, member in zip(_as_arrays(batch["centre_set"]), _as_arrays(batch["member_set"]), strict=True):
                 common = np.intersect1d(centre, member, assume_unique=True)
                 union = len(centre) + len(member) - len(common)
                 linked.append(100 * len(common) >= percent * union)
                 differs.append(mix(np.setxor1d(centre, member, assume_unique=True)).view(np.int64))
+                size.append(len(member))
                 # Linked sets differ in `slack` of their summed sizes at most.
                 most = int(slack * len(member) * (1 + 100 / percent) + 1e-9) + 1
                 half = int((len(differs[-1]) + slack * (len(centre) - len(member))) / 2 + 1e-9)
@@ -147,15 +151,15 @@ def _compare(percent: int):
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["centre"], batch["member"], pa.array(linked, pa.bool_()), _lists(differs, pa.int64()),
-                    pa.array(shown, pa.int32()), pa.array(asked, pa.int32()),
+                    pa.array(size, pa.int64()), pa.array(shown, pa.int32()), pa.array(asked, pa.int32()),
                 ],
-                ["centre", "member", "linked", "differs", "shown", "asked"],
+                ["centre", "member", "linked", "differs", "size", "shown", "asked"],
             )
 
     return task
 
 
-def _stars(lists: DataFrame, ws: Workspace) -> DataFrame:
+def _stars(lists: DataFrame, ws: Workspace, name: str) -> DataFrame:
     """Compare-with-centre pairs (`centre`, `member`, `wide`) of lists (`key`, `node`) of two nodes or more.
 
     The first choice for a list is the node that shares most lists with
@@ -165,10 +169,10 @@ def _stars(lists: DataFrame, ws: Workspace) -> DataFrame:
     besides.
     """
     sizes = lists.groupBy("key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    live = ws.write(lists.join(sizes, "key"), "lists")
+    live = ws.write(lists.join(sizes, "key"), f"{name}_lists")
     weight = live.groupBy("node").agg(F.sum("_n").alias("_weight"))
     centre = live.join(weight, "node").groupBy("key").agg(F.max(F.struct("_weight", "node")).alias("centre"))
-    centre = ws.write(centre, "centres")
+    centre = ws.write(centre, f"{name}_centres")
     wide = live.where(F.col("_n") > 2)
     hub = wide.join(centre, "key").groupBy("node", "centre").agg(F.count(F.lit(1)).alias("_votes"))
     hub = hub.groupBy("node").agg(F.max(F.struct("_votes", "centre"))["centre"].alias("hub"))
@@ -176,7 +180,7 @@ def _stars(lists: DataFrame, ws: Workspace) -> DataFrame:
     shared = votes.groupBy("key").agg(F.max(F.struct("_votes", "hub"))["hub"].alias("hub"))
     centre = centre.join(shared, "key", "left").select("key", F.coalesce("hub", "centre")["node"].alias("centre"))
     pairs = live.join(centre, "key").where(F.col("node") != F.col("centre"))
-    return ws.write(pairs.groupBy("centre", F.col("node").alias("member")).agg((F.max("_n") > 2).alias("wide")), "stars")
+    return ws.write(pairs.groupBy("centre", F.col("node").alias("member")).agg((F.max("_n") > 2).alias("wide")), f"{name}_stars")
 
 
 def _better_centres(compared: DataFrame) -> DataFrame:
@@ -200,11 +204,14 @@ def _better_centres(compared: DataFrame) -> DataFrame:
 
 
 def _difference_lists(compared: DataFrame) -> DataFrame:
-    """Lists (`key`, `node`, `asks`) of members that differ from their centre by the same shingle.
+    """Lists (`key`, `node`) of members that differ from their centre by the same shingle.
 
-    A member is listed under its rarest differences only, `shown` or `asked`
-    of them; those that no other member has count, but need no list.
+    A member is listed under its rarest differences only: it `shows` itself
+    under the first `shown` of them, and `asks` for others under the first
+    `asked`. Those that no other member has count, but need no list. `ahead`
+    differences of the member are rarer than the list's, and `rest` are not.
     """
+    compared = compared.dropDuplicates(["centre", "member"])
     apart = compared.select("centre", "member", F.explode("differs").alias("element"))
     shared = apart.groupBy("centre", "element").agg(F.count(F.lit(1)).alias("_members")).where(F.col("_members") > 1)
     common = (
@@ -212,13 +219,38 @@ def _difference_lists(compared: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("_members", "element")))["element"].alias("common"))
     )
     alone = F.size("differs") - F.size("common")
-    listed = compared.join(common, ["centre", "member"])
-    roles = [
-        listed.select("centre", F.explode(F.slice("common", F.lit(1), F.greatest(F.col(c) - alone, F.lit(0)))).alias("element"),
-                      F.col("member").alias("node"), F.lit(c == "asked").alias("asks"))
-        for c in ("shown", "asked")
-    ]
-    return roles[0].union(roles[1]).groupBy(F.xxhash64("centre", "element").alias("key"), "node").agg(F.max("asks").alias("asks"))
+    used = F.slice("common", F.lit(1), F.greatest(F.greatest("shown", "asked") - alone, F.lit(0)))
+    listed = compared.join(common, ["centre", "member"]).select(
+        "centre", F.col("member").alias("node"), "size", "shown", "asked", F.size("differs").alias("_all"), alone.alias("_alone"),
+        F.posexplode(used).alias("_at", "element"),
+    ).withColumn("ahead", F.col("_alone") + F.col("_at"))
+    return listed.select(
+        F.xxhash64("centre", "element").alias("key"), "node", "size", "ahead", (F.col("_all") - F.col("ahead")).alias("rest"),
+        (F.col("ahead") < F.col("shown")).alias("shows"), (F.col("ahead") < F.col("asked")).alias("asks"),
+    )
+
+
+def _crowds(lists: DataFrame) -> DataFrame:
+    """The large lists (`key`, `node`) of members that are not like their centre and may be like each other."""
+    apart = lists.where("shows AND asks").select("key", "node")
+    large = apart.groupBy("key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= CROWD)
+    return apart.join(large, "key", "left_semi")
+
+
+def _pairs_between_groups(lists: DataFrame, percent: int) -> DataFrame:
+    """Pairs (`centre`, `member`) of difference lists that have different roots and may be alike.
+
+    In the rarest difference that two members share, all that is `ahead` sets
+    them apart, and so does what one has more of in the `rest`. Pairs go where
+    that alone is more than linked sets of their sizes differ by.
+    """
+    asking = lists.where("asks").select("key", *[F.col(c).alias(f"_{c}") for c in ("node", "root", "size", "ahead", "rest", "shows")])
+    apart = F.col("ahead") + F.col("_ahead") + F.abs(F.col("rest") - F.col("_rest"))
+    near = apart * (100 + percent) <= (F.col("size") + F.col("_size")) * (100 - percent)
+    # Of two members that both show themselves and ask, one side is enough.
+    once = ~(F.col("asks") & F.col("_shows")) | (F.col("node") < F.col("_node"))
+    pairs = lists.where("shows").join(asking, "key").where((F.col("root") != F.col("_root")) & near & once)
+    return pairs.select(F.least("node", "_node").alias("centre"), F.greatest("node", "_node").alias("member")).distinct()
 
 
 def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
@@ -249,7 +281,7 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     )
 
     lists = classes.select(F.explode(run_keys(F.col("sketch"), F.col("n_shingles"))).alias("key"), "node")
-    stars = _stars(lists, ws)
+    stars = _stars(lists, ws, "run")
     members = stars.select(F.col("centre").alias("node")).union(stars.select(F.col("member"))).distinct()
     chosen = ws.write(members.join(classes, "node").select("node", F.col("row_key").alias("_row")), "chosen")
     wanted, _ = split_by_keys(texts, F.col("row_key"), chosen.select("_row"))
@@ -276,22 +308,19 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     second = compare(moved.select("centre", "member").distinct(), "compared_with_better_centres", of(sets, moved))
     stayed = wide.join(moved.select(F.col("_old").alias("centre")).distinct(), "centre", "left_anti")
     lists = ws.write(_difference_lists(stayed.union(still_open(second))), "difference_lists")
-    found = [x.where("linked").select(F.col("centre").alias("a"), F.col("member").alias("b")) for x in (first, second)]
-    together = connected_components(found[0].union(found[1])).select(F.col("node").alias("_node"), "root")
-    lists = lists.join(together, F.col("node") == F.col("_node"), "left").select("key", "node", "asks", F.coalesce("root", "node").alias("root"))
-    lists = ws.write(lists, "lists_between_groups")
-    asking = lists.where("asks").select("key", F.col("node").alias("asking"), F.col("root").alias("_asking_root"))
-    # Of two members that both ask, one side is enough.
-    once = ~F.col("asks") | (F.col("node") < F.col("asking"))
-    pairs = lists.join(asking, "key").where((F.col("root") != F.col("_asking_root")) & once)
-    pairs = pairs.select(F.least("node", "asking").alias("centre"), F.greatest("node", "asking").alias("member")).distinct()
-    pairs = ws.write(pairs, "pairs_between_groups")
+    crowds = _stars(_crowds(lists), ws, "crowd")
+    crowds = compare(crowds, "compared_in_crowds", of(sets, crowds))
+    found = [x.where("linked").select(F.col("centre").alias("a"), F.col("member").alias("b")) for x in (first, second, crowds)]
+    found = found[0].union(found[1]).union(found[2])
+    together = connected_components(found).select(F.col("node").alias("_node"), "root")
+    lists = lists.join(together, F.col("node") == F.col("_node"), "left").drop("_node").withColumn("root", F.coalesce("root", "node"))
+    pairs = ws.write(_pairs_between_groups(ws.write(lists, "lists_between_groups"), percent), "pairs_between_groups")
     sketches_of = of(classes, pairs)
     sketch = lambda role: sketches_of.select(F.col("node").alias(role), F.col("sketch").alias(f"{role}_sketch"))
     pairs = pairs.join(sketch("centre"), "centre").join(sketch("member"), "member")
     pairs = ws.write(pairs.where(may_be_alike(F.col("centre_sketch"), F.col("member_sketch"), percent)).select("centre", "member"), "pairs")
     third = compare(pairs, "compared_by_differences", of(sets, pairs)).where("linked").select(F.col("centre").alias("a"), F.col("member").alias("b"))
-    roots = connected_components(found[0].union(found[1]).union(third))
+    roots = connected_components(found.union(third))
 
     rows = sketches.drop("sketch")
     least = rows.where(F.col("node").isNotNull()).groupBy("node").agg(F.min("doc_id").alias("least"))

@@ -85,3 +85,37 @@ def test_chains_of_edits_are_one_group(spark):
                     label[b], changed = label[a], True
     found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), width=3, percent=85).collect()
     assert {r.doc_id: r.component_id for r in found} == label
+
+
+def test_edited_copies_are_not_paired_with_each_other(spark, monkeypatch):
+    """Copies with too many edits to be like their origin, and a second crowd of copies around one of them."""
+    rng = random.Random(3)
+
+    def edited(words: list[str], edits: int) -> list[str]:
+        own = list(words)
+        for k in rng.sample(range(len(own)), edits):
+            own[k] = f"w{rng.randint(0, 10**9)}"
+        return own
+
+    origin = [f"w{rng.randint(0, 10**9)}" for _ in range(150)]
+    other = edited(origin, 6)
+    texts = [edited(origin, 1) for _ in range(90)] + [edited(origin, 6) for _ in range(90)] + [edited(other, 1) for _ in range(60)]
+    sets = [{tuple(t[i : i + 5]) for i in range(146)} for t in texts]
+    label = list(range(len(sets)))
+    links = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if 100 * len(a & b) >= 80 * len(a | b)]
+    for _ in range(5):
+        for i, j in links:
+            label[i] = label[j] = min(label[i], label[j])
+
+    paired, write = [], near_dedup.Workspace.write
+
+    def counted(self, df, table, *rest):
+        stored = write(self, df, table, *rest)
+        if table == "pairs_between_groups":
+            paired.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(near_dedup.Workspace, "write", counted)
+    found = near_dedup.near_duplicates(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(label))
+    assert len(paired) == 1 and paired[0] <= len(texts)
